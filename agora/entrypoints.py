@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agora import schema as S
+from agora.functions.lineage import work_folder
+from agora.plans import jobs
+from agora.plans.rejections import rejected_save_batches as _rejected
 from agora.operators import integrity, links, lookups, metrics, names, relations, threads
 from agora.sources import read_table
 
@@ -238,3 +241,65 @@ def reply_thread_roots(spark: SparkSession, root: str) -> DataFrame:
 
 def reply_subtree_sizes(spark: SparkSession, root: str) -> DataFrame:
     return threads.reply_subtree_sizes(*_t(spark, root, "replies"))
+
+
+# Write jobs --------------------------------------------------------------
+# Each run commits to a fresh store folder under the session's checkpoint
+# folder and returns the committed table read back from it.
+
+
+
+def apply_user_saves(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_saves(spark, root, work_folder(spark, "apply_user_saves"), "user_saves")
+
+
+def apply_question_saves(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_saves(spark, root, work_folder(spark, "apply_question_saves"), "question_saves")
+
+
+def apply_reply_saves(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_saves(spark, root, work_folder(spark, "apply_reply_saves"), "reply_saves")
+
+
+def insert_users(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_saves(spark, root, work_folder(spark, "insert_users"), "user_saves", updates=False)
+
+
+def insert_questions(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_saves(spark, root, work_folder(spark, "insert_questions"), "question_saves", updates=False)
+
+
+def insert_replies(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_saves(spark, root, work_folder(spark, "insert_replies"), "reply_saves", updates=False)
+
+
+def update_users(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_saves(spark, root, work_folder(spark, "update_users"), "user_saves", inserts=False)
+
+
+def update_questions(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_saves(spark, root, work_folder(spark, "update_questions"), "question_saves", inserts=False)
+
+
+def update_replies(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_saves(spark, root, work_folder(spark, "update_replies"), "reply_saves", inserts=False)
+
+
+def import_questions_by_name(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_import(spark, root, work_folder(spark, "import_questions_by_name"), "question_imports")
+
+
+def import_replies_by_name(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_import(spark, root, work_folder(spark, "import_replies_by_name"), "reply_imports")
+
+
+def append_links(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_link_append(spark, root, work_folder(spark, "append_links"))
+
+
+def rejected_save_batches(spark: SparkSession, root: str) -> DataFrame:
+    return _rejected(spark, root)
+
+
+def ingest_forum_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.ingest_snapshot(spark, root, work_folder(spark, "ingest_forum_snapshot"))

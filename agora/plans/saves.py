@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from agora import schema as S
 from agora.functions.feeds import distinct_seq
+from agora.functions.lineage import cut
 from agora.functions.ranking import positions_within
 from agora.plans.ledger import decide
 
@@ -38,6 +39,7 @@ class SaveOutcome:
     rejected: DataFrame  # (batch_id, bad_rows) of every rejected batch
     quarantined: DataFrame  # feed rows of rejected batches
     ledger: DataFrame  # (batch_id, accepted, base)
+    added: DataFrame  # inserted rows with all table columns
 
 
 def _any_null(columns: tuple[str, ...]) -> Column:
@@ -79,7 +81,7 @@ def apply_saves(state: DataFrame, feed: DataFrame, table: str, inserts: bool = T
         F.count(F.when(hard, F.lit(1))).alias("hard_bad"),
         F.min(F.when(F.col("_bad") & pending_id, F.col("id"))).alias("soft_bad_min"),
     )
-    ledger = decide(summary, start_max)
+    ledger = cut(decide(summary, start_max))
 
     placed = rows.join(ledger, "batch_id", "inner")
     exists_at_start = F.col("_known") | (pending_id & (F.col("id") <= F.col("base")))
@@ -107,4 +109,4 @@ def apply_saves(state: DataFrame, feed: DataFrame, table: str, inserts: bool = T
     next_state = merged.select(
         "id", *[F.when(hit, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in data_cols]
     )
-    return SaveOutcome(next_state, inserted, rejected, quarantined, ledger)
+    return SaveOutcome(next_state, inserted, rejected, quarantined, ledger, new_rows.select("id", *data_cols))
