@@ -46,3 +46,25 @@ def replay_saves(state: pd.DataFrame, feed: pd.DataFrame, table: str, inserts=Tr
             else:
                 rows[int(rid)] = vals
     return rows, rejected
+
+
+def replay_imports(state: pd.DataFrame, imports: pd.DataFrame, resolve, cols):
+    """Load import batches row by row; ``resolve(row)`` gives a dict of resolved columns or None."""
+    rows = {int(r["id"]): {c: _none(r[c]) for c in cols} for _, r in state.iterrows()}
+    rejected = {}
+    for b, grp in sorted(imports.drop_duplicates("seq").groupby("batch_id"), key=lambda x: x[0]):
+        grp = grp.sort_values("seq")
+        resolved = [resolve(r) for _, r in grp.iterrows()]
+        bad = sum(1 for x in resolved if x is None)
+        if bad:
+            rejected[int(b)] = bad
+            continue
+        top = max(rows) if rows else 0
+        for x in resolved:
+            top += 1
+            rows[top] = x
+    return rows, rejected
+
+
+def lowest_by(df: pd.DataFrame, key: str) -> dict:
+    return df.groupby(key)["id"].min().to_dict()
