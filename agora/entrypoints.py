@@ -13,7 +13,7 @@ from agora import schema as S
 from agora.functions.lineage import work_folder
 from agora.plans import jobs
 from agora.plans.rejections import rejected_save_batches as _rejected
-from agora.operators import integrity, links, lookups, metrics, names, relations, threads
+from agora.operators import graph, integrity, links, lookups, metrics, names, recommend, relations, sketches, threads
 from agora.sources import read_table
 
 
@@ -303,3 +303,33 @@ def rejected_save_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_forum_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return jobs.ingest_snapshot(spark, root, work_folder(spark, "ingest_forum_snapshot"))
+
+
+# Approximate answers, graph rank and suggestions --------------------------
+
+def approx_distinct_likers_per_question(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_likers_per_question(*_t(spark, root, "question_likes"))
+
+
+def approx_most_liked_questions(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_most_liked_questions(*_t(spark, root, "question_likes"))
+
+
+def approx_like_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_like_count_quantiles(*_t(spark, root, "questions", "question_likes"))
+
+
+def approx_distinct_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_active_users(
+        *_t(spark, root, "questions", "replies", "question_follows", "question_likes")
+    )
+
+
+def user_influence_rank(spark: SparkSession, root: str) -> DataFrame:
+    return graph.user_influence_rank(*_t(spark, root, "users", "questions", "question_likes"))
+
+
+def recommend_questions_to_follow(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return recommend.recommend_questions_to_follow(
+        *_t(spark, root, "users", "questions", "question_follows", "question_likes"), k
+    )
