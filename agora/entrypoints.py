@@ -13,6 +13,8 @@ from agora import schema as S
 from agora.functions.lineage import work_folder
 from agora.plans import jobs
 from agora.plans.rejections import rejected_save_batches as _rejected
+from agora.streaming import links as stream_links
+from agora.streaming import saves as stream_saves
 from agora.operators import graph, integrity, links, lookups, metrics, names, recommend, relations, sketches, threads
 from agora.sources import read_table
 
@@ -333,3 +335,33 @@ def recommend_questions_to_follow(spark: SparkSession, root: str, k: int = 10) -
     return recommend.recommend_questions_to_follow(
         *_t(spark, root, "users", "questions", "question_follows", "question_likes"), k
     )
+
+
+# Streams -----------------------------------------------------------------
+# Each runs over all input available now, into a fresh store folder, and
+# returns the state it committed.
+
+def stream_apply_user_saves(spark: SparkSession, root: str) -> DataFrame:
+    return stream_saves.stream_apply_saves(spark, root, work_folder(spark, "stream_apply_user_saves"), "user_saves")
+
+
+def stream_apply_question_saves(spark: SparkSession, root: str) -> DataFrame:
+    return stream_saves.stream_apply_saves(
+        spark, root, work_folder(spark, "stream_apply_question_saves"), "question_saves"
+    )
+
+
+def stream_apply_reply_saves(spark: SparkSession, root: str) -> DataFrame:
+    return stream_saves.stream_apply_saves(spark, root, work_folder(spark, "stream_apply_reply_saves"), "reply_saves")
+
+
+def stream_append_links(spark: SparkSession, root: str) -> DataFrame:
+    return stream_links.stream_append_links(spark, root, work_folder(spark, "stream_append_links"))
+
+
+def stream_question_num_likes(spark: SparkSession, root: str) -> DataFrame:
+    return stream_links.stream_question_num_likes(spark, root, work_folder(spark, "stream_question_num_likes"))
+
+
+def stream_most_liked_questions(spark: SparkSession, root: str) -> DataFrame:
+    return stream_links.stream_most_liked_questions(spark, root, work_folder(spark, "stream_most_liked_questions"))

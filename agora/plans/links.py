@@ -29,3 +29,11 @@ def split_links(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     follows = rows.where(F.col("link") == "follow").select("question_id", "user_id")
     likes = rows.where(F.col("link") == "like").select("question_id", "user_id")
     return follows, likes
+
+
+# Reference SQL (DuckDB): both link tables after the append, each feed seq once.
+APPEND_LINKS_SQL = """
+SELECT 'follow' AS link, question_id, user_id FROM question_follows
+UNION ALL SELECT 'like', question_id, user_id FROM question_likes
+UNION ALL SELECT link, question_id, user_id FROM (SELECT DISTINCT ON (seq) * FROM link_appends)
+"""
