@@ -58,3 +58,10 @@ def test_ingest_publishes_and_reports_23_checks(spark, data_dir, scratch):
     report = jobs.ingest_snapshot(spark, _sf(data_dir), f"{scratch}/snap")
     assert report.count() == 23
     assert SnapshotStore(spark, f"{scratch}/snap").current("users") is not None
+
+
+def test_reset_gives_empty_typed_tables_then_ids_from_one(spark, data_dir, scratch):
+    store = SnapshotStore(spark, f"{scratch}/reset")
+    assert store.reset() == {t: 0 for t in ("users", "questions", "replies", "question_follows", "question_likes")}
+    users = jobs.run_saves(spark, _sf(data_dir), f"{scratch}/reset", "user_saves", updates=False)
+    assert min(r["id"] for r in users.collect()) == 1
