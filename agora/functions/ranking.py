@@ -22,7 +22,7 @@ TOP_K_LIMIT = 100_000
 
 
 def positions_within(
-    df: DataFrame, group_cols: Sequence[str], order_col: str, out: str = "position", width: int = BUCKET_WIDTH
+    df: DataFrame, group_cols: Sequence[str], order_col: str, out: str = "position", width: int | None = None
 ) -> DataFrame:
     """Add ``out``, the 1-based position of ``order_col`` within its group.
 
@@ -31,6 +31,7 @@ def positions_within(
     third of all rows is still ranked by many tasks.
     """
     group_cols = list(group_cols)
+    width = width or BUCKET_WIDTH
     tagged = df.withColumn("_bucket", F.expr(f"`{order_col}` div {int(width)}"))
     sizes = tagged.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

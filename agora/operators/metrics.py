@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.functions.ranking import top_n
+from agora.functions.ranking import TOP_K_LIMIT, top_n
 from agora.operators.lookups import rows_with
 from agora.operators.relations import prefixed
 
@@ -57,24 +57,40 @@ def user_average_karma(users: DataFrame, questions: DataFrame, likes: DataFrame)
     )
 
 
+def _rank_then_describe(
+    ids_with_count: DataFrame, entities: DataFrame, n: int | None, count_col: str, columns: list[str]
+) -> DataFrame:
+    """Rank (id, count) rows, then join the entity columns back for the ranked rows only.
+
+    Ranking runs on two narrow columns; long text (titles, bodies) is read
+    back only for the winners.  For a bounded n the winners are at most n
+    rows, which is the size bound that allows broadcasting them.
+    """
+    ranked = top_n(ids_with_count, n, count_col, "id")
+    bounded = n is None or 0 <= int(n) <= TOP_K_LIMIT
+    if not bounded:
+        return ranked.join(entities, "id", "inner").select("rank", *columns)
+    return F.broadcast(ranked).join(entities, "id", "inner").select("rank", *columns).orderBy("rank")
+
+
 def most_followed_questions(questions: DataFrame, follows: DataFrame, n: int | None = 10) -> DataFrame:
     """The n questions with the most follow rows, ties to the lower id; negative n ranks all."""
-    counted = with_count(questions, counts_by(follows, "question_id", "id", "num_follows"), "num_follows")
-    return top_n(counted, n, "num_follows", "id").select("rank", "id", "title", "body", "author_id", "num_follows")
+    counted = with_count(questions.select("id"), counts_by(follows, "question_id", "id", "num_follows"), "num_follows")
+    return _rank_then_describe(
+        counted, questions, n, "num_follows", ["id", "title", "body", "author_id", "num_follows"]
+    )
 
 
 def most_liked_questions(questions: DataFrame, likes: DataFrame, n: int | None = 10) -> DataFrame:
     """The n questions with the most like rows, ties to the lower id; negative n ranks all."""
-    counted = with_count(questions, counts_by(likes, "question_id", "id", "num_likes"), "num_likes")
-    return top_n(counted, n, "num_likes", "id").select("rank", "id", "title", "body", "author_id", "num_likes")
+    counted = with_count(questions.select("id"), counts_by(likes, "question_id", "id", "num_likes"), "num_likes")
+    return _rank_then_describe(counted, questions, n, "num_likes", ["id", "title", "body", "author_id", "num_likes"])
 
 
 def most_replied_questions(questions: DataFrame, replies: DataFrame, n: int | None = 10) -> DataFrame:
     """The n questions with the most replies at any depth, ties to the lower id."""
-    counted = with_count(
-        questions.select("id", "title", "author_id"), counts_by(replies, "question_id", "id", "num_replies"), "num_replies"
-    )
-    return top_n(counted, n, "num_replies", "id").select("rank", "id", "title", "author_id", "num_replies")
+    counted = with_count(questions.select("id"), counts_by(replies, "question_id", "id", "num_replies"), "num_replies")
+    return _rank_then_describe(counted, questions, n, "num_replies", ["id", "title", "author_id", "num_replies"])
 
 
 def question_summary(
