@@ -13,6 +13,7 @@ from agora import schema as S
 from agora.functions.lineage import work_folder
 from agora.plans import jobs
 from agora.plans.rejections import rejected_save_batches as _rejected
+from agora.plans.rejections import save_batch_audit as _audit
 from agora.streaming import links as stream_links
 from agora.streaming import saves as stream_saves
 from agora.operators import graph, integrity, links, lookups, metrics, names, recommend, relations, sketches, threads
@@ -175,6 +176,10 @@ def most_replied_questions(spark: SparkSession, root: str, n: int | None = 10) -
     return metrics.most_replied_questions(*_t(spark, root, "questions", "replies"), n)
 
 
+def unanswered_questions(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.unanswered_questions(*_t(spark, root, "questions", "users", "replies"))
+
+
 def question_summary(spark: SparkSession, root: str) -> DataFrame:
     return metrics.question_summary(
         *_t(spark, root, "questions", "users", "question_likes", "question_follows", "replies")
@@ -303,6 +308,10 @@ def rejected_save_batches(spark: SparkSession, root: str) -> DataFrame:
     return _rejected(spark, root)
 
 
+def save_batch_audit(spark: SparkSession, root: str) -> DataFrame:
+    return _audit(spark, root)
+
+
 def ingest_forum_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return jobs.ingest_snapshot(spark, root, work_folder(spark, "ingest_forum_snapshot"))
 

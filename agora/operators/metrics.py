@@ -93,6 +93,16 @@ def most_replied_questions(questions: DataFrame, replies: DataFrame, n: int | No
     return _rank_then_describe(counted, questions, n, "num_replies", ["id", "title", "author_id", "num_replies"])
 
 
+def unanswered_questions(questions: DataFrame, users: DataFrame, replies: DataFrame) -> DataFrame:
+    """Questions without any reply, with their author's names (NULL when unknown)."""
+    answered = replies.select(F.col("question_id").alias("id"))
+    open_questions = questions.join(answered, "id", "left_anti")
+    authors = prefixed(users, "author", "author_id", ["fname", "lname"])
+    return open_questions.join(authors, "author_id", "left").select(
+        "id", "title", "author_id", "author_fname", "author_lname"
+    )
+
+
 def question_summary(
     questions: DataFrame, users: DataFrame, likes: DataFrame, follows: DataFrame, replies: DataFrame
 ) -> DataFrame:
@@ -105,8 +115,9 @@ def question_summary(
     out = questions.select("id", "author_id").join(authors, "author_id", "left")
     out = with_count(out, counts_by(likes, "question_id", "id", "num_likes"), "num_likes")
     out = with_count(out, counts_by(follows, "question_id", "id", "num_follows"), "num_follows")
-    out = with_count(out, reply_counts.select("id", "num_replies"), "num_replies")
-    out = with_count(out, reply_counts.select("id", "num_root_replies"), "num_root_replies")
+    out = out.join(reply_counts, "id", "left")
+    for c in ("num_replies", "num_root_replies"):
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
     return out.select(
         "id", "author_id", "author_fname", "author_lname", "num_likes", "num_follows", "num_replies", "num_root_replies"
     )
@@ -178,6 +189,11 @@ WITH c AS (SELECT question_id, COUNT(*) AS n FROM replies GROUP BY question_id),
 SELECT ROW_NUMBER() OVER (ORDER BY num_replies DESC, id) AS rank, id, title, author_id, num_replies
 FROM s ORDER BY num_replies DESC, id LIMIT 10
 """
+UNANSWERED_QUESTIONS_SQL = """
+SELECT q.id, q.title, q.author_id, u.fname AS author_fname, u.lname AS author_lname
+FROM questions q LEFT JOIN users u ON q.author_id = u.id
+WHERE NOT EXISTS (SELECT 1 FROM replies r WHERE r.question_id = q.id)
+"""
 QUESTION_SUMMARY_SQL = """
 WITH l AS (SELECT question_id, COUNT(*) AS n FROM question_likes GROUP BY question_id),
      f AS (SELECT question_id, COUNT(*) AS n FROM question_follows GROUP BY question_id),

@@ -25,3 +25,19 @@ def rejected_save_batches(spark: SparkSession, root: str) -> DataFrame:
     )
     frames = [df.select(F.lit(feed).alias("feed"), "batch_id", "bad_rows") for feed, df in parts]
     return reduce(DataFrame.unionByName, frames)
+
+
+def save_batch_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One row per batch of each save feed: whether it was accepted and what its rows did.
+
+    rows counts distinct seqs; inserted and updated count rows that took effect;
+    no_ops are updates naming ids absent when the batch started; bad_rows are
+    rows that reject their batch.  Reconciles a feed with the state it produced.
+    """
+    frames = []
+    for feed, table in S.SAVE_FEEDS.items():
+        out = apply_saves(read_table(spark, root, table), read_table(spark, root, feed), table)
+        frames.append(out.audit.select(F.lit(feed).alias("feed"), "*"))
+    return reduce(DataFrame.unionByName, frames).select(
+        "feed", "batch_id", "accepted", *[F.col(c).cast("bigint") for c in ("rows", "inserted", "updated", "no_ops", "bad_rows")]
+    )

@@ -40,6 +40,7 @@ class SaveOutcome:
     quarantined: DataFrame  # feed rows of rejected batches
     ledger: DataFrame  # (batch_id, accepted, base)
     added: DataFrame  # inserted rows with all table columns
+    audit: DataFrame  # per batch: accepted, rows, inserted, updated, no_ops, bad_rows
 
 
 def _any_null(columns: tuple[str, ...]) -> Column:
@@ -109,4 +110,13 @@ def apply_saves(state: DataFrame, feed: DataFrame, table: str, inserts: bool = T
     next_state = merged.select(
         "id", *[F.when(hit, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in data_cols]
     )
-    return SaveOutcome(next_state, inserted, rejected, quarantined, ledger, new_rows.select("id", *data_cols))
+    audit = placed.groupBy("batch_id", "accepted").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("accepted") & F.col("_insert"), F.lit(1))).alias("inserted"),
+        F.count(F.when(F.col("accepted") & ~F.col("_insert") & exists_at_start, F.lit(1))).alias("updated"),
+        F.count(F.when(~F.col("_insert") & ~exists_at_start, F.lit(1))).alias("no_ops"),
+        F.count(F.when(F.col("_bad") & (F.col("_insert") | exists_at_start), F.lit(1))).alias("bad_rows"),
+    )
+    return SaveOutcome(
+        next_state, inserted, rejected, quarantined, ledger, new_rows.select("id", *data_cols), audit
+    )

@@ -72,3 +72,21 @@ def test_rejected_batches_report(spark, data_dir, scale):
     want.update({("reply_imports", b): n for b, n in rej.items()})
     got = {(r["feed"], r["batch_id"]): r["bad_rows"] for r in rejected_save_batches(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_batch_audit_agrees_with_replay(spark, data_dir, scale):
+    from agora.plans.rejections import save_batch_audit
+
+    root = f"{data_dir}/{scale}"
+    audit = save_batch_audit(spark, root).collect()
+    for feed, table in SAVE_FEEDS.items():
+        _, rej = replay_saves(_pd(root, table), _pd(root, feed), table)
+        rows = [r for r in audit if r["feed"] == feed]
+        assert {r["batch_id"] for r in rows if not r["accepted"]} == set(rej)
+        assert {r["batch_id"]: r["bad_rows"] for r in rows if not r["accepted"]} == rej
+        assert sum(r["rows"] for r in rows) == _pd(root, feed)["seq"].nunique()
+        for r in rows:
+            assert r["rows"] >= r["inserted"] + r["updated"] + r["no_ops"]
+            if r["accepted"]:
+                assert r["bad_rows"] == 0 and r["rows"] == r["inserted"] + r["updated"] + r["no_ops"]
