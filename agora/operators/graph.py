@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from agora.functions.lineage import cut
 
 DAMPING = 0.85
-TOLERANCE = 1e-6
+# Stop when no rank moves by more than this, relative; the error left is about
+# tol x d / (1 - d), well inside 1e-3 relative.
+TOLERANCE = 1e-5
 MAX_ITERATIONS = 200
 
 
@@ -49,8 +51,8 @@ def user_influence_rank(
     ranks = cut(nodes.join(has_out, "user_id", "left").select(
         "user_id", F.col("_out").isNotNull().alias("_out"), F.lit(1.0 / n).alias("r")
     ))
+    dangling = ranks.where(~F.col("_out")).agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
     for _ in range(max_iter):
-        dangling = ranks.where(~F.col("_out")).agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
         inflow = (
             edges.join(ranks.select(F.col("user_id").alias("src"), "r"), "src")
             .groupBy(F.col("dst").alias("user_id"))
@@ -61,8 +63,12 @@ def user_influence_rank(
             "user_id", "_out", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("r"),
             F.col("r").alias("_prev"),
         ))
-        moved = nxt.agg(F.max(F.abs(F.col("r") - F.col("_prev")) / F.col("_prev"))).first()[0]
-        ranks = nxt.drop("_prev")
-        if moved is not None and moved < tol:
+        # One pass gives both the largest relative move and the next dangling mass.
+        stats = nxt.agg(
+            F.max(F.abs(F.col("r") - F.col("_prev")) / F.col("_prev")).alias("moved"),
+            F.coalesce(F.sum(F.when(~F.col("_out"), F.col("r"))), F.lit(0.0)).alias("dangling"),
+        ).first()
+        ranks, dangling = nxt.drop("_prev"), stats["dangling"]
+        if stats["moved"] is not None and stats["moved"] < tol:
             break
     return ranks.select("user_id", F.col("r").alias("rank_score"))
