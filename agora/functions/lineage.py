@@ -31,14 +31,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set ``fallback`` when none is set."""
-    try:
-        return checkpoint_dir(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(fallback)
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        return fallback.rstrip("/")
 
 
 def cut(df: DataFrame) -> DataFrame:

@@ -119,7 +119,7 @@ def _foreign_keys_sql() -> str:
     return "\nUNION ALL ".join(parts)
 
 
-# Reference SQL (DuckDB) for the checks.
+# Expected-result SQL (DuckDB) for the checks.
 CHECK_NOT_NULL_SQL = _not_null_sql()
 CHECK_PRIMARY_KEYS_SQL = "\nUNION ALL ".join(
     f"SELECT '{t}' AS table_name, id, COUNT(*) AS row_count FROM {t} GROUP BY id HAVING COUNT(*) > 1 OR id IS NULL"

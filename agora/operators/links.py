@@ -38,7 +38,7 @@ def liked_questions_for_user(likes: DataFrame, questions: DataFrame, k: int | No
     return _through(likes, "user_id", k, "question_id", questions)
 
 
-# Reference SQL (DuckDB) for the default keys.
+# Expected-result SQL (DuckDB) for the default keys.
 FOLLOWERS_FOR_QUESTION_SQL = (
     "SELECT u.id, u.fname, u.lname FROM question_follows f JOIN users u ON f.user_id = u.id WHERE f.question_id = 1"
 )

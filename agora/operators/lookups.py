@@ -54,7 +54,7 @@ def user_by_name(users: DataFrame, fname: str | None, lname: str | None) -> Data
     return matches.orderBy(F.col("id").asc_nulls_last()).limit(1)
 
 
-# Reference SQL (DuckDB, over views named like the tables) for the default keys.
+# Expected-result SQL (DuckDB, over views named like the tables) for the default keys.
 USER_BY_ID_SQL = "SELECT id, fname, lname FROM users WHERE id = 1"
 QUESTION_BY_ID_SQL = "SELECT id, title, body, author_id FROM questions WHERE id = 2"
 REPLY_BY_ID_SQL = "SELECT id, body, question_id, parent_id, user_id FROM replies WHERE id = 11"

@@ -157,7 +157,7 @@ def top_karma_users(users: DataFrame, questions: DataFrame, likes: DataFrame, n:
     )
 
 
-# Reference SQL (DuckDB) for the default parameters.
+# Expected-result SQL (DuckDB) for the default parameters.
 NUM_LIKES_FOR_QUESTION_SQL = "SELECT COUNT(*) AS num_likes FROM question_likes WHERE question_id = 3"
 QUESTION_NUM_LIKES_SQL = (
     "SELECT q.id, COALESCE(c.n, 0) AS num_likes FROM questions q "

@@ -61,7 +61,7 @@ def self_likes(questions: DataFrame, likes: DataFrame) -> DataFrame:
     return pairs.join(own, ["question_id", "user_id"], "left_semi").select("question_id", "user_id", "copies")
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 USERS_SHARING_NAMES_SQL = (
     "SELECT fname, lname, COUNT(*) AS num_users, MIN(id) AS lowest_id FROM users GROUP BY fname, lname HAVING COUNT(*) > 1"
 )

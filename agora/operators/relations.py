@@ -119,7 +119,7 @@ def reply_children(replies: DataFrame) -> DataFrame:
     return children.join(parents, ["parent_id", "question_id"], "left_semi")
 
 
-# Reference SQL (DuckDB) for each relationship over whole tables.
+# Expected-result SQL (DuckDB) for each relationship over whole tables.
 USER_AUTHORED_QUESTIONS_SQL = (
     "SELECT q.author_id, q.id, q.title, q.body FROM questions q WHERE q.author_id IN (SELECT id FROM users)"
 )

@@ -179,7 +179,7 @@ def reply_subtree_sizes(replies: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).  Thread roots and subtree sizes use recursive CTEs,
+# Expected-result SQL (DuckDB).  Thread roots and subtree sizes use recursive CTEs,
 # which are fine for a test oracle on small tables.
 CROSS_QUESTION_REPLIES_SQL = """
 SELECT c.id, c.question_id, c.parent_id, p.question_id AS parent_question_id

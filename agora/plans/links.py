@@ -31,7 +31,7 @@ def split_links(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return follows, likes
 
 
-# Reference SQL (DuckDB): both link tables after the append, each feed seq once.
+# Expected-result SQL (DuckDB): both link tables after the append, each feed seq once.
 APPEND_LINKS_SQL = """
 SELECT 'follow' AS link, question_id, user_id FROM question_follows
 UNION ALL SELECT 'like', question_id, user_id FROM question_likes

@@ -144,7 +144,7 @@ def stream_most_liked_questions(
     return store.read("top_liked", top_schema).select("rank", "id", "title", "author_id", "num_likes")
 
 
-# Reference SQL (DuckDB) for the state after the whole stream.
+# Expected-result SQL (DuckDB) for the state after the whole stream.
 STREAMED_LIKE_COUNTS_SQL = """
 WITH l AS (SELECT question_id FROM question_likes
            UNION ALL SELECT question_id FROM (SELECT DISTINCT ON (seq) * FROM link_appends) WHERE link = 'like'),

@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB over the same Parquet tables."""
+"""Comparison helpers: run expected-result SQL in DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each report over the sample tables against its reference SQL run in DuckDB."""
+"""Each report over the sample tables against SQL stating its expected result, run in DuckDB."""
 
 from __future__ import annotations
 
