@@ -71,3 +71,25 @@ def test_empty_table_starts_ids_at_one(spark):
     )
     out = apply_saves(users, feed, "users")
     assert sorted(r["id"] for r in out.state.collect()) == [1, 2]
+
+
+def test_chained_conditional_rejections(spark):
+    # Made-up rows.  Batch 0 inserts id 3.  Batch 1 inserts a row and blanks id 3, so it is
+    # rejected and id 4 is never created.  Batch 2 blanks id 4: a no-op, so it is accepted and
+    # its insert takes id 4.  Deciding all batches at once would wrongly reject batch 2.
+    users = spark.createDataFrame([(1, "Ada", "Ng"), (2, "Bo", "Ruiz")], S.USERS)
+    rows = [
+        (1, 0, None, "Cy", "Oh"),
+        (2, 1, None, "Di", "Ma"),
+        (3, 1, 3, None, "Oh"),
+        (4, 2, 4, None, "Xu"),
+        (5, 2, None, "Ed", "Li"),
+    ]
+    feed = spark.createDataFrame([(s, b, i, f, l, datetime(2026, 1, 1)) for s, b, i, f, l in rows], S.USER_SAVES)
+    out = apply_saves(users, feed, "users")
+    got = {r["id"]: (r["fname"], r["lname"]) for r in out.state.collect()}
+    assert got == {1: ("Ada", "Ng"), 2: ("Bo", "Ruiz"), 3: ("Cy", "Oh"), 4: ("Ed", "Li")}
+    assert {r["batch_id"]: r["bad_rows"] for r in out.rejected.collect()} == {1: 1}
+    pdf = pd.DataFrame(rows, columns=["seq", "batch_id", "id", "fname", "lname"]).astype({"id": "object"})
+    want, rejected = replay_saves(users.toPandas(), pdf, "users")
+    assert got == {k: (v["fname"], v["lname"]) for k, v in want.items()} and rejected == {1: 1}
