@@ -14,6 +14,10 @@ seqs of a feed have holes, batches after a hole simply wait; when the input
 is exhausted every staged batch is complete.  saved_at never decides
 anything: client clocks do not follow arrival.
 
+After each apply, staging is compacted to rows of unapplied batches and the
+table's commit records the seq where the next run must start, so an epoch
+reads only what is still pending.
+
 Restarts: the stream checkpoint records which input files were consumed,
 and each staging commit records its epoch, so a replayed epoch stages
 nothing twice; applied batches are recorded in the table's commit.
@@ -74,20 +78,27 @@ class SaveStreamApplier:
         if through is None or (applied is not None and through <= applied):
             return
         rows = pending.where(F.col("batch_id") <= F.lit(int(through)))
+        next_seq = int(rows.agg(F.max("seq")).first()[0]) + 1
         out = apply_saves(state, rows, self.table)
         tag = f"through-{through}-{uuid.uuid4().hex[:8]}"
         self.store.write_side("quarantine", self.feed, out.quarantined, tag)
         self.store.write_side("inserted_ids", self.feed, out.inserted, tag)
-        self.store.commit(self.table, out.state, meta={"through_batch": int(through)})
+        self.store.commit(self.table, out.state, meta={"through_batch": int(through), "next_seq": next_seq})
+        # Keep only rows of unapplied batches staged, so later epochs read what is still pending.
+        epoch = self.store.current(self.staged).meta.get("epoch", -1)
+        left = staged.where(F.col("batch_id") > F.lit(int(through)))
+        self.store.commit(self.staged, left, meta={"epoch": epoch})
 
     def _complete_through(self, staged: DataFrame) -> int | None:
         """The last batch before the batch holding the end of the first unbroken run of seqs."""
-        seqs = staged.select("seq")
-        if seqs.where(F.col("seq") == F.lit(self.first_seq)).limit(1).count() == 0:
+        version = self.store.current(self.table)
+        first = version.meta.get("next_seq", self.first_seq) if version else self.first_seq
+        seqs = staged.select("seq").where(F.col("seq") >= F.lit(int(first)))
+        if seqs.where(F.col("seq") == F.lit(int(first))).limit(1).count() == 0:
             return None
         following = seqs.select((F.col("seq") - 1).alias("seq"))
         run_end = (
-            seqs.where(F.col("seq") >= F.lit(self.first_seq)).join(following, "seq", "left_anti")
+            seqs.join(following, "seq", "left_anti")
             .agg(F.min("seq")).first()[0]
         )
         holder = staged.where(F.col("seq") == F.lit(int(run_end))).select("batch_id").first()[0]
