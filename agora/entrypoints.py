@@ -242,6 +242,10 @@ def reply_child_counts(spark: SparkSession, root: str) -> DataFrame:
     return threads.reply_child_counts(*_t(spark, root, "replies"))
 
 
+def top_repliers_per_question(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    return threads.top_repliers_per_question(*_t(spark, root, "replies", "users"), k)
+
+
 def reply_thread_roots(spark: SparkSession, root: str) -> DataFrame:
     return threads.reply_thread_roots(*_t(spark, root, "replies"))
 

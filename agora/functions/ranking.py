@@ -81,3 +81,26 @@ def top_n(df: DataFrame, n: int | None, key_col: str, id_col: str, out: str = "r
         return top.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     ranked = rank_by_key(df, key_col, id_col, out)
     return ranked if n < 0 else ranked.where(F.col(out) <= n)
+
+
+# Hash buckets per group for the first round of a top-k per group.
+TOP_K_SPREAD = 64
+
+
+def top_k_per_group(
+    df: DataFrame, group_col: str, key_col: str, id_col: str, k: int, out: str = "rank", spread: int | None = None
+) -> DataFrame:
+    """The k rows of each group with the largest ``key_col``, ties to the lower ``id_col``, ranked 1..k.
+
+    Round one ranks inside (group, hash(id) mod spread) buckets and keeps k rows
+    per bucket; round two ranks the at most spread x k survivors per group.  The
+    exact top k of a group is among the survivors, and no task ever holds a
+    whole hot group.
+    """
+    spread = spread or TOP_K_SPREAD
+    order = [F.col(key_col).desc(), F.col(id_col).asc()]
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(id_col), F.lit(spread)))
+    first = salted.withColumn("_r", F.row_number().over(Window.partitionBy(group_col, "_salt").orderBy(*order)))
+    survivors = first.where(F.col("_r") <= k).drop("_salt", "_r")
+    final = survivors.withColumn(out, F.row_number().over(Window.partitionBy(group_col).orderBy(*order)).cast("bigint"))
+    return final.where(F.col(out) <= k)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.lineage import cut
+from agora.functions.ranking import top_k_per_group
 
 
 def cross_question_replies(replies: DataFrame) -> DataFrame:
@@ -42,6 +43,23 @@ def reply_child_counts(replies: DataFrame) -> DataFrame:
     )
 
 
+def top_repliers_per_question(replies: DataFrame, users: DataFrame, k: int = 3) -> DataFrame:
+    """The k users with the most replies in each question, ties to the lower user id.
+
+    Replies are counted per (question, user) with map-side partial counts, then
+    ranked with a two-round top-k per question, so a question holding a third
+    of all replies is still ranked by many tasks.  Unknown users keep their id
+    with NULL names.
+    """
+    per_user = replies.groupBy("question_id", "user_id").agg(F.count(F.lit(1)).alias("num_replies"))
+    top = top_k_per_group(per_user, "question_id", "num_replies", "user_id", k)
+    names = users.select(F.col("id").alias("user_id"), F.col("fname").alias("user_fname"),
+                         F.col("lname").alias("user_lname"))
+    return top.join(names, "user_id", "left").select(
+        "question_id", "rank", "user_id", "user_fname", "user_lname", "num_replies"
+    )
+
+
 def _initial_pointers(replies: DataFrame) -> DataFrame:
     """id, anc (parent if it exists, else itself), dist, done (is a root), detached."""
     known = replies.select(F.col("id").alias("parent_id"), F.lit(True).alias("_has"))
@@ -189,6 +207,12 @@ REPLY_CHILD_COUNTS_SQL = """
 SELECT p.id, (SELECT COUNT(*) FROM replies c WHERE c.parent_id = p.id AND c.question_id = p.question_id) AS num_children
 FROM replies p
 """
+TOP_REPLIERS_PER_QUESTION_SQL = """
+WITH c AS (SELECT question_id, user_id, COUNT(*) AS num_replies FROM replies GROUP BY question_id, user_id),
+     r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY question_id ORDER BY num_replies DESC, user_id) AS rank FROM c)
+SELECT r.question_id, r.rank, r.user_id, u.fname AS user_fname, u.lname AS user_lname, r.num_replies
+FROM r LEFT JOIN users u ON u.id = r.user_id WHERE r.rank <= 3
+"""
 REPLY_THREAD_ROOTS_SQL = """
 WITH RECURSIVE walk(id, cur, depth, seen) AS (
   SELECT id, id, 0, [id] FROM replies

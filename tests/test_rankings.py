@@ -43,3 +43,13 @@ def test_positions_within_groups(spark):
     out = ranking.positions_within(df, ["g"], "s", out="pos", width=8)
     for r in out.collect():
         assert r["pos"] == r["s"] // 3 + 1
+
+
+def test_top_k_per_group_with_one_hot_group(spark):
+    # Made-up counts: group 0 holds 5000 members, many tied; spread 4 forces the two rounds.
+    rows = [(0, m, m % 7) for m in range(5000)] + [(1, m, 1) for m in range(5)]
+    df = spark.createDataFrame(rows, "g bigint, m bigint, v bigint")
+    got = ranking.top_k_per_group(df, "g", "v", "m", 3, spread=4)
+    assert sorted((r["g"], r["rank"], r["m"]) for r in got.collect()) == [
+        (0, 1, 6), (0, 2, 13), (0, 3, 20), (1, 1, 0), (1, 2, 1), (1, 3, 2)
+    ]
