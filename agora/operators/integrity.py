@@ -126,3 +126,22 @@ CHECK_PRIMARY_KEYS_SQL = "\nUNION ALL ".join(
     for t in S.ENTITY_TABLES
 )
 CHECK_FOREIGN_KEYS_SQL = _foreign_keys_sql()
+
+
+
+def _integrity_report_sql() -> str:
+    parts = []
+    for t, cols in S.REQUIRED.items():
+        for c in cols:
+            parts.append(f"SELECT '{t}' AS table_name, 'not_null' AS check_name, '{c}' AS column_name, "
+                         f"COUNT(*) FILTER (WHERE {c} IS NULL) AS violations FROM {t}")
+    for t in S.ENTITY_TABLES:
+        parts.append(f"SELECT '{t}', 'primary_key', 'id', COALESCE(SUM(n), 0) FROM "
+                     f"(SELECT id, COUNT(*) AS n FROM {t} GROUP BY id HAVING COUNT(*) > 1 OR id IS NULL)")
+    for t, c, p in S.FOREIGN_KEYS:
+        parts.append(f"SELECT '{t}', 'foreign_key', '{c}', COUNT(*) FROM {t} "
+                     f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT id FROM {p} WHERE id IS NOT NULL)")
+    return "\nUNION ALL ".join(parts)
+
+
+INTEGRITY_REPORT_SQL = _integrity_report_sql()

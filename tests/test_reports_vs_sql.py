@@ -45,6 +45,7 @@ CASES = [
     (E.check_not_null, integrity.CHECK_NOT_NULL_SQL, False),
     (E.check_primary_keys, integrity.CHECK_PRIMARY_KEYS_SQL, False),
     (E.check_foreign_keys, integrity.CHECK_FOREIGN_KEYS_SQL, False),
+    (E.ingest_forum_snapshot, integrity.INTEGRITY_REPORT_SQL, False),
     (E.users_sharing_names, names.USERS_SHARING_NAMES_SQL, False),
     (E.author_by_first_name, names.AUTHOR_BY_FIRST_NAME_SQL, False),
     (E.repeated_question_bodies, names.REPEATED_QUESTION_BODIES_SQL, False),
