@@ -180,6 +180,10 @@ def unanswered_questions(spark: SparkSession, root: str) -> DataFrame:
     return metrics.unanswered_questions(*_t(spark, root, "questions", "users", "replies"))
 
 
+def question_follow_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.question_follow_conversion(*_t(spark, root, "questions", "question_follows", "question_likes"))
+
+
 def question_summary(spark: SparkSession, root: str) -> DataFrame:
     return metrics.question_summary(
         *_t(spark, root, "questions", "users", "question_likes", "question_follows", "replies")

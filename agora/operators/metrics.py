@@ -103,6 +103,29 @@ def unanswered_questions(questions: DataFrame, users: DataFrame, replies: DataFr
     )
 
 
+def question_follow_conversion(questions: DataFrame, follows: DataFrame, likes: DataFrame) -> DataFrame:
+    """Per question: distinct followers, how many of them also liked it, and that share.
+
+    Follow and like pairs are made distinct first and matched on the pair
+    (question, user), so a hot question is never a hot join key.  The share
+    is NULL for questions nobody follows.
+    """
+    followed = follows.select("question_id", "user_id").distinct()
+    liked = likes.select("question_id", "user_id").distinct().withColumn("_liked", F.lit(1))
+    pairs = followed.join(liked, ["question_id", "user_id"], "left")
+    per_q = pairs.groupBy(F.col("question_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("followers"), F.count("_liked").alias("followers_who_liked")
+    )
+    out = questions.select("id").join(per_q, "id", "left")
+    out = out.withColumn("followers", F.coalesce("followers", F.lit(0)).cast("bigint")).withColumn(
+        "followers_who_liked", F.coalesce("followers_who_liked", F.lit(0)).cast("bigint")
+    )
+    return out.select(
+        "id", "followers", "followers_who_liked",
+        F.when(F.col("followers") > 0, F.col("followers_who_liked") / F.col("followers")).alias("like_share"),
+    )
+
+
 def question_summary(
     questions: DataFrame, users: DataFrame, likes: DataFrame, follows: DataFrame, replies: DataFrame
 ) -> DataFrame:
@@ -194,6 +217,15 @@ SELECT q.id, q.title, q.author_id, u.fname AS author_fname, u.lname AS author_ln
 FROM questions q LEFT JOIN users u ON q.author_id = u.id
 WHERE NOT EXISTS (SELECT 1 FROM replies r WHERE r.question_id = q.id)
 """
+QUESTION_FOLLOW_CONVERSION_SQL = """
+WITH f AS (SELECT DISTINCT question_id, user_id FROM question_follows),
+     l AS (SELECT DISTINCT question_id, user_id FROM question_likes),
+     c AS (SELECT f.question_id, COUNT(*) AS followers, COUNT(l.user_id) AS liked
+           FROM f LEFT JOIN l ON f.question_id = l.question_id AND f.user_id = l.user_id GROUP BY f.question_id)
+SELECT q.id, COALESCE(c.followers, 0) AS followers, COALESCE(c.liked, 0) AS followers_who_liked,
+       CASE WHEN c.followers > 0 THEN c.liked::DOUBLE / c.followers END AS like_share
+FROM questions q LEFT JOIN c ON q.id = c.question_id
+"""
 QUESTION_SUMMARY_SQL = """
 WITH l AS (SELECT question_id, COUNT(*) AS n FROM question_likes GROUP BY question_id),
      f AS (SELECT question_id, COUNT(*) AS n FROM question_follows GROUP BY question_id),

@@ -40,6 +40,7 @@ CASES = [
     (E.most_replied_questions, metrics.MOST_REPLIED_QUESTIONS_SQL, True),
     (E.question_summary, metrics.QUESTION_SUMMARY_SQL, False),
     (E.unanswered_questions, metrics.UNANSWERED_QUESTIONS_SQL, False),
+    (E.question_follow_conversion, metrics.QUESTION_FOLLOW_CONVERSION_SQL, False),
     (E.user_activity_summary, metrics.USER_ACTIVITY_SUMMARY_SQL, False),
     (E.top_karma_users, metrics.TOP_KARMA_USERS_SQL, True),
     (E.check_not_null, integrity.CHECK_NOT_NULL_SQL, False),
