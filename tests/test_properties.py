@@ -6,6 +6,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pandas as pd
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -52,3 +53,23 @@ def test_top_n_is_a_prefix_of_top_n_plus_one(spark, data_dir):
         if prev is not None:
             assert ids[: len(prev)] == prev
         prev = ids
+
+
+@pytest.mark.parametrize("k", [1, 2, 3, 7])
+def test_whole_table_joins_agree_with_one_key_lookups(spark, data_dir, k):
+    from collections import Counter
+
+    from agora import entrypoints as E
+
+    root = f"{data_dir}/odd"
+    questions = {r["id"] for r in spark.read.parquet(f"{root}/questions.parquet").select("id").collect()}
+    users = {r["id"] for r in spark.read.parquet(f"{root}/users.parquet").select("id").collect()}
+    whole = E.question_likers(spark, root).where(f"question_id = {k}")
+    one = E.likers_for_question(spark, root, k)
+    expect = Counter((r["id"], r["fname"], r["lname"]) for r in one.collect()) if k in questions else Counter()
+    assert Counter((r["user_id"], r["user_fname"], r["user_lname"]) for r in whole.collect()) == expect
+    mine = E.user_followed_questions(spark, root).where(f"user_id = {k}")
+    theirs = E.followed_questions_for_user(spark, root, k)
+    expect = Counter(tuple(r) for r in theirs.collect()) if k in users else Counter()
+    assert Counter((r["question_id"], r["question_title"], r["question_body"], r["question_author_id"])
+                   for r in mine.collect()) == expect
