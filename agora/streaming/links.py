@@ -12,6 +12,7 @@ restart writes nothing twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from agora.operators.metrics import counts_by, with_count
@@ -31,12 +32,16 @@ def _actions(spark: SparkSession, root: str, max_files: int | None) -> DataFrame
     return read_stream(spark, root, "link_appends", max_files).dropDuplicates(["seq"])
 
 
+def start(stream: DataFrame, handler, checkpoint: str, mode: str = "append",
+          processing_time: str | None = "1 minute") -> StreamingQuery:
+    """Start a foreachBatch stream; ``processing_time=None`` drains what is available and stops."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
-    query = (
-        stream.writeStream.outputMode(mode).foreachBatch(handler)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    start(stream, handler, checkpoint, mode, processing_time=None).awaitTermination()
 
 
 def stream_append_links(spark: SparkSession, source_root: str, store_root: str, max_files: int | None = None) -> DataFrame:

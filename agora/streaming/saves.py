@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import uuid
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from agora import schema as S
@@ -110,18 +111,28 @@ class SaveStreamApplier:
         self.apply_complete()
 
 
+def start_save_stream(
+    spark: SparkSession, source_root: str, store_root: str, feed: str, first_seq: int = 0,
+    max_files_per_trigger: int | None = None, processing_time: str | None = "1 minute",
+) -> tuple[StreamingQuery, SaveStreamApplier]:
+    """Start applying a save feed continuously; ``processing_time=None`` drains what is available and stops."""
+    applier = SaveStreamApplier(spark, source_root, store_root, feed, first_seq)
+    writer = (
+        read_stream(spark, source_root, feed, max_files_per_trigger)
+        .writeStream.foreachBatch(applier)
+        .option("checkpointLocation", f"{store_root}/_streams/{feed}")
+    )
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start(), applier
+
+
 def stream_apply_saves(
     spark: SparkSession, source_root: str, store_root: str, feed: str,
     first_seq: int = 0, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the save stream over all available input, then return the committed table."""
-    applier = SaveStreamApplier(spark, source_root, store_root, feed, first_seq)
-    query = (
-        read_stream(spark, source_root, feed, max_files_per_trigger)
-        .writeStream.foreachBatch(applier)
-        .option("checkpointLocation", f"{store_root}/_streams/{feed}")
-        .trigger(availableNow=True)
-        .start()
+    query, applier = start_save_stream(
+        spark, source_root, store_root, feed, first_seq, max_files_per_trigger, processing_time=None
     )
     query.awaitTermination()
     applier.apply_complete(final=True)

@@ -114,3 +114,16 @@ def test_stream_results_match_sql(spark, data_dir):
         E.stream_most_liked_questions(spark, root).orderBy("rank"), con.execute(STREAMED_MOST_LIKED_SQL).fetchall(),
         ordered=True,
     )
+
+
+def test_continuous_save_stream(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.01"
+    store = f"{scratch}/store"
+    query, applier = stream_saves.start_save_stream(spark, src, store, "question_saves", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    applier.apply_complete(final=True)
+    want = apply_saves(read_table(spark, src, "questions"), read_table(spark, src, "question_saves"), "questions").state
+    assert _rows(applier.store.read("questions")) == _rows(want)
