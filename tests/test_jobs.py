@@ -65,3 +65,14 @@ def test_reset_gives_empty_typed_tables_then_ids_from_one(spark, data_dir, scrat
     assert store.reset() == {t: 0 for t in ("users", "questions", "replies", "question_follows", "question_likes")}
     users = jobs.run_saves(spark, _sf(data_dir), f"{scratch}/reset", "user_saves", updates=False)
     assert min(r["id"] for r in users.collect()) == 1
+
+
+def test_compaction_keeps_rows_and_meta(spark, data_dir, scratch):
+    root = _sf(data_dir)
+    store_root = f"{scratch}/compact"
+    before = Counter(tuple(r) for r in jobs.run_import(spark, root, store_root, "question_imports").collect())
+    store = SnapshotStore(spark, store_root)
+    old = store.current("questions")
+    new = store.compact("questions", files=2)
+    assert len(new.folders) == 1 and new.meta["question_imports_through_batch"] == old.meta["question_imports_through_batch"]
+    assert Counter(tuple(r) for r in store.read("questions").collect()) == before
