@@ -6,7 +6,9 @@ batches after the last one the store has applied, and commits the next
 version.  Rejected batches' rows go to a quarantine folder and inserted rows'
 (seq, id) pairs to an ids folder, both tagged with the run, before the commit.
 A job stopped before its commit leaves the previous version current, and the
-next run starts again at the first unapplied batch.
+next run starts again at the first unapplied batch; its side outputs carry a
+run tag that only committed versions name, so those of a stopped run can be
+told apart.
 """
 
 from __future__ import annotations
@@ -49,7 +51,8 @@ def run_saves(
     table = S.SAVE_FEEDS[feed_name]
     store = SnapshotStore(spark, store_root)
     state, meta = _state(store, source_root, table)
-    key = f"{feed_name}_through_batch"
+    mode = "" if (inserts and updates) else ("_inserts" if inserts else "_updates")
+    key = f"{feed_name}{mode}_through_batch"
     pending = _pending(read_table(spark, source_root, feed_name), meta, key)
     last = _latest_batch(pending)
     if last is None:
@@ -60,12 +63,13 @@ def run_saves(
     if inserts:
         store.write_side("inserted_ids", feed_name, out.inserted, tag)
     first_write = store.current(table) is None
+    done = {**meta, key: last, "run_tag": tag}
     if inserts and not updates and not first_write:
-        store.commit(table, out.added, append=True, meta={**meta, key: last})
+        store.commit(table, out.added, append=True, meta=done)
     elif inserts and not updates:
-        store.commit(table, state.unionByName(out.added), meta={**meta, key: last})
+        store.commit(table, state.unionByName(out.added), meta=done)
     else:
-        store.commit(table, out.state, meta={**meta, key: last})
+        store.commit(table, out.state, meta=done)
     return store.read(table)
 
 
@@ -87,10 +91,11 @@ def run_import(spark: SparkSession, source_root: str, store_root: str, feed_name
     tag = f"through-{last}-{uuid.uuid4().hex[:8]}"
     store.write_side("quarantine", feed_name, out.quarantined, tag)
     store.write_side("inserted_ids", feed_name, out.inserted, tag)
+    done = {**meta, key: last, "run_tag": tag}
     if store.current(table) is None:
-        store.commit(table, out.state, meta={**meta, key: last})
+        store.commit(table, out.state, meta=done)
     else:
-        store.commit(table, out.added, append=True, meta={**meta, key: last})
+        store.commit(table, out.added, append=True, meta=done)
     return store.read(table)
 
 

@@ -76,3 +76,13 @@ def test_compaction_keeps_rows_and_meta(spark, data_dir, scratch):
     new = store.compact("questions", files=2)
     assert len(new.folders) == 1 and new.meta["question_imports_through_batch"] == old.meta["question_imports_through_batch"]
     assert Counter(tuple(r) for r in store.read("questions").collect()) == before
+
+
+def test_insert_then_update_runs_share_a_store(spark, data_dir, scratch):
+    root = _sf(data_dir)
+    store_root = f"{scratch}/mixed"
+    jobs.run_saves(spark, root, store_root, "user_saves", updates=False)
+    both = {tuple(r) for r in jobs.run_saves(spark, root, store_root, "user_saves", inserts=False).collect()}
+    upd_only = {tuple(r) for r in jobs.run_saves(spark, root, f"{scratch}/ins", "user_saves", updates=False).collect()}
+    assert both != upd_only  # the update run still applied its batches after the insert run
+    assert len(both) == len(upd_only)
