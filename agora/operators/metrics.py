@@ -94,8 +94,13 @@ def most_replied_questions(questions: DataFrame, replies: DataFrame, n: int | No
 
 
 def unanswered_questions(questions: DataFrame, users: DataFrame, replies: DataFrame) -> DataFrame:
-    """Questions without any reply, with their author's names (NULL when unknown)."""
-    answered = replies.select(F.col("question_id").alias("id"))
+    """Questions without any reply, with their author's names (NULL when unknown).
+
+    Reply question ids are made distinct before the anti join (partially in
+    every map task), so a question holding most replies is one row per task
+    on the side that the join cannot split.
+    """
+    answered = replies.select(F.col("question_id").alias("id")).distinct()
     open_questions = questions.join(answered, "id", "left_anti")
     authors = prefixed(users, "author", "author_id", ["fname", "lname"])
     return open_questions.join(authors, "author_id", "left").select(
