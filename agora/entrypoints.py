@@ -250,6 +250,10 @@ def top_repliers_per_question(spark: SparkSession, root: str, k: int = 3) -> Dat
     return threads.top_repliers_per_question(*_t(spark, root, "replies", "users"), k)
 
 
+def first_responders(spark: SparkSession, root: str, n: int | None = 10) -> DataFrame:
+    return threads.first_responders(*_t(spark, root, "replies", "users"), n)
+
+
 def reply_thread_roots(spark: SparkSession, root: str) -> DataFrame:
     return threads.reply_thread_roots(*_t(spark, root, "replies"))
 

@@ -18,21 +18,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session; an error if none is set."""
     found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        jsc = spark.sparkContext._jsc.sc()
-        opt = jsc.getCheckpointDir()
+        # A folder set with SparkContext.setCheckpointDir after start-up.
+        opt = spark.sparkContext._jsc.sc().getCheckpointDir()
         found = opt.get() if opt.isDefined() else None
     if not found and spark.sparkContext.master.startswith("local"):
         # One machine runs every task in local mode, so a local folder is shared.
         found = tempfile.mkdtemp(prefix="agora-checkpoints-")
         spark.sparkContext.setCheckpointDir(found)
-        spark.conf.set("spark.checkpoint.dir", found)
     if not found:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return found.rstrip("/")
 
 
-
-
 def cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint and return it with a short lineage."""
     checkpoint_dir(df.sparkSession)

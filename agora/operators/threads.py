@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.lineage import cut
-from agora.functions.ranking import top_k_per_group
+from agora.functions.ranking import TOP_K_LIMIT, top_k_per_group, top_n
 
 
 def cross_question_replies(replies: DataFrame) -> DataFrame:
@@ -114,6 +114,40 @@ def reply_thread_roots(replies: DataFrame) -> DataFrame:
     )
 
 
+def first_responders(replies: DataFrame, users: DataFrame, n: int | None = 10) -> DataFrame:
+    """The n users with the most direct answers (replies without a parent), ties to the lower user id.
+
+    Alongside: every reply the user wrote and the average depth of those whose
+    thread reaches a root (NULL when none does), telling users who open
+    discussions from those who join them late.  Per-user counts are partially
+    aggregated in every map task, so a user writing a third of all replies
+    costs no hot shuffle partition; the ranking keeps n rows per task.
+    Replies without a user are left out; unknown users keep NULL names.
+    """
+    # A repeated reply id may reach several depths; the shallowest one counts.
+    depths = reply_thread_roots(replies).groupBy("id").agg(F.min("depth").alias("depth"))
+    per_user = (
+        replies.where(F.col("user_id").isNotNull()).select("id", "user_id", "parent_id")
+        .join(depths, "id", "left")
+        .groupBy("user_id")
+        .agg(
+            F.count(F.when(F.col("parent_id").isNull(), F.lit(1))).cast("bigint").alias("direct_answers"),
+            F.count(F.lit(1)).cast("bigint").alias("num_replies"),
+            F.avg("depth").alias("average_depth"),
+        )
+    )
+    top = top_n(per_user, n, "direct_answers", "user_id")
+    names = users.select(F.col("id").alias("user_id"), "fname", "lname")
+    if n is None or 0 <= int(n) <= TOP_K_LIMIT:
+        # At most n ranked users, computed once: narrow the users table to them
+        # with a broadcast semi-join, so the large side is neither shuffled nor broadcast.
+        top = cut(top)
+        names = names.join(F.broadcast(top.select("user_id")), "user_id", "left_semi")
+    return top.join(names, "user_id", "left").select(
+        "rank", "user_id", "fname", "lname", "direct_answers", "num_replies", "average_depth"
+    ).orderBy("rank")
+
+
 def _cycle_members(basin: DataFrame) -> DataFrame:
     """Ids on a cycle, from (id, anc) pointers of replies whose chains end in a cycle.
 
@@ -241,3 +275,14 @@ WITH RECURSIVE up(start, cur, seen) AS (
 SELECT r.id, (SELECT COUNT(DISTINCT start) FROM up WHERE up.cur = r.id AND up.start <> r.id) AS descendants
 FROM replies r
 """
+FIRST_RESPONDERS_SQL = f"""
+WITH depths AS (SELECT id, MIN(depth) AS depth FROM ({REPLY_THREAD_ROOTS_SQL}) GROUP BY id),
+per_user AS (
+  SELECT r.user_id, COUNT(*) FILTER (WHERE r.parent_id IS NULL) AS direct_answers, COUNT(*) AS num_replies,
+         AVG(d.depth) AS average_depth
+  FROM replies r LEFT JOIN depths d ON d.id = r.id WHERE r.user_id IS NOT NULL GROUP BY r.user_id
+),
+ranked AS (SELECT *, ROW_NUMBER() OVER (ORDER BY direct_answers DESC, user_id) AS rank FROM per_user)
+SELECT k.rank, k.user_id, u.fname, u.lname, k.direct_answers, k.num_replies, k.average_depth
+FROM ranked k LEFT JOIN users u ON u.id = k.user_id WHERE k.rank <= 10 ORDER BY k.rank
+"""

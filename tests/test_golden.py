@@ -115,6 +115,21 @@ def test_edge_threads(edge):
     }
 
 
+def test_edge_first_responders(spark, edge):
+    r, u = edge["replies"], edge["users"]
+    got = [tuple(x) for x in threads.first_responders(r, u, 10).collect()]
+    # User 1: direct answer 6, reply 2 at depth 1, reply 4 on a cycle (no depth).
+    # User 99 is unknown and wrote only the detached reply 5, which has a parent id.
+    assert [g[:6] for g in got] == [(1, 1, "Ada", "Ng", 1, 3), (2, 2, "Bo", "Ruiz", 1, 3), (3, 99, None, None, 0, 1)]
+    assert [round(g[6], 9) for g in got] == [0.5, round(2 / 3, 9), 0.0]
+    assert [x["user_id"] for x in threads.first_responders(r, u, 1).collect()] == [1]
+    # Made-up extra replies: one without a user is left out; a cycle-only user has a NULL average depth.
+    extra = spark.createDataFrame([(8, "r8", 1, None, None), (9, "r9", 1, 9, 4)], S.REPLIES)
+    more = {x["user_id"]: (x["direct_answers"], x["num_replies"], x["average_depth"])
+            for x in threads.first_responders(r.unionByName(extra), u, -1).collect()}
+    assert None not in more and more[4] == (0, 1, None)
+
+
 def test_cycle_of_three_and_its_tail(spark):
     # Made-up replies: 1 -> 2 -> 3 -> 1 is a cycle; 4 and 5 hang into it; 6 is a separate root.
     rows = [(1, "a", 1, 2, 1), (2, "b", 1, 3, 1), (3, "c", 1, 1, 1), (4, "d", 1, 1, 1), (5, "e", 1, 4, 1),

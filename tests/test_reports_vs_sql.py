@@ -55,6 +55,7 @@ CASES = [
     (E.cross_question_replies, threads.CROSS_QUESTION_REPLIES_SQL, False),
     (E.reply_child_counts, threads.REPLY_CHILD_COUNTS_SQL, False),
     (E.top_repliers_per_question, threads.TOP_REPLIERS_PER_QUESTION_SQL, False),
+    (E.first_responders, threads.FIRST_RESPONDERS_SQL, True),
     (E.reply_thread_roots, threads.REPLY_THREAD_ROOTS_SQL, False),
     (E.reply_subtree_sizes, threads.REPLY_SUBTREE_SIZES_SQL, False),
 ]
