@@ -1,5 +1,6 @@
 """Randomised properties: save feeds on generated rows agree with a row-by-row replay, whatever
-the partitioning; top n is a prefix of top n+1."""
+the partitioning; top n is a prefix of top n+1; first responders agree with a walk up each
+reply's parents."""
 
 from __future__ import annotations
 
@@ -11,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from agora import schema as S
-from agora.operators import metrics
+from agora.operators import metrics, threads
 from agora.plans.saves import apply_saves
 from tests.replay import replay_saves
 
@@ -73,3 +74,47 @@ def test_whole_table_joins_agree_with_one_key_lookups(spark, data_dir, k):
     expect = Counter(tuple(r) for r in theirs.collect()) if k in users else Counter()
     assert Counter((r["question_id"], r["question_title"], r["question_body"], r["question_author_id"])
                    for r in mine.collect()) == expect
+
+
+def _brute_depth(parent: dict, rid: int):
+    """Steps from a reply to its thread root by walking parents; None when the walk meets a cycle."""
+    seen, cur, d = {rid}, rid, 0
+    while parent[cur] is not None and parent[cur] in parent:
+        cur = parent[cur]
+        if cur in seen:
+            return None
+        seen.add(cur)
+        d += 1
+    return d
+
+
+# Made-up replies: parents may be missing, self-referencing or form cycles; users may be NULL or unknown.
+reply_rows = st.lists(
+    st.tuples(st.one_of(st.none(), st.integers(1, 14)), st.one_of(st.none(), st.integers(1, 5))),
+    min_size=1, max_size=12,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=reply_rows, n=st.sampled_from([1, 3, 10]), parts=st.integers(1, 4))
+def test_first_responders_match_a_brute_force_walk(spark, rows, n, parts):
+    replies = [(i + 1, f"r{i + 1}", 1, p, u) for i, (p, u) in enumerate(rows)]
+    parent = {r[0]: r[3] for r in replies}
+    known_users = [(1, "Ada", "Ng"), (2, "Bo", "Ruiz"), (3, "Cy", None)]
+    per_user: dict[int, list] = {}
+    for rid, _, _, p, u in replies:
+        if u is not None:
+            per_user.setdefault(u, []).append((p is None, _brute_depth(parent, rid)))
+    names_of = {u: (f, l) for u, f, l in known_users}
+    want = []
+    for u, items in per_user.items():
+        depths = [d for _, d in items if d is not None]
+        avg = round(sum(depths) / len(depths), 9) if depths else None
+        want.append((u, *names_of.get(u, (None, None)), sum(1 for direct, _ in items if direct), len(items), avg))
+    want.sort(key=lambda w: (-w[3], w[0]))
+    want = [(i + 1, *w) for i, w in enumerate(want[:n])]
+    r = spark.createDataFrame(replies, S.REPLIES).repartition(parts)
+    u = spark.createDataFrame(known_users, S.USERS)
+    got = [tuple(round(v, 9) if isinstance(v, float) else v for v in x)
+           for x in threads.first_responders(r, u, n).collect()]
+    assert got == want
