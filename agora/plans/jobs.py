@@ -22,7 +22,7 @@ from agora import schema as S
 from agora.operators.integrity import integrity_report
 from agora.plans.imports import import_questions_by_name, import_replies_by_name
 from agora.plans.links import new_link_rows
-from agora.plans.saves import apply_saves
+from agora.plans.saves import apply_saves, commit_outcome
 from agora.plans.store import SnapshotStore
 from agora.sources import read_table
 
@@ -69,7 +69,7 @@ def run_saves(
     elif inserts and not updates:
         store.commit(table, state.unionByName(out.added), meta=done)
     else:
-        store.commit(table, out.state, meta=done)
+        commit_outcome(store, table, out, done)
     return store.read(table)
 
 

@@ -40,6 +40,7 @@ class SaveOutcome:
     ledger: DataFrame  # (batch_id, accepted, base)
     added: DataFrame  # inserted rows with all table columns
     audit: DataFrame  # per batch: accepted, rows, inserted, updated, no_ops, bad_rows
+    updated: DataFrame  # (id) of every existing row that an accepted write overwrites
 
 
 def _any_null(columns: tuple[str, ...]) -> Column:
@@ -117,5 +118,18 @@ def apply_saves(state: DataFrame, feed: DataFrame, table: str, inserts: bool = T
         F.count(F.when(F.col("_bad") & (F.col("_insert") | exists_at_start), F.lit(1))).alias("bad_rows"),
     )
     return SaveOutcome(
-        next_state, inserted, rejected, quarantined, ledger, new_rows.select("id", *data_cols), audit
+        next_state, inserted, rejected, quarantined, ledger, new_rows.select("id", *data_cols), audit,
+        latest.select("id"),
     )
+
+
+def commit_outcome(store, table: str, out: SaveOutcome, meta: dict):
+    """Commit the state after an apply as the next version of ``table`` in ``store``.
+
+    When no existing row changed, the new version is the previous one plus a
+    folder of the inserted rows, so the cost follows the feed, not the table.
+    Otherwise the whole next state is written.
+    """
+    if store.current(table) is not None and out.updated.limit(1).count() == 0:
+        return store.commit(table, out.added, append=True, meta=meta)
+    return store.commit(table, out.state, meta=meta)

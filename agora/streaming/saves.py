@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from agora import schema as S
-from agora.plans.saves import apply_saves
+from agora.plans.saves import apply_saves, commit_outcome
 from agora.plans.store import SnapshotStore
 from agora.sources import read_table
 from agora.streaming.sources import read_stream
@@ -84,7 +84,7 @@ class SaveStreamApplier:
         tag = f"through-{through}-{uuid.uuid4().hex[:8]}"
         self.store.write_side("quarantine", self.feed, out.quarantined, tag)
         self.store.write_side("inserted_ids", self.feed, out.inserted, tag)
-        self.store.commit(self.table, out.state, meta={"through_batch": int(through), "next_seq": next_seq})
+        commit_outcome(self.store, self.table, out, {"through_batch": int(through), "next_seq": next_seq})
         # Keep only rows of unapplied batches staged, so later epochs read what is still pending.
         epoch = self.store.current(self.staged).meta.get("epoch", -1)
         left = staged.where(F.col("batch_id") > F.lit(int(through)))

@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 
 from agora import schema as S
-from agora.plans.saves import apply_saves
+from agora.plans.saves import apply_saves, commit_outcome
+from agora.plans.store import SnapshotStore
 from agora.sources import read_table
 from tests.replay import replay_saves
 
@@ -93,3 +94,21 @@ def test_chained_conditional_rejections(spark):
     pdf = pd.DataFrame(rows, columns=["seq", "batch_id", "id", "fname", "lname"]).astype({"id": "object"})
     want, rejected = replay_saves(users.toPandas(), pdf, "users")
     assert got == {k: (v["fname"], v["lname"]) for k, v in want.items()} and rejected == {1: 1}
+
+
+def test_apply_without_updates_appends_a_folder(spark, scratch):
+    # Made-up users and save rows: one insert and one write to an unknown id (a no-op).
+    store = SnapshotStore(spark, f"{scratch}/append")
+    store.commit("users", spark.createDataFrame([(1, "Ada", "Ng")], S.USERS))
+    feed = spark.createDataFrame(
+        [(0, 0, None, "Bo", "Ruiz", datetime(2026, 1, 1)), (1, 0, 99, "Cy", "Lu", datetime(2026, 1, 1))], S.USER_SAVES
+    )
+    out = apply_saves(store.read("users"), feed, "users")
+    version = commit_outcome(store, "users", out, {})
+    assert len(version.folders) == 2
+    assert sorted(tuple(r) for r in store.read("users").collect()) == [(1, "Ada", "Ng"), (2, "Bo", "Ruiz")]
+    # A write to an existing id changes a row, so the whole next state is written.
+    feed = spark.createDataFrame([(2, 1, 1, "Ada", "Lee", datetime(2026, 1, 2))], S.USER_SAVES)
+    version = commit_outcome(store, "users", apply_saves(store.read("users"), feed, "users"), {})
+    assert len(version.folders) == 1
+    assert sorted(tuple(r) for r in store.read("users").collect()) == [(1, "Ada", "Lee"), (2, "Bo", "Ruiz")]
