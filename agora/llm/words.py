@@ -41,10 +41,11 @@ def _power_table(n: int) -> np.ndarray:
 
 @dataclass
 class Words:
-    """Words of texts in a row: ``hashes``, and ``starts``, the first word of each text and the end of the last."""
+    """Words of texts in a row: ``hashes``, ``starts`` (the first word of each text, and the end of the last), and ``endings``, the last three bytes of each word as a number."""
 
     hashes: np.ndarray
     starts: np.ndarray
+    endings: np.ndarray
 
     @property
     def doc(self) -> np.ndarray:
@@ -59,13 +60,18 @@ def hash_words(texts: list[bytes], lower: bool = True) -> Words:
     first = np.flatnonzero(gap[:-1] & ~gap[1:]) + 1
     last = np.flatnonzero(~gap[:-1] & gap[1:]) + 1
     powers = _power_table(len(data) + 1)
-    values = (LOWER[data] if lower else data).astype(np.uint64)
+    data = LOWER[data] if lower else data
+    values = data.astype(np.uint64)
     values += np.uint64(1)
     values *= powers[0, : len(data)]
     total = np.cumsum(values, dtype=np.uint64)
     hashes = mixed((total[last - 1] - total[first - 1]) * powers[1, first])
     ends = np.cumsum([1 + len(t) for t in texts], dtype=np.int64)
-    return Words(hashes, np.searchsorted(first, np.concatenate([[0], ends])))
+    size = last - first
+    endings = data[last - 1].astype(np.int64)
+    for back in (2, 3):
+        endings |= np.where(size >= back, data[last - back], 0).astype(np.int64) << (8 * (back - 1))
+    return Words(hashes, np.searchsorted(first, np.concatenate([[0], ends])), endings)
 
 
 def runs_of(hashes: np.ndarray, size: int) -> np.ndarray:
