@@ -13,10 +13,19 @@ from agora.functions.lineage import cut, work_folder
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a compressed table in the shared work folder and read it from there."""
-    path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` as a compressed table in the shared work folder and read it from there.
+
+    Shuffle files of this write are freed at once: nothing reads them again.
+    """
+    spark, path = df.sparkSession, work_folder(df.sparkSession, name)
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.parquet(path)
 
 
 def by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -202,3 +202,17 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """Components of documents that share 80% of their four-word shingles."""
     return near_copies(docs, shingle_words=4).drop("digest")
+
+
+def distinct_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each component of near-copies, with the columns of ``docs``: the first text of the smallest doc_id.
+
+    Documents without words are all kept.
+    """
+    digest = F.xxhash64(F.col("text").cast("string"))
+    groups = near_copies(docs, shingle_words, percent).where("kept")
+    # Rows that repeat a doc_id may be kept together; one text of them stands for the group.
+    first = groups.groupBy("component_id", F.when(F.col("n_shingles") == 0, F.col("digest")).alias("_empty")).agg(F.min("digest").alias("_digest")).select(F.col("component_id").alias("_doc"), "_digest")
+    keyed = docs.withColumn("_key", digest)
+    joined = keyed.join(first, keyed["doc_id"].cast("long").eqNullSafe(first["_doc"]) & (keyed["_key"] == first["_digest"]))
+    return joined.select(*[docs[c] for c in docs.columns])
