@@ -174,36 +174,28 @@ def without(text: bytes, removed: np.ndarray) -> bytes:
     return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
 
 
-FOUND = f"{KEY}, text binary, starts binary, ns binary"
-
-
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """For every row of ``docs`` (doc_id, text): its UTF-8 bytes, and where strings of 100 bytes start that also start earlier.
 
     Earlier means in a document with a smaller doc_id, or further up in the
     same one.  Rows that repeat a doc_id with another text count as documents
     of their own; rows that repeat both are treated alike.  Returns doc_id,
-    text (binary), and ``starts`` and ``ns``, packed 64-bit numbers: from each
-    start on, so many strings in a row repeat.
+    text (binary) and ``repeats``, an array of numbers that each hold a start
+    (above the lowest 16 bits) and how many strings in a row repeat from there
+    on (the next 8 bits).
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.xxhash64(text).alias("digest"), text.alias("text"))
-    listed = stored(_settled(_runs_of(rows)), "equal-runs").groupBy("doc", "digest").agg(F.collect_list(F.when(~F.col("shared"), F.col("place"))).alias("repeats"), F.collect_list(F.when(F.col("shared"), F.col("place"))).alias("open"))
-
-    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            texts, documents, runs = utf8(batch.column("text")), [], []
-            for doc, digest, t, repeats, shared in zip(*(batch.column(c).to_pylist() for c in ("doc", "digest")), texts, *(batch.column(c).to_pylist() for c in ("repeats", "open")), strict=True):
-                places = np.array(repeats or [], dtype=np.int64)
-                documents.append({"doc": doc, "digest": digest, "text": t, "starts": (places >> 16).tobytes(), "ns": (places >> 8 & 255).tobytes(), "unsettled": bool(shared)})
-                for place in shared or []:
-                    start, n = place >> 16, place >> 8 & 255
-                    runs.append({"doc": doc, "digest": digest, "start": start, "n": n, "before": place & 255, "bytes": t[start : start + n + LENGTH - 1]})
-            yield pa.RecordBatch.from_pylist(documents + runs, schema=_PARTS)
-
-    parts = stored(rows.join(listed, ["doc", "digest"], "left").mapInArrow(part, f"{FOUND}, unsettled boolean, start long, n int, before int, bytes binary"), "open-runs")
+    listed = stored(_settled(_runs_of(rows)), "equal-runs")
+    listed = listed.groupBy("doc", "digest").agg(F.collect_list(F.when(~F.col("shared"), F.col("place"))).alias("repeats"), F.collect_list(F.when(F.col("shared"), F.col("place"))).alias("open"))
+    none = F.array().cast("array<long>")
+    parts = stored(rows.join(listed, ["doc", "digest"], "left").select("doc", "digest", F.col("text").cast("binary").alias("text"), F.coalesce("repeats", none).alias("repeats"), F.coalesce("open", none).alias("open")), "open-runs")
+
+    runs = parts.select("doc", "digest", "text", F.explode("open").alias("place"))
+    runs = runs.select("doc", "digest", "text", F.shiftright("place", 16).alias("start"), F.expr("cast(shiftright(place, 8) & 255 as int)").alias("n"), F.expr("cast(place & 255 as int)").alias("before"))
+    runs = runs.select("doc", "digest", "start", "n", "before", F.expr(f"substring(text, cast(start + 1 as int), n + {LENGTH - 1})").alias("bytes"))
     core = F.xxhash64(F.expr(f"substring(bytes, before + 1, {CORE})"))
-    runs = parts.where("bytes is not null").select(core.alias("key"), F.lit(0).alias("low"), F.lit(PLACES).alias("high"), "doc", "digest", "start", "n", "before", "bytes")
+    runs = stored(runs.select(core.alias("key"), F.lit(0).alias("low"), F.lit(PLACES).alias("high"), "*"), "shared-runs")
     found = None
     while True:
         large = cut(runs.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.max(F.col("high") - F.col("low")).alias("width")).where(F.col("rows") > LARGE_GROUP))
@@ -212,34 +204,25 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
         if large.where("width > 1").isEmpty():
             break
         runs = stored(_refined(runs, large.where("width > 1").select("key")), "split-runs")
-    found = found.groupBy("doc", "digest").agg(F.collect_list(F.struct("start", "n")).alias("more"))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            for row in batch.to_pylist():
-                more = row.pop("more") or []
-                row["starts"] += np.array([m["start"] for m in more], dtype=np.int64).tobytes()
-                row["ns"] += np.array([m["n"] for m in more], dtype=np.int64).tobytes()
-                yield pa.RecordBatch.from_pylist([row], schema=pa.schema(list(_PARTS)[:5]))
-
-    whole = parts.where("unsettled is not null")
-    unsettled = whole.where("unsettled").select("doc", "digest", "text", "starts", "ns").join(found, ["doc", "digest"], "left").mapInArrow(add, FOUND)
-    out = whole.where("not unsettled").select("doc", "digest", "text", "starts", "ns").unionByName(unsettled)
-    return out.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "text", "starts", "ns")
-
-
-_PARTS = pa.schema([("doc", pa.int64()), ("digest", pa.int64()), ("text", pa.binary()), ("starts", pa.binary()), ("ns", pa.binary()), ("unsettled", pa.bool_()), ("start", pa.int64()), ("n", pa.int32()), ("before", pa.int32()), ("bytes", pa.binary())])
+    place = F.shiftleft("start", 16) + F.shiftleft(F.col("n"), 8)
+    found = found.groupBy("doc", "digest").agg(F.collect_list(place).alias("more"))
+    closed = parts.where(F.size("open") == 0).select("doc", "text", "repeats")
+    opened = parts.where(F.size("open") > 0).join(found, ["doc", "digest"], "left").select("doc", "text", F.concat("repeats", F.coalesce("more", none)).alias("repeats"))
+    return closed.unionByName(opened).select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "text", "repeats")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Remove every byte that a repeated string covers: doc_id, n_bytes, n_removed, n_spans and ``kept``, the bytes left."""
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
+            repeats = batch.column("repeats")
+            places, ends = repeats.flatten().to_numpy(), np.cumsum(repeats.value_lengths().to_numpy())
             rows = []
-            for doc_id, text, starts, n in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "starts", "ns")), strict=True):
-                removed = spans(np.frombuffer(starts, dtype=np.int64), np.frombuffer(n, dtype=np.int64))
-                rows.append({"doc_id": doc_id, "n_bytes": len(text), "n_removed": int((removed[:, 1] - removed[:, 0]).sum()), "n_spans": len(removed), "kept": without(text, removed)})
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
+            for text, some in zip(batch.column("text").to_pylist(), np.split(places, ends[:-1]), strict=True):
+                removed = spans(some >> 16, some >> 8 & 255)
+                rows.append((len(text), int((removed[:, 1] - removed[:, 0]).sum()), len(removed), without(text, removed)))
+            n_bytes, n_removed, n_spans, kept = zip(*rows, strict=True)
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_bytes": pa.array(n_bytes, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()), "n_spans": pa.array(n_spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
     return repeated_strings(docs).mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

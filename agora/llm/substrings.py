@@ -19,7 +19,7 @@ CORE = 24
 PLACES = LENGTH - CORE + 1
 
 # Bytes handled at once; longer texts are taken in pieces.
-PIECE = 2 << 20
+PIECE = 1 << 20
 
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 _PLACE_BITS = np.uint64(24)
