@@ -33,6 +33,7 @@ from agora.llm.groups import by_key, stored
 from agora.llm.substrings import CORE, LENGTH, PLACES, runs_in
 from agora.llm.suffix_order import repeated_starts
 from agora.llm.text import slices, utf8
+from agora.llm.words import mixed
 
 LARGE_GROUP = 100_000
 BATCH_RUNS = 20_000
@@ -44,15 +45,34 @@ KEY = "doc long, digest long"
 PLACED = f"{KEY}, start long, n int"
 
 
+# A run that repeats another one of the same batch is marked in the highest bit beside its start.
+KNOWN = 128
+
+
+def _known_repeats(names: np.ndarray, doc: np.ndarray, digest: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Rows whose name an earlier document or place of the same batch has."""
+    order = np.argsort(names, kind="stable")
+    same = names[order[1:]] == names[order[:-1]]
+    several = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
+    several = several[np.lexsort((place[several], digest[several], doc[several], names[several]))]
+    first = np.flatnonzero(np.concatenate([[True], names[several][1:] != names[several][:-1]])) if len(several) else several
+    least = np.repeat(several[first], np.diff(np.append(first, len(several))))
+    return several[(doc[several] != doc[least]) | (digest[several] != digest[least]) | (place[several] != place[least])]
+
+
 def _runs_of(docs: DataFrame) -> DataFrame:
+    """The runs of all texts.  Most copies of a frequent run are known from their own batch and spread over all tasks."""
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             for runs in runs_in(utf8(batch.column("text"))):
-                at = pa.array(runs.text)
-                yield pa.record_batch({
-                    "core": pa.array(runs.core.view(np.int64)), "name": pa.array(runs.name.view(np.int64)), "doc": batch.column("doc").take(at), "digest": batch.column("digest").take(at),
-                    "place": pa.array(runs.start << 16 | runs.n << 8 | runs.before),
-                })
+                if not len(runs.text):
+                    continue
+                doc, digest = (batch.column(c).to_numpy()[runs.text] for c in ("doc", "digest"))
+                place = runs.start << 16 | runs.n << 8 | runs.before
+                known = _known_repeats(runs.name, doc, digest, place)
+                place[known] |= KNOWN
+                runs.core[known] = mixed(runs.core[known] ^ mixed((digest[known] ^ place[known]).view(np.uint64)))
+                yield pa.record_batch({"core": pa.array(runs.core.view(np.int64)), "name": pa.array(runs.name.view(np.int64)), "doc": pa.array(doc), "digest": pa.array(digest), "place": pa.array(place)})
 
     return docs.mapInArrow(extract, f"core long, name long, {KEY}, place long")
 
@@ -74,7 +94,9 @@ def _settled(runs: DataFrame) -> DataFrame:
             if last is None:
                 fresh[0] = True
             repeat = ~fresh & (rows[2:] != previous[2:]).any(axis=0)
-            firsts = rows[:, fresh]
+            known = rows[4] & KNOWN != 0
+            repeat |= known
+            firsts = rows[:, fresh & ~known]
             if pending is not None:
                 firsts = np.concatenate([pending[:, None], firsts], axis=1)
             if firsts.shape[1]:
