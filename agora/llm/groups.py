@@ -67,9 +67,8 @@ def components(edges: DataFrame) -> DataFrame:
     label's own label, so long chains halve.  Sums and joins alone are used: a
     node with many neighbours is spread over tasks.
     """
-    pairs = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    loops = pairs.select("a", F.col("a").alias("b"))
-    both = cut(pairs.unionByName(loops).distinct())
+    ways = F.array(*[F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in ("ab", "ba", "aa", "bb")])
+    both = cut(edges.select(F.explode(ways).alias("way")).select("way.*").distinct())
     labels = cut(both.groupBy("a").agg(F.min("b").alias("label")))
     while True:
         seen = both.join(labels.select(F.col("a").alias("b"), "label"), "b").groupBy("a").agg(F.min("label").alias("near"))
