@@ -79,7 +79,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
             distinct, first, place = np.unique(words, return_index=True, return_inverse=True)
             return distinct, endings[first], np.bincount(place, n).astype(np.int64)
 
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 2 << 20):
             found = tokens_of(utf8(batch.column("text")))
             distinct, first, n = np.unique(found.words, return_index=True, return_counts=True)
             held.append((distinct, found.endings[first], n))
@@ -105,7 +105,7 @@ def unit_pairs(docs: DataFrame, units: Units) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * size, dtype=np.uint32)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 2 << 20):
             found = tokens_of(utf8(batch.column("text")))
             unit = shared.value.of(found.words, found.endings)
             pairs, n = np.unique(np.concatenate([[0], unit[:-1]]) * size + unit, return_counts=True)
@@ -230,7 +230,7 @@ def perplexities(docs: DataFrame, counts: DataFrame, model: ClassModel) -> DataF
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 2 << 20):
             found = tokens_of(utf8(batch.column("text")))
             n_docs = batch.num_rows
             which = m.classes[m.units.of(found.words, found.endings)]

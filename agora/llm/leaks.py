@@ -163,7 +163,7 @@ def leaks_in(text: Column, finder: LeakFinder, docs: DataFrame) -> Column:
             for t in texts:
                 some.append(t)
                 size += len(t)
-                if size > 4 << 20:
+                if size > 1 << 20:
                     found += shared.value.find(some)
                     some, size = [], 0
             yield pa.array(found + shared.value.find(some), LEAKS)

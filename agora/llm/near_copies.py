@@ -58,7 +58,7 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
     """Number of shingles, a 128-bit key of the set, and its minwise tokens, for every row of doc_id, digest, text."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 2 << 20):
             sets = shingle_sets(utf8(batch.column("text")), size)
             keys = [np.array([mixed(s).sum(), mixed(s ^ np.uint64(size)).sum()], dtype=np.uint64).tobytes() if len(s) else None for s in sets]
             tokens = [minwise_tokens(s).tobytes() if len(s) else None for s in sets]
@@ -183,7 +183,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss
     members = members.select(F.col("node").alias("set_id"), F.col("component").alias("family"), "family_size", F.col("of.doc_id").alias("_doc"), F.col("of.digest").alias("_digest"))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 2 << 20):
             sets = [s.tobytes() for s in shingle_sets(utf8(batch.column("text")), shingle_words)]
             yield pa.record_batch({"set_id": batch.column("set_id"), "family": batch.column("family"), "family_size": batch.column("family_size"), "shingles": pa.array(sets, pa.binary())})
 

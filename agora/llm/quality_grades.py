@@ -24,6 +24,9 @@ from agora.llm.text import slices, utf8
 FEATURE_BITS = 18
 SAMPLE_DOCS = 12_000
 
+# Words that a Python worker remembers the features of.
+REMEMBERED = 150_000
+
 MARKS = b".,;:!?\"'()[]"
 
 _SHAPES = [(re.compile(rb"[A-Z]+"), b"A"), (re.compile(rb"[a-z\x80-\xff]+"), b"a"), (re.compile(rb"[0-9]+"), b"0")]
@@ -39,7 +42,7 @@ class _Features(dict):
         mask = (1 << FEATURE_BITS) - 1
         plain = word.lower().strip(MARKS) or word
         found = zlib.crc32(plain) & mask, zlib.crc32(plain[:4] + b"\x00") & mask, zlib.crc32(b"\x00" + shape) & mask
-        if len(self) < 500_000:
+        if len(self) < REMEMBERED:
             self[word] = found
         return found
 

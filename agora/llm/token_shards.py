@@ -12,7 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,9 @@ SHARD_TOKENS = 4_000_000
 SHARDS = "uri string, part int, number int, n_docs long, n_tokens long"
 DOCS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
-# Distinct pieces of text that a Python worker remembers the ids of.
+# Distinct pieces of text that a Python worker remembers the ids of, and those that it keeps for good: the first it sees, which are mostly frequent.
 REMEMBERED = 700_000
+KEPT = 200_000
 
 
 class _Known(dict):
@@ -58,32 +59,35 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
         self.known = _Known()
-        self.ends = np.zeros(1, dtype=np.int64)
+        self.ends = np.zeros(1, dtype=np.int32)
         self.ids = np.zeros(0, dtype=np.uint32)
 
+    def _forget(self) -> None:
+        kept = _Known()
+        kept.update(islice(self.known.items(), KEPT))
+        self.known, self.ends = kept, self.ends[: KEPT + 1].copy()
+        self.ids = self.ids[: self.ends[-1]].copy()
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and the number of ids of each text."""
         if len(self.known) > REMEMBERED:
             self._forget()
         pieces = [cut_text(t) for t in texts]
         docs = np.cumsum([0, *map(len, pieces)])
-        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), dtype=np.int64, count=docs[-1])
+        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), dtype=np.int32, count=docs[-1])
         if self.known.new:
             new = [p[1:] if p[0] == " " else " " + p for p in self.known.new]
             got = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, got), dtype=np.int64, count=len(got))
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+            sizes = np.fromiter(map(len, got), dtype=np.int32, count=len(got))
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int32)])
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(got), np.uint32, sizes.sum())])
             self.known.new.clear()
-        sizes = (self.ends[1:] - self.ends[:-1])[which]
-        ends = np.zeros(len(which) + 1, dtype=np.int64)
+        sizes = np.diff(self.ends)[which]
+        ends = np.zeros(len(which) + 1, dtype=np.int32)
         np.cumsum(sizes, out=ends[1:])
         at = np.repeat(self.ends[which] - ends[:-1], sizes)
-        at += np.arange(ends[-1])
+        at += np.arange(ends[-1], dtype=np.int32)
         return self.ids[at], np.diff(ends[docs])
 
 
@@ -139,7 +143,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
             held.clear()
             return pa.RecordBatch.from_pylist([{"uri": file.uri, "part": part, "number": number, "n_docs": table.num_rows, "n_tokens": len(tokens)}], schema=pa.schema([("uri", pa.string()), ("part", pa.int32()), ("number", pa.int32()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())]))
 
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", 2 << 20):
             ids, sizes = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
             ends = np.cumsum(sizes)
             held.append((batch.column("doc_id").cast(pa.int64()), sizes + 1, np.insert(ids, ends, end_id).astype(np.uint32)))

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_BACK = pow(_BASE, -1, 1 << 64)
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[32, *range(9, 14)]] = True
@@ -26,16 +25,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_powers = np.ones((2, 1), dtype=np.uint64)
+_powers = np.ones(1, dtype=np.uint64)
 
 
 def _power_table(n: int) -> np.ndarray:
-    """Powers of the base and of its inverse, modulo 2^64."""
+    """The first n powers of the base, modulo 2^64."""
     global _powers
-    while _powers.shape[1] < n:
-        have = _powers.shape[1]
-        ahead = np.array([[pow(_BASE, have, 1 << 64)], [pow(_BACK, have, 1 << 64)]], dtype=np.uint64)
-        _powers = np.concatenate([_powers, _powers * ahead], axis=1)
+    while len(_powers) < n:
+        _powers = np.concatenate([_powers, _powers * np.uint64(pow(_BASE, len(_powers), 1 << 64))])
     return _powers
 
 
@@ -59,15 +56,15 @@ def hash_words(texts: list[bytes], lower: bool = True) -> Words:
     gap = SPACE[data]
     first = np.flatnonzero(gap[:-1] & ~gap[1:]) + 1
     last = np.flatnonzero(~gap[:-1] & gap[1:]) + 1
-    powers = _power_table(len(data) + 1)
+    size = last - first
     data = LOWER[data] if lower else data
-    values = data.astype(np.uint64)
-    values += np.uint64(1)
-    values *= powers[0, : len(data)]
-    total = np.cumsum(values, dtype=np.uint64)
-    hashes = mixed((total[last - 1] - total[first - 1]) * powers[1, first])
+    # Letters count by their place in the word; white space counts as nothing.
+    letters = np.flatnonzero(~gap)
+    before = np.cumsum(size) - size
+    place = np.arange(len(letters), dtype=np.int64) - np.repeat(before, size)
+    values = (data[letters].astype(np.uint64) + np.uint64(1)) * _power_table(int(size.max(initial=1)))[place]
+    hashes = mixed(np.add.reduceat(values, before)) if len(first) else np.zeros(0, dtype=np.uint64)
     ends = np.cumsum([1 + len(t) for t in texts], dtype=np.int64)
-    size = last - first
     endings = data[last - 1].astype(np.int64)
     for back in (2, 3):
         endings |= np.where(size >= back, data[last - back], 0).astype(np.int64) << (8 * (back - 1))
