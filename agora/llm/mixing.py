@@ -140,9 +140,9 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     its whole text unless a block at its edge was left out.  Rows that repeat
     doc_id and text are taken alike.  ``n_chars`` follows the new text.
     """
-    parts = mix(docs, **settings).where("taken > 0").groupBy("doc_id", "digest").agg(F.first("parts").alias("_parts"))
+    parts = mix(docs, **settings).where("taken > 0").groupBy(F.col("doc_id").alias("_doc"), F.col("digest").alias("_of")).agg(F.first("parts").alias("_parts"))
     keyed = docs.withColumn("_digest", F.xxhash64("text"))
-    joined = keyed.join(parts, keyed["doc_id"].cast("long").eqNullSafe(parts["doc_id"]) & (keyed["_digest"] == parts["digest"])).drop(parts["doc_id"]).drop("digest", "_digest")
+    joined = keyed.join(parts, keyed["doc_id"].cast("long").eqNullSafe(F.col("_doc")) & (F.col("_digest") == F.col("_of"))).drop("_doc", "_of", "_digest")
     most = F.array_max(F.transform("_parts", lambda p: p["times"]))
     passes = joined.withColumn("_pass", F.explode(F.sequence(F.lit(1).cast("long"), most)))
     inside = F.filter("_parts", lambda p: p["times"] >= F.col("_pass"))

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from agora.functions.lineage import cut
 from agora.llm.groups import by_key, components, leaders, stored
@@ -67,28 +68,72 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, digest long, n_shingles long, set_key binary, tokens binary")
 
 
-def _branch(rows: DataFrame, similarity: float, n_trees: int) -> DataFrame:
-    """Let every row of (node, set_id, tokens) follow the tokens that its node selects; node is null at the roots of the trees.
+def _nodes(sets: DataFrame, similarity: float, depth: int, missed: float) -> DataFrame:
+    """The nodes that each row of (set_id, tokens) reaches, so many branchings below the roots of independent trees.
 
-    The rows below keep one byte of each token, enough to estimate similarity.
+    Two sets at the wanted similarity share one of the followed tokens per
+    branching on average.  The number of trees makes up for paths that part.
+    The rows keep one byte of each token, enough to estimate similarity.
     """
     limit = np.uint64(int(2**64 / (similarity * TOKENS)))
+    together = 1.0
+    for _ in range(depth):
+        together = 1 - math.exp(-together)
+    n_trees = math.ceil(math.log(missed) / math.log(1 - together))
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = np.arange(TOKENS, dtype=np.uint64)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), dtype=np.uint64).reshape(-1, TOKENS)
-            brief = pa.array([t.tobytes() for t in tokens.astype(np.uint8)], pa.binary())
-            at_root = batch.column("node").null_count > 0
-            for tree in range(n_trees if at_root else 1):
-                node = np.full(batch.num_rows, tree + 1, dtype=np.uint64) if at_root else batch.column("node").to_numpy().view(np.uint64)
-                below = mixed(mixed(tokens + places) ^ mixed(node)[:, None])
-                row, _ = chosen = np.nonzero(mixed(below + np.uint64(1)) < limit)
-                yield pa.record_batch({"node": pa.array(below[chosen].view(np.int64)), "set_id": batch.column("set_id").take(pa.array(row)), "tokens": brief.take(pa.array(row))})
-
-    return rows.mapInArrow(follow, "node long, set_id long, tokens binary")
+        for whole in batches:
+            for start in range(0, whole.num_rows, 2000):
+                batch = whole.slice(start, 2000)
+                tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), dtype=np.uint64).reshape(-1, TOKENS)
+                brief = pa.array([t.tobytes() for t in tokens.astype(np.uint8)], pa.binary())
+                tokens = mixed(tokens + places)
+                for tree in range(n_trees):
+                    row, node = np.arange(len(tokens)), np.full(len(tokens), depth << 32 | tree, dtype=np.uint64)
+                    for _ in range(depth):
+                        below = mixed(tokens[row] ^ mixed(node)[:, None])
+                        at = np.nonzero(mixed(below + np.uint64(1)) < limit)
+                        row, node = row[at[0]], below[at]
+                    yield pa.record_batch({"node": pa.array(node.view(np.int64)), "set_id": batch.column("set_id").take(pa.array(row)), "tokens": brief.take(pa.array(row))})
+
+    return sets.mapInArrow(follow, "node long, set_id long, tokens binary")
+
+
+@F.arrow_udf(IntegerType())
+def _n_equal(a: pa.Array, b: pa.Array) -> pa.Array:
+    """How many tokens two sets have in common."""
+    x, y = (np.frombuffer(b"".join(c.to_pylist()), dtype=np.uint8).reshape(-1, TOKENS) for c in (a, b))
+    return pa.array((x == y).sum(axis=1), pa.int32())
+
+
+def _kin(items: DataFrame, similarity: float, missed: float) -> DataFrame:
+    """Links (a, b) that join all sets of ``items`` (set_id, tokens) that may be similar, by their tokens.
+
+    In a node with too many sets to compare them all, each is compared with
+    the first.  Nodes that are not of one family even then are split by more
+    branchings.
+    """
+    least = similarity - 4.5 * math.sqrt(similarity * (1 - similarity) / TOKENS)
+    sets, links, depth = items.select("set_id", "tokens"), None, 1
+    while True:
+        nodes = _nodes(sets, similarity, depth, missed)
+        large = cut(nodes.groupBy("node").count().where(F.col("count") > SMALL_NODE).select("node"))
+        found = _families(nodes.join(large, "node", "left_anti"), least)
+        links = found if links is None else links.unionByName(found)
+        if large.isEmpty():
+            return links
+        crowd = stored(nodes.join(large, "node"), "large-nodes")
+        first = crowd.groupBy("node").agg(F.min("set_id").alias("a"), F.min_by("tokens", "set_id").alias("of_first"))
+        near = crowd.join(first, "node").where(_n_equal("tokens", "of_first") >= least * TOKENS).select("a", F.col("set_id").alias("b"))
+        links = stored(links.unionByName(near), "kin")
+        family = components(links).withColumnRenamed("node", "set_id")
+        placed = crowd.select("node", "set_id").join(family, "set_id", "left").withColumn("family", F.coalesce("component", "set_id"))
+        several = placed.groupBy("node").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
+        left = cut(crowd.select("node", "set_id").join(several, "node").select("set_id").distinct())
+        if left.isEmpty():
+            return links
+        sets, depth = items.select("set_id", "tokens").join(left, "set_id"), depth + 1
 
 
 def _families(nodes: DataFrame, least: float) -> DataFrame:
@@ -156,7 +201,6 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss
     doc_id that links reach, null only if all are null) and kept (whether the
     row has this doc_id).  Texts without words are linked with nothing.
     """
-    similarity = percent / 100
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("digest"), F.col("text").cast("string").alias("text"))
     found = stored(_sketches(rows, shingle_words), "shingle-sketches")
     # Equal sets are one item from here on; it is named by a number made of its key.
@@ -164,20 +208,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss
     items = found.where("set_key is not null").groupBy(set_id.alias("set_id")).agg(F.min(F.struct("doc_id", "digest")).alias("of"), F.min("doc_id").alias("least"), F.first("tokens").alias("tokens"))
     items = stored(items, "shingle-sets")
 
-    # A tree misses a linked pair with a chance of exp(-1) at its first branching.
-    nodes = _branch(items.select(F.lit(None).cast("long").alias("node"), "set_id", "tokens"), similarity, math.ceil(-math.log(missed)))
-    slack = 4.5 * math.sqrt(similarity * (1 - similarity) / TOKENS)
-    links = None
-    while True:
-        large = cut(nodes.groupBy("node").count().where(F.col("count") > SMALL_NODE).select("node"))
-        small = _families(nodes.join(large, "node", "left_anti"), similarity - slack)
-        links = small if links is None else links.unionByName(small)
-        if large.isEmpty():
-            break
-        again = cut(nodes.join(large, "node").select("node", "set_id"))
-        nodes = _branch(again.join(items.select("set_id", "tokens"), "set_id").select("node", "set_id", "tokens"), similarity, 1)
-
-    family = components(links)
+    family = components(_kin(items, percent / 100, missed))
     sizes = family.groupBy("component").agg(F.count(F.lit(1)).alias("family_size"))
     members = family.join(sizes, "component").join(items.select(F.col("set_id").alias("node"), "of"), "node")
     members = members.select(F.col("node").alias("set_id"), F.col("component").alias("family"), "family_size", F.col("of.doc_id").alias("_doc"), F.col("of.digest").alias("_digest"))

@@ -88,7 +88,7 @@ class PieceEncoder:
         np.cumsum(sizes, out=ends[1:])
         at = np.repeat(self.ends[which] - ends[:-1], sizes)
         at += np.arange(ends[-1], dtype=np.int32)
-        return self.ids[at], np.diff(ends[docs])
+        return self.ids[at], np.diff(ends[docs]).astype(np.int64)
 
 
 TWO_SPACES = re.compile(r"\s\s")
