@@ -30,8 +30,8 @@ SHARDS = "uri string, part int, number int, n_docs long, n_tokens long"
 DOCS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 # Distinct pieces of text that a Python worker remembers the ids of, and those that it keeps for good: the first it sees, which are mostly frequent.
-REMEMBERED = 700_000
-KEPT = 200_000
+REMEMBERED = 400_000
+KEPT = 150_000
 
 
 class _Known(dict):
@@ -63,7 +63,8 @@ class PieceEncoder:
         self.ends = np.zeros(1, dtype=np.int32)
         self.ids = np.zeros(0, dtype=np.uint32)
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all pieces but the first ones."""
         kept = _Known()
         kept.update(islice(self.known.items(), KEPT))
         self.known, self.ends = kept, self.ends[: KEPT + 1].copy()
@@ -72,7 +73,7 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and the number of ids of each text."""
         if len(self.known) > REMEMBERED:
-            self._forget()
+            self.forget()
         pieces = [cut_text(t) for t in texts]
         docs = np.cumsum([0, *map(len, pieces)])
         which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), dtype=np.int32, count=docs[-1])
@@ -152,6 +153,8 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
                 number += 1
         if held:
             yield flush()
+        # The worker process lives on, maybe for other jobs.
+        encoder.forget()
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     listed = f"{folder.rstrip('/')}/_shards"
