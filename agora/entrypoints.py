@@ -263,57 +263,58 @@ def reply_subtree_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Write jobs --------------------------------------------------------------
-# Each run commits to a fresh store folder under the session's checkpoint
-# folder and returns the committed table read back from it.
+# Each run commits to the folder ``store`` and returns the committed table.  A
+# later run with the same folder applies only what is new.  Without one, a
+# fresh folder under the session's checkpoint folder is used.
 
 
 
-def apply_user_saves(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.run_saves(spark, root, work_folder(spark, "apply_user_saves"), "user_saves")
+def apply_user_saves(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return jobs.run_saves(spark, root, store or work_folder(spark, "apply_user_saves"), "user_saves")
 
 
-def apply_question_saves(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.run_saves(spark, root, work_folder(spark, "apply_question_saves"), "question_saves")
+def apply_question_saves(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return jobs.run_saves(spark, root, store or work_folder(spark, "apply_question_saves"), "question_saves")
 
 
-def apply_reply_saves(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.run_saves(spark, root, work_folder(spark, "apply_reply_saves"), "reply_saves")
+def apply_reply_saves(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return jobs.run_saves(spark, root, store or work_folder(spark, "apply_reply_saves"), "reply_saves")
 
 
-def insert_users(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.run_saves(spark, root, work_folder(spark, "insert_users"), "user_saves", updates=False)
+def insert_users(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return jobs.run_saves(spark, root, store or work_folder(spark, "insert_users"), "user_saves", updates=False)
 
 
-def insert_questions(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.run_saves(spark, root, work_folder(spark, "insert_questions"), "question_saves", updates=False)
+def insert_questions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return jobs.run_saves(spark, root, store or work_folder(spark, "insert_questions"), "question_saves", updates=False)
 
 
-def insert_replies(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.run_saves(spark, root, work_folder(spark, "insert_replies"), "reply_saves", updates=False)
+def insert_replies(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return jobs.run_saves(spark, root, store or work_folder(spark, "insert_replies"), "reply_saves", updates=False)
 
 
-def update_users(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.run_saves(spark, root, work_folder(spark, "update_users"), "user_saves", inserts=False)
+def update_users(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return jobs.run_saves(spark, root, store or work_folder(spark, "update_users"), "user_saves", inserts=False)
 
 
-def update_questions(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.run_saves(spark, root, work_folder(spark, "update_questions"), "question_saves", inserts=False)
+def update_questions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return jobs.run_saves(spark, root, store or work_folder(spark, "update_questions"), "question_saves", inserts=False)
 
 
-def update_replies(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.run_saves(spark, root, work_folder(spark, "update_replies"), "reply_saves", inserts=False)
+def update_replies(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return jobs.run_saves(spark, root, store or work_folder(spark, "update_replies"), "reply_saves", inserts=False)
 
 
-def import_questions_by_name(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.run_import(spark, root, work_folder(spark, "import_questions_by_name"), "question_imports")
+def import_questions_by_name(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return jobs.run_import(spark, root, store or work_folder(spark, "import_questions_by_name"), "question_imports")
 
 
-def import_replies_by_name(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.run_import(spark, root, work_folder(spark, "import_replies_by_name"), "reply_imports")
+def import_replies_by_name(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return jobs.run_import(spark, root, store or work_folder(spark, "import_replies_by_name"), "reply_imports")
 
 
-def append_links(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.run_link_append(spark, root, work_folder(spark, "append_links"))
+def append_links(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return jobs.run_link_append(spark, root, store or work_folder(spark, "append_links"))
 
 
 def rejected_save_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -324,8 +325,8 @@ def save_batch_audit(spark: SparkSession, root: str) -> DataFrame:
     return _audit(spark, root)
 
 
-def ingest_forum_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.ingest_snapshot(spark, root, work_folder(spark, "ingest_forum_snapshot"))
+def ingest_forum_snapshot(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return jobs.ingest_snapshot(spark, root, store or work_folder(spark, "ingest_forum_snapshot"))
 
 
 # Approximate answers, graph rank and suggestions --------------------------
@@ -359,30 +360,30 @@ def recommend_questions_to_follow(spark: SparkSession, root: str, k: int = 10) -
 
 
 # Streams -----------------------------------------------------------------
-# Each runs over all input available now, into a fresh store folder, and
-# returns the state it committed.
+# Each runs over all input available now and returns the state it committed to
+# ``store``, where a later run goes on.
 
-def stream_apply_user_saves(spark: SparkSession, root: str) -> DataFrame:
-    return stream_saves.stream_apply_saves(spark, root, work_folder(spark, "stream_apply_user_saves"), "user_saves")
+def stream_apply_user_saves(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return stream_saves.stream_apply_saves(spark, root, store or work_folder(spark, "stream_apply_user_saves"), "user_saves")
 
 
-def stream_apply_question_saves(spark: SparkSession, root: str) -> DataFrame:
+def stream_apply_question_saves(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     return stream_saves.stream_apply_saves(
-        spark, root, work_folder(spark, "stream_apply_question_saves"), "question_saves"
+        spark, root, store or work_folder(spark, "stream_apply_question_saves"), "question_saves"
     )
 
 
-def stream_apply_reply_saves(spark: SparkSession, root: str) -> DataFrame:
-    return stream_saves.stream_apply_saves(spark, root, work_folder(spark, "stream_apply_reply_saves"), "reply_saves")
+def stream_apply_reply_saves(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return stream_saves.stream_apply_saves(spark, root, store or work_folder(spark, "stream_apply_reply_saves"), "reply_saves")
 
 
-def stream_append_links(spark: SparkSession, root: str) -> DataFrame:
-    return stream_links.stream_append_links(spark, root, work_folder(spark, "stream_append_links"))
+def stream_append_links(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return stream_links.stream_append_links(spark, root, store or work_folder(spark, "stream_append_links"))
 
 
-def stream_question_num_likes(spark: SparkSession, root: str) -> DataFrame:
-    return stream_links.stream_question_num_likes(spark, root, work_folder(spark, "stream_question_num_likes"))
+def stream_question_num_likes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return stream_links.stream_question_num_likes(spark, root, store or work_folder(spark, "stream_question_num_likes"))
 
 
-def stream_most_liked_questions(spark: SparkSession, root: str) -> DataFrame:
-    return stream_links.stream_most_liked_questions(spark, root, work_folder(spark, "stream_most_liked_questions"))
+def stream_most_liked_questions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return stream_links.stream_most_liked_questions(spark, root, store or work_folder(spark, "stream_most_liked_questions"))

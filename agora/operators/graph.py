@@ -70,5 +70,5 @@ def user_influence_rank(
         ).first()
         ranks, dangling = nxt.drop("_prev"), stats["dangling"]
         if stats["moved"] is not None and stats["moved"] < tol:
-            break
-    return ranks.select("user_id", F.col("r").alias("rank_score"))
+            return ranks.select("user_id", F.col("r").alias("rank_score"))
+    raise RuntimeError(f"ranks still move by {stats['moved']} after {max_iter} iterations")

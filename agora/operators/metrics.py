@@ -68,9 +68,7 @@ def _rank_then_describe(
     """
     ranked = top_n(ids_with_count, n, count_col, "id")
     bounded = n is None or 0 <= int(n) <= TOP_K_LIMIT
-    if not bounded:
-        return ranked.join(entities, "id", "inner").select("rank", *columns)
-    return F.broadcast(ranked).join(entities, "id", "inner").select("rank", *columns).orderBy("rank")
+    return (F.broadcast(ranked) if bounded else ranked).join(entities, "id", "inner").select("rank", *columns).orderBy("rank")
 
 
 def most_followed_questions(questions: DataFrame, follows: DataFrame, n: int | None = 10) -> DataFrame:

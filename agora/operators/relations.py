@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.functions.joins import left_join_sparse
+
 
 def prefixed(df: DataFrame, prefix: str, key_alias: str, columns: list[str]) -> DataFrame:
     """``df`` keyed by its id as ``key_alias``, with ``columns`` renamed ``<prefix>_<column>``."""
@@ -102,7 +104,7 @@ def reply_question(replies: DataFrame, questions: DataFrame) -> DataFrame:
 def reply_parent(replies: DataFrame) -> DataFrame:
     """Every reply with the reply it answers, in any question; NULLs for roots and missing parents."""
     parents = prefixed(replies, "parent", "parent_id", ["body", "question_id", "user_id"])
-    return replies.select("id", "parent_id").join(parents, "parent_id", "left").select(
+    return left_join_sparse(replies.select("id", "parent_id"), parents, "parent_id", "id").select(
         "id", "parent_id", "parent_body", "parent_question_id", "parent_user_id"
     )
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.functions.joins import left_join_sparse
 from agora.functions.lineage import cut
 from agora.functions.ranking import TOP_K_LIMIT, top_k_per_group, top_n
 
@@ -63,7 +64,7 @@ def top_repliers_per_question(replies: DataFrame, users: DataFrame, k: int = 3)
 def _initial_pointers(replies: DataFrame) -> DataFrame:
     """id, anc (parent if it exists, else itself), dist, done (is a root), detached."""
     known = replies.select(F.col("id").alias("parent_id"), F.lit(True).alias("_has"))
-    linked = replies.select("id", "parent_id").join(known, "parent_id", "left")
+    linked = left_join_sparse(replies.select("id", "parent_id"), known, "parent_id", "id")
     has = F.col("_has").isNotNull()
     return linked.select(
         "id",
@@ -195,8 +196,7 @@ def _forest_descendants(edges: DataFrame) -> DataFrame:
         add = state.where(F.col("up").isNotNull()).groupBy(F.col("up").alias("id")).agg(F.sum("f").alias("_add"))
         look = state.select(F.col("id").alias("up"), F.col("up").alias("_up"))
         state = cut(
-            state.join(add, "id", "left")
-            .join(look, "up", "left")
+            left_join_sparse(state.join(add, "id", "left"), look, "up", "id")
             .select("id", F.col("_up").alias("up"), (F.col("f") + F.coalesce("_add", F.lit(0))).alias("f"))
         )
     return state.select("id", F.col("f").alias("descendants"))
@@ -220,8 +220,7 @@ def reply_subtree_sizes(replies: DataFrame) -> DataFrame:
 
     known = replies.select(F.col("id").alias("parent_id"), F.lit(True).alias("_has"))
     edges = (
-        replies.select("id", "parent_id")
-        .join(known, "parent_id", "left")
+        left_join_sparse(replies.select("id", "parent_id"), known, "parent_id", "id")
         .join(members.select("id", F.lit(True).alias("_member")), "id", "left")
         .select("id", F.when(F.col("_has").isNotNull() & F.col("_member").isNull(), F.col("parent_id")).alias("up"))
     )

@@ -25,6 +25,7 @@ from agora.plans.links import new_link_rows
 from agora.plans.saves import apply_saves, commit_outcome
 from agora.plans.store import SnapshotStore
 from agora.sources import read_table
+from agora.sources.tables import table_path
 
 
 def _state(store: SnapshotStore, source_root: str, table: str) -> tuple[DataFrame, dict]:
@@ -53,6 +54,9 @@ def run_saves(
     state, meta = _state(store, source_root, table)
     mode = "" if (inserts and updates) else ("_inserts" if inserts else "_updates")
     key = f"{feed_name}{mode}_through_batch"
+    others = ("_inserts", "_updates") if not mode else ("",)
+    if any(f"{feed_name}{other}_through_batch" in meta for other in others):
+        raise ValueError(f"{store_root} holds {feed_name} applied in another mode; the same saves would count twice")
     pending = _pending(read_table(spark, source_root, feed_name), meta, key)
     last = _latest_batch(pending)
     if last is None:
@@ -62,12 +66,9 @@ def run_saves(
     store.write_side("quarantine", feed_name, out.quarantined, tag)
     if inserts:
         store.write_side("inserted_ids", feed_name, out.inserted, tag)
-    first_write = store.current(table) is None
     done = {**meta, key: last, "run_tag": tag}
-    if inserts and not updates and not first_write:
-        store.commit(table, out.added, append=True, meta=done)
-    elif inserts and not updates:
-        store.commit(table, state.unionByName(out.added), meta=done)
+    if inserts and not updates:
+        store.commit(table, out.added, append=True, meta=done, base=table_path(source_root, table))
     else:
         commit_outcome(store, table, out, done)
     return store.read(table)
@@ -92,10 +93,7 @@ def run_import(spark: SparkSession, source_root: str, store_root: str, feed_name
     store.write_side("quarantine", feed_name, out.quarantined, tag)
     store.write_side("inserted_ids", feed_name, out.inserted, tag)
     done = {**meta, key: last, "run_tag": tag}
-    if store.current(table) is None:
-        store.commit(table, out.state, meta=done)
-    else:
-        store.commit(table, out.added, append=True, meta=done)
+    store.commit(table, out.added, append=True, meta=done, base=table_path(source_root, table))
     return store.read(table)
 
 
@@ -121,10 +119,7 @@ def run_link_append(spark: SparkSession, source_root: str, store_root: str) -> D
             )
             fresh = fresh.join(seen, "seq", "left_anti")
         new = new_link_rows(fresh).select("question_id", "user_id")
-        if version is None:
-            store.commit(table, read_table(spark, source_root, table).unionByName(new), meta={"runs": [tag]})
-        else:
-            store.commit(table, new, append=True, meta={"runs": [*runs, tag]})
+        store.commit(table, new, append=True, meta={"runs": [*runs, tag]}, base=table_path(source_root, table))
     return store.read("question_follows").select(F.lit("follow").alias("link"), "question_id", "user_id").unionByName(
         store.read("question_likes").select(F.lit("like").alias("link"), "question_id", "user_id")
     )
@@ -148,7 +143,5 @@ def ingest_snapshot(spark: SparkSession, source_root: str, store_root: str, fail
         if fail:
             raise SnapshotRejected(f"{blocking} blocking checks failed")
         return report
-    store = SnapshotStore(spark, store_root)
-    for t, df in tables.items():
-        store.commit(t, df, meta={"source": source_root})
+    SnapshotStore(spark, store_root).publish(tables, meta={"source": source_root})
     return report

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from agora import schema as S
 from agora.functions.feeds import distinct_seq
+from agora.functions.joins import left_join_sparse
 from agora.functions.ranking import positions_within
 from agora.plans.ledger import decide
 
@@ -68,7 +69,7 @@ def apply_saves(state: DataFrame, feed: DataFrame, table: str, inserts: bool = T
     start_max = largest_id(state)
 
     known = state.select("id", F.lit(True).alias("_known"))
-    rows = rows.join(known, "id", "left").select(
+    rows = left_join_sparse(rows, known, "id", "seq").select(
         "seq", "batch_id", "id", *data_cols,
         F.col("id").isNull().alias("_insert"),
         F.col("_known").isNotNull().alias("_known"),

@@ -35,7 +35,12 @@ REPLY_IMPORTS = _schema(
 )
 LINK_APPENDS = _schema(("seq", _L), ("link", _S), ("question_id", _L), ("user_id", _L), ("saved_at", _T))
 
+SAVE_BATCHES = _schema(("batch_id", _L), ("num_saves", _L))
+
 SCHEMAS: dict[str, StructType] = {
+    "user_save_batches": SAVE_BATCHES,
+    "question_save_batches": SAVE_BATCHES,
+    "reply_save_batches": SAVE_BATCHES,
     "users": USERS,
     "questions": QUESTIONS,
     "replies": REPLIES,

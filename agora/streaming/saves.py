@@ -6,17 +6,13 @@ every batch that is complete and follows the last applied batch is applied
 with the same set-based rules as the batch job, and committed atomically
 with the number of the last applied batch.
 
-A batch is known to be complete when every seq from the feed's first seq up
-to a row of a later batch has arrived: seqs number the writes densely and
-batches are runs of consecutive seqs.  The first missing seq is found with
-one anti-join of the staged seqs against themselves shifted by one.  If the
-seqs of a feed have holes, batches after a hole simply wait; when the input
-is exhausted every staged batch is complete.  saved_at never decides
-anything: client clocks do not follow arrival.
-
-After each apply, staging is compacted to rows of unapplied batches and the
-table's commit records the seq where the next run must start, so an epoch
-reads only what is still pending.
+A batch is complete when as many distinct seqs have arrived as its row in the
+feed's table of batches says.  A batch that is incomplete or not listed holds
+back itself and all later ones; its rows stay staged, also between runs.
+saved_at never decides anything: client clocks do not follow arrival.
+
+After each apply, staging is compacted to rows of unapplied batches, so an
+epoch reads only what is still pending.
 
 Restarts: the stream checkpoint records which input files were consumed,
 and each staging commit records its epoch, so a replayed epoch stages
@@ -39,14 +35,13 @@ from agora.streaming.sources import read_stream
 class SaveStreamApplier:
     """foreachBatch handler that stages feed rows and applies complete batches."""
 
-    def __init__(self, spark: SparkSession, source_root: str, store_root: str, feed: str, first_seq: int):
+    def __init__(self, spark: SparkSession, source_root: str, store_root: str, feed: str):
         self.spark = spark
         self.source_root = source_root
         self.store = SnapshotStore(spark, store_root)
         self.feed = feed
         self.table = S.SAVE_FEEDS[feed]
         self.staged = f"staged_{feed}"
-        self.first_seq = first_seq
 
     def _staged_rows(self) -> DataFrame | None:
         return self.store.read(self.staged, S.SCHEMAS[self.feed]) if self.store.current(self.staged) else None
@@ -61,7 +56,7 @@ class SaveStreamApplier:
             fresh = fresh.join(staged.select("seq"), "seq", "left_anti")
         self.store.commit(self.staged, fresh, append=version is not None, meta={"epoch": epoch})
 
-    def apply_complete(self, final: bool = False) -> None:
+    def apply_complete(self) -> None:
         staged = self._staged_rows()
         if staged is None:
             return
@@ -72,39 +67,32 @@ class SaveStreamApplier:
         else:
             state = self.store.read(self.table)
         pending = staged if applied is None else staged.where(F.col("batch_id") > F.lit(int(applied)))
-        if final:
-            through = pending.agg(F.max("batch_id")).first()[0]
-        else:
-            through = self._complete_through(staged)
-        if through is None or (applied is not None and through <= applied):
+        through = self._complete_through(pending, applied)
+        if through is None:
             return
         rows = pending.where(F.col("batch_id") <= F.lit(int(through)))
-        next_seq = int(rows.agg(F.max("seq")).first()[0]) + 1
         out = apply_saves(state, rows, self.table)
         tag = f"through-{through}-{uuid.uuid4().hex[:8]}"
         self.store.write_side("quarantine", self.feed, out.quarantined, tag)
         self.store.write_side("inserted_ids", self.feed, out.inserted, tag)
-        commit_outcome(self.store, self.table, out, {"through_batch": int(through), "next_seq": next_seq})
+        commit_outcome(self.store, self.table, out, {"through_batch": int(through)})
         # Keep only rows of unapplied batches staged, so later epochs read what is still pending.
         epoch = self.store.current(self.staged).meta.get("epoch", -1)
         left = staged.where(F.col("batch_id") > F.lit(int(through)))
         self.store.commit(self.staged, left, meta={"epoch": epoch})
 
-    def _complete_through(self, staged: DataFrame) -> int | None:
-        """The last batch before the batch holding the end of the first unbroken run of seqs."""
-        version = self.store.current(self.table)
-        first = version.meta.get("next_seq", self.first_seq) if version else self.first_seq
-        seqs = staged.select("seq").where(F.col("seq") >= F.lit(int(first)))
-        if seqs.where(F.col("seq") == F.lit(int(first))).limit(1).count() == 0:
-            return None
-        following = seqs.select((F.col("seq") - 1).alias("seq"))
-        run_end = (
-            seqs.join(following, "seq", "left_anti")
-            .agg(F.min("seq")).first()[0]
+    def _complete_through(self, pending: DataFrame, applied: int | None) -> int | None:
+        """The last batch before the first one that is incomplete or not listed."""
+        listed = read_table(self.spark, self.source_root, self.feed.removesuffix("s") + "_batches")
+        if applied is not None:
+            listed = listed.where(F.col("batch_id") > F.lit(int(applied)))
+        arrived = pending.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
+        batches = listed.join(arrived, "batch_id", "full").select(
+            "batch_id", (F.coalesce("n", F.lit(0)) >= F.col("num_saves")).alias("complete")
         )
-        holder = staged.where(F.col("seq") == F.lit(int(run_end))).select("batch_id").first()[0]
-        earlier = staged.where(F.col("batch_id") < F.lit(int(holder))).agg(F.max("batch_id")).first()[0]
-        return None if earlier is None else int(earlier)
+        held = batches.where(~F.coalesce("complete", F.lit(False))).agg(F.min("batch_id")).first()[0]
+        ready = batches if held is None else batches.where(F.col("batch_id") < F.lit(int(held)))
+        return ready.join(arrived, "batch_id", "left_semi").agg(F.max("batch_id")).first()[0]
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         self.stage(batch, epoch)
@@ -112,11 +100,11 @@ class SaveStreamApplier:
 
 
 def start_save_stream(
-    spark: SparkSession, source_root: str, store_root: str, feed: str, first_seq: int = 0,
+    spark: SparkSession, source_root: str, store_root: str, feed: str,
     max_files_per_trigger: int | None = None, processing_time: str | None = "1 minute",
 ) -> tuple[StreamingQuery, SaveStreamApplier]:
     """Start applying a save feed continuously; ``processing_time=None`` drains what is available and stops."""
-    applier = SaveStreamApplier(spark, source_root, store_root, feed, first_seq)
+    applier = SaveStreamApplier(spark, source_root, store_root, feed)
     writer = (
         read_stream(spark, source_root, feed, max_files_per_trigger)
         .writeStream.foreachBatch(applier)
@@ -128,14 +116,14 @@ def start_save_stream(
 
 def stream_apply_saves(
     spark: SparkSession, source_root: str, store_root: str, feed: str,
-    first_seq: int = 0, max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the save stream over all available input, then return the committed table."""
     query, applier = start_save_stream(
-        spark, source_root, store_root, feed, first_seq, max_files_per_trigger, processing_time=None
+        spark, source_root, store_root, feed, max_files_per_trigger, processing_time=None
     )
     query.awaitTermination()
-    applier.apply_complete(final=True)
+    applier.apply_complete()
     if applier.store.current(applier.table) is None:
         return read_table(spark, source_root, applier.table)
     return applier.store.read(applier.table)

@@ -43,6 +43,18 @@ def test_rerun_applies_nothing_twice(spark, data_dir, scratch):
     assert ids is not None and ids.count() > 0
 
 
+def test_first_insert_run_writes_only_new_rows_and_refuses_a_full_run(spark, data_dir, scratch):
+    root, store_root = _sf(data_dir), f"{scratch}/store"
+    jobs.run_saves(spark, root, store_root, "user_saves", updates=False)
+    store = SnapshotStore(spark, store_root)
+    source, new = store.current("users").folders
+    assert source == f"{root}/users.parquet"
+    ids = store.read_side("inserted_ids", "user_saves", "seq bigint, id bigint")
+    assert spark.read.parquet(new).count() == ids.count() > 0
+    with pytest.raises(ValueError):
+        jobs.run_saves(spark, root, store_root, "user_saves")
+
+
 def test_link_append_counts_each_seq_once_across_runs(spark, data_dir, scratch):
     root = _sf(data_dir)
     store_root = f"{scratch}/links"
@@ -86,3 +98,25 @@ def test_insert_then_update_runs_share_a_store(spark, data_dir, scratch):
     upd_only = {tuple(r) for r in jobs.run_saves(spark, root, f"{scratch}/ins", "user_saves", updates=False).collect()}
     assert both != upd_only  # the update run still applied its batches after the insert run
     assert len(both) == len(upd_only)
+
+
+def test_snapshot_that_stops_between_tables_changes_none(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from agora import schema as S
+    from agora.sources import read_table
+
+    store = SnapshotStore(spark, f"{scratch}/snap")
+    tables = {t: read_table(spark, _sf(data_dir), t) for t in S.STATE_TABLES}
+    store.publish(tables)
+    before = {t: store.current(t) for t in tables}
+    names = list(tables)
+    broken = {**tables, names[2]: tables[names[2]].withColumn("id", F.raise_error(F.lit("stop")).cast("long"))}
+    with pytest.raises(Exception, match="stop"):
+        store.publish(broken)
+    assert {t: store.current(t) for t in tables} == before
+    # A later write to one table builds on the snapshot; the next snapshot replaces it.
+    store.commit("users", tables["users"].limit(1), append=True)
+    assert store.read("users").count() == tables["users"].count() + 1
+    store.publish(tables)
+    assert store.read("users").count() == tables["users"].count()

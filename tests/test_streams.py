@@ -48,7 +48,7 @@ def test_stream_user_saves_equals_batch(spark, data_dir, scratch):
 def test_stream_reply_saves_in_pieces_and_restart(spark, data_dir, scratch):
     src = f"{data_dir}/odd"
     root = f"{scratch}/data"
-    _split_copy(src, root, ["replies"], "reply_saves")
+    _split_copy(src, root, ["replies", "reply_save_batches"], "reply_saves")
     store = f"{scratch}/store"
     first = stream_saves.stream_apply_saves(spark, root, store, "reply_saves", max_files_per_trigger=1)
     again = stream_saves.stream_apply_saves(spark, root, store, "reply_saves", max_files_per_trigger=1)
@@ -57,6 +57,21 @@ def test_stream_reply_saves_in_pieces_and_restart(spark, data_dir, scratch):
     assert _rows(again) == _rows(want)
 
 
+def test_rows_of_a_batch_may_arrive_in_a_later_run(spark, data_dir, scratch):
+    src, root, store = f"{data_dir}/sf0.01", f"{scratch}/data", f"{scratch}/store"
+    _split_copy(src, root, ["users", "user_save_batches"], "user_saves")
+    late = [f"{root}/user_saves.parquet/part-{i:03d}.parquet" for i in (1, 3)]
+    for f in late:
+        os.rename(f, f"{scratch}/{os.path.basename(f)}")
+    # Rows come shuffled, so the first run sees hardly a whole batch.
+    stream_saves.stream_apply_saves(spark, root, store, "user_saves")
+    for f in late:
+        os.rename(f"{scratch}/{os.path.basename(f)}", f)
+    got = stream_saves.stream_apply_saves(spark, root, store, "user_saves")
+    want = apply_saves(read_table(spark, src, "users"), read_table(spark, src, "user_saves"), "users").state
+    assert _rows(got) == _rows(want)
+
+
 def test_stream_links_count_each_seq_once(spark, data_dir, scratch):
     src = f"{data_dir}/odd"
     root = f"{scratch}/data"
@@ -92,7 +107,7 @@ def test_stream_applies_complete_batches_before_the_end(spark, data_dir, scratch
 
     src = f"{data_dir}/sf0.01"
     root = f"{scratch}/data"
-    _split_copy(src, root, ["users"], "user_saves", parts=6, by_seq=True)
+    _split_copy(src, root, ["users", "user_save_batches"], "user_saves", parts=6, by_seq=True)
     store = f"{scratch}/store"
     got = stream_saves.stream_apply_saves(spark, root, store, "user_saves", max_files_per_trigger=1)
     want = apply_saves(read_table(spark, src, "users"), read_table(spark, src, "user_saves"), "users").state
@@ -124,6 +139,5 @@ def test_continuous_save_stream(spark, data_dir, scratch):
         query.processAllAvailable()
     finally:
         query.stop()
-    applier.apply_complete(final=True)
     want = apply_saves(read_table(spark, src, "questions"), read_table(spark, src, "question_saves"), "questions").state
     assert _rows(applier.store.read("questions")) == _rows(want)
