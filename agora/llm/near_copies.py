@@ -119,6 +119,8 @@ def _kin(items: DataFrame, similarity: float, missed: float) -> DataFrame:
     while True:
         nodes = _nodes(sets, similarity, depth, missed)
         large = cut(nodes.groupBy("node").count().where(F.col("count") > SMALL_NODE).select("node"))
+        # Few nodes are large; only then do all tasks get their list.
+        large = F.broadcast(large) if large.count() <= 100_000 else large
         found = _families(nodes.join(large, "node", "left_anti"), least)
         links = found if links is None else links.unionByName(found)
         if large.isEmpty():
