@@ -9,13 +9,13 @@ table of shards is small: one row for a few million tokens.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,9 +30,12 @@ SHARDS = "uri string, part int, number int, n_docs long, n_tokens long"
 DOCS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 # Distinct pieces of text that a Python worker remembers the ids of, and those that it keeps for good: the first it sees, which are mostly frequent.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 KEPT = 150_000
 
+# New pieces that the tokenizer gets as one text.
+JOINED = 100
+
 
 class _Known(dict):
     """Numbers pieces in the order of their first lookup and lists the new ones."""
@@ -59,6 +62,10 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Byte-level tokens are written with one character per byte.
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.known = _Known()
         self.ends = np.zeros(1, dtype=np.int32)
         self.ids = np.zeros(0, dtype=np.uint32)
@@ -70,19 +77,15 @@ class PieceEncoder:
         self.known, self.ends = kept, self.ends[: KEPT + 1].copy()
         self.ids = self.ids[: self.ends[-1]].copy()
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in a row, and the number of ids of each text."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in a row, and the number of ids of each text; a null text has none."""
         if len(self.known) > REMEMBERED:
             self.forget()
-        pieces = [cut_text(t) for t in texts]
-        docs = np.cumsum([0, *map(len, pieces)])
-        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), dtype=np.int32, count=docs[-1])
+        which, docs = self._pieces(texts)
         if self.known.new:
-            new = [p[1:] if p[0] == " " else " " + p for p in self.known.new]
-            got = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, got), dtype=np.int32, count=len(got))
+            ids, sizes = self._encode_new(self.known.new)
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int32)])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(got), np.uint32, sizes.sum())])
+            self.ids = np.concatenate([self.ids, ids])
             self.known.new.clear()
         sizes = np.diff(self.ends)[which]
         ends = np.zeros(len(which) + 1, dtype=np.int32)
@@ -91,29 +94,47 @@ class PieceEncoder:
         at += np.arange(ends[-1], dtype=np.int32)
         return self.ids[at], np.diff(ends[docs]).astype(np.int64)
 
-
-TWO_SPACES = re.compile(r"\s\s")
-
-
-def cut_text(text: str) -> list[str]:
-    """Cut a text at each blank that stands between two characters that are not white space.
-
-    The first piece gets a blank in front, as a mark; the others lose theirs.
-    """
-    if not text:
-        return []
-    pieces = text.split(" ")
-    pieces[0] = " " + pieces[0]
-    if not TWO_SPACES.search(text) and not text[0].isspace() and not text[-1].isspace():
-        return pieces
-    joined, open_end = [pieces[0]], pieces[0][-1].isspace()
-    for p in pieces[1:]:
-        if open_end or not p or p[0].isspace():
-            joined[-1] += " " + p
-        else:
-            joined.append(p)
-        open_end = not p or p[-1].isspace()
-    return joined
+    def _encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the pieces in a row, and the number of ids of each.
+
+        The tokenizer is slow on many short texts, so pieces that it splits from
+        each other anyway are joined; bytes then tell whose ids are whose.
+        """
+        plain = np.array([p[:1] == " " and not p[1:2].isspace() and not p[-1].isspace() for p in pieces], dtype=bool)
+        begins = np.arange(len(pieces)) % JOINED == 0
+        begins[1:] |= ~(plain[1:] & plain[:-1])
+        bounds = [*np.flatnonzero(begins).tolist(), len(pieces)]
+        texts = ["".join(pieces[a:b]) for a, b in pairwise(bounds)]
+        got = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, dtype=np.uint32) for e in got])
+        token_ends = np.cumsum(self.token_bytes[ids])
+        piece_ends = np.cumsum(pc.binary_length(pa.array(pieces, pa.string())).to_numpy(), dtype=np.int64)
+        ends = np.searchsorted(token_ends, piece_ends, side="right")
+        return ids, np.diff(ends, prepend=0)
+
+    def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all pieces of the texts in a row, and where each text starts and ends among them."""
+        split = pc.split_pattern(pc.fill_null(texts, ""), " ")
+        coded = split.flatten().dictionary_encode()
+        words, word = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        starts = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        # A word stays with the one before it if either has white space, or nothing, at the blank between them.
+        opens = np.array([not w or w[0].isspace() for w in words], dtype=bool)
+        closes = np.array([not w or w[-1].isspace() for w in words], dtype=bool)
+        cut = np.ones(len(word) + 1, dtype=bool)
+        cut[1:-1] = ~(closes[word[:-1]] | opens[word[1:]])
+        cut[starts] = True
+        bounds = np.flatnonzero(cut)
+        first = np.zeros(len(word) + 1, dtype=bool)
+        first[starts] = True
+
+        numbers = np.fromiter((self.known[" " + w] for w in words), dtype=np.int32, count=len(words))
+        which = numbers[word[bounds[:-1]]]
+        for i in np.flatnonzero(first[bounds[:-1]] | (np.diff(bounds) > 1)).tolist():
+            start, end = bounds[i], bounds[i + 1]
+            piece = " ".join([words[w] for w in word[start:end].tolist()])
+            which[i] = self.known[piece if first[start] else " " + piece]
+        return which, np.searchsorted(bounds, starts)
 
 
 _encoders: dict[str, PieceEncoder] = {}
@@ -144,8 +165,8 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
             held.clear()
             return pa.RecordBatch.from_pylist([{"uri": file.uri, "part": part, "number": number, "n_docs": table.num_rows, "n_tokens": len(tokens)}], schema=pa.schema([("uri", pa.string()), ("part", pa.int32()), ("number", pa.int32()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())]))
 
-        for batch in slices(batches, "text", 2 << 20):
-            ids, sizes = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
+        for batch in slices(batches, "text", 8 << 20):
+            ids, sizes = encoder.encode(batch.column("text"))
             ends = np.cumsum(sizes)
             held.append((batch.column("doc_id").cast(pa.int64()), sizes + 1, np.insert(ids, ends, end_id).astype(np.uint32)))
             if sum(len(t) for _, _, t in held) >= shard_tokens:
