@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from agora import schema as S
 from agora.functions.lineage import work_folder
-from agora.plans import jobs
+from agora.plans import cleaning, history, jobs
 from agora.plans.rejections import rejected_save_batches as _rejected
 from agora.plans.rejections import save_batch_audit as _audit
 from agora.streaming import links as stream_links
@@ -329,6 +329,24 @@ def ingest_forum_snapshot(spark: SparkSession, root: str, store: str | None = No
     return jobs.ingest_snapshot(spark, root, store or work_folder(spark, "ingest_forum_snapshot"))
 
 
+def merge_reposted_questions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return cleaning.merge_reposted_questions(spark, root, store or work_folder(spark, "merge_reposted_questions"))
+
+
+def enforce_foreign_keys(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return cleaning.enforce_foreign_keys(spark, root, store or work_folder(spark, "enforce_foreign_keys"))
+
+
+# What the feeds did ------------------------------------------------------
+
+def question_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.question_history(*_t(spark, root, "questions", "question_saves"))
+
+
+def follower_digest(spark: SparkSession, root: str) -> DataFrame:
+    return history.follower_digest(*_t(spark, root, "users", "questions", "replies", "question_follows", "reply_saves"))
+
+
 # Approximate answers, graph rank and suggestions --------------------------
 
 def approx_distinct_likers_per_question(spark: SparkSession, root: str) -> DataFrame:

@@ -42,6 +42,7 @@ class SaveOutcome:
     added: DataFrame  # inserted rows with all table columns
     audit: DataFrame  # per batch: accepted, rows, inserted, updated, no_ops, bad_rows
     updated: DataFrame  # (id) of every existing row that an accepted write overwrites
+    writes: DataFrame  # (batch_id, seq, id, data columns) of every row that took effect
 
 
 def _any_null(columns: tuple[str, ...]) -> Column:
@@ -97,7 +98,7 @@ def apply_saves(state: DataFrame, feed: DataFrame, table: str, inserts: bool = T
 
     accepted = placed.where(F.col("accepted"))
     new_rows = positions_within(accepted.where(F.col("_insert")), ["batch_id"], "seq", out="_pos").select(
-        "seq", (F.col("base") + F.col("_pos")).alias("id"), *data_cols
+        "batch_id", "seq", (F.col("base") + F.col("_pos")).alias("id"), *data_cols
     )
     inserted = new_rows.select("seq", "id")
 
@@ -120,7 +121,7 @@ def apply_saves(state: DataFrame, feed: DataFrame, table: str, inserts: bool = T
     )
     return SaveOutcome(
         next_state, inserted, rejected, quarantined, ledger, new_rows.select("id", *data_cols), audit,
-        latest.select("id"),
+        latest.select("id"), new_rows.unionByName(writes.select(*new_rows.columns)),
     )
 
 
