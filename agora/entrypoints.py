@@ -16,7 +16,7 @@ from agora.plans.rejections import rejected_save_batches as _rejected
 from agora.plans.rejections import save_batch_audit as _audit
 from agora.streaming import links as stream_links
 from agora.streaming import saves as stream_saves
-from agora.operators import graph, integrity, links, lookups, metrics, names, recommend, relations, sketches, threads
+from agora.operators import graph, integrity, links, lookups, metrics, names, reading, recommend, relations, sketches, threads
 from agora.sources import read_table
 
 
@@ -262,6 +262,10 @@ def reply_subtree_sizes(spark: SparkSession, root: str) -> DataFrame:
     return threads.reply_subtree_sizes(*_t(spark, root, "replies"))
 
 
+def thread_reading_order(spark: SparkSession, root: str) -> DataFrame:
+    return reading.thread_reading_order(*_t(spark, root, "replies"))
+
+
 # Write jobs --------------------------------------------------------------
 # Each run commits to the folder ``store`` and returns the committed table.  A
 # later run with the same folder applies only what is new.  Without one, a
