@@ -167,6 +167,20 @@ def test_repeated_strings_match_a_scan(docs, texts, monkeypatch, large):
     assert by_id(repeats.repeat_digests(docs), "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
 
 
+def test_pieces_give_the_ids_of_whole_texts(tokenizer):
+    # Made-up texts with white space of all kinds in odd places.
+    import pyarrow as pa
+
+    signs = [" ", " ", " ", "a", "B", "'s", "\n", "\t", "\u00a0", "\u3000", "\u2003", "\x85", "\x1c", "\u00e9", "\u4e2d", "1", ".", "!"]
+    rng = np.random.default_rng(3)
+    texts = [None, "", " ", "  ", *["".join(rng.choice(signs, size)) for size in rng.integers(1, 30, 3000)]]
+    encoder = token_shards.PieceEncoder(tokenizer)
+    ids, sizes = encoder.encode(pa.array(texts))
+    whole = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert sizes.tolist() == [len(w) for w in whole]
+    assert ids.tolist() == [i for w in whole for i in w]
+
+
 def test_token_shards_read_back_what_the_tokenizer_gives(docs, texts, tokenizer):
     from tokenizers import Tokenizer
 
