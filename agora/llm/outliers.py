@@ -1,6 +1,7 @@
 """Robust multivariate outliers among documents, per language and source.
 
-Every text gets a vector of transformed statistics.  For each group, the
+Every text gets a vector of transformed statistics.  Languages and sources
+with few documents are judged in wider groups.  For each group, the
 minimum covariance determinant (MCD) finds the three quarters of its documents
 whose covariance is tightest, so that junk does not shape the estimate of what
 is normal.  Documents far from their group's centre, by Mahalanobis distance,
@@ -29,6 +30,9 @@ SPREAD = (0.3, 0.3, 0.03, 0.1, 0.1, 0.1)
 DIMS = len(SPREAD)
 X = [f"x{i}" for i in range(DIMS)]
 
+# With ten documents per dimension, hardly any usual document falls outside the estimates.
+LEAST_GROUP = 10 * DIMS
+
 
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Counts of every whole text of ``docs`` (doc_id, text, lang, source); null texts have no words.
@@ -132,27 +136,45 @@ def mcd(rows: DataFrame, tolerance: float = 1e-3) -> DataFrame:
             return best
 
 
-def judge_documents(docs: DataFrame, least_group: int = 200, outlier_share: float = 1e-5) -> DataFrame:
+def _groups(sizes: DataFrame, least: int) -> DataFrame:
+    """Where the documents of each row of ``sizes`` (lang, source, n) are judged (group), and which estimates they enter (enters).
+
+    The group is the first of these with ``least`` documents: the source in
+    its language, all smaller sources of the language, the whole language, all
+    smaller languages, and at last all documents, however few.
+    """
+    small = F.col("n") < least
+    langs = sizes.groupBy("lang").agg(F.sum("n").alias("in_lang"), F.sum(F.when(small, F.col("n")).otherwise(0)).alias("in_small"), F.max(small).alias("has_small"))
+    langs = cut(langs)
+    rest = langs.where(F.col("in_lang") < least).agg(F.count(F.lit(1)).alias("langs"), F.sum("in_lang").alias("n")).first()
+    all_needed = rest["langs"] > 0 and rest["n"] < least
+    name = lambda kind, *columns: F.to_json(F.struct(F.lit(kind).alias("of"), *columns))
+    whole = name("language", "lang")
+    last = F.lit("all") if all_needed else F.lit("small languages")
+    group = F.when(~small, name("source", "lang", "source")).when(F.col("in_small") >= least, name("small sources", "lang")).when(F.col("in_lang") >= least, whole).otherwise(last)
+    whole_needed = F.col("has_small") & (F.col("in_small") < least) & (F.col("in_lang") >= least)
+    enters = F.array_distinct(F.array_compact(F.array("group", F.when(whole_needed, whole), F.lit("all" if all_needed else None).cast("string"))))
+    langs = langs.withColumnRenamed("lang", "_lang")
+    return sizes.join(langs, sizes["lang"].eqNullSafe(langs["_lang"])).withColumn("group", group).select("lang", "source", "group", enters.alias("enters"))
+
+
+def judge_documents(docs: DataFrame, least_group: int = LEAST_GROUP, outlier_share: float = 1e-5) -> DataFrame:
     """The statistics of each document, whether it fails the base rules, and whether it is kept.
 
     Base rules fail texts of fewer than 20 words, and texts with more than 30%
     of their words in repeated windows.  The others are judged within their
-    language and source; sources with fewer than ``least_group`` such documents
-    are judged together, per language.  Where even these are fewer, the base
-    rules decide.  A group following a normal distribution would lose
-    ``outlier_share`` of its documents.
+    language and source, or in a wider group where these have fewer than
+    ``least_group`` such documents.  A group following a normal distribution
+    would lose ``outlier_share`` of its documents.  Only if all documents fail
+    the base rules is there nothing to measure a distance from; it is 0 then.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     stats = text_statistics(docs).withColumn("base_failed", failed)
     stats = cut(stats.select("*", *[x.alias(name) for x, name in zip(_vector(), X, strict=True)]))
-    passed = stats.where("not base_failed")
-    sources = passed.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    own = F.struct(F.col("lang"), (F.col("n") >= least_group).alias("own"), F.when(F.col("n") >= least_group, F.col("source")).alias("source"))
-    names = sources.select("lang", "source", "n", F.to_json(own).alias("group"))
-    large = names.groupBy("group").agg(F.sum("n").alias("total")).where(F.col("total") >= least_group)
-    names = cut(names.join(large, "group").select("group", F.col("lang").alias("_lang"), F.col("source").alias("_source")))
-    grouped = stats.join(names, stats["lang"].eqNullSafe(names["_lang"]) & stats["source"].eqNullSafe(names["_source"]), "left").drop("_lang", "_source")
-    limits = mcd(grouped.where("not base_failed and group is not null").select("group", *X))
+    sizes = stats.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
+    names = cut(_groups(sizes, least_group).withColumnsRenamed({"lang": "_lang", "source": "_source"}))
+    grouped = stats.join(names, stats["lang"].eqNullSafe(names["_lang"]) & stats["source"].eqNullSafe(names["_source"])).drop("_lang", "_source")
+    limits = mcd(grouped.where("not base_failed").select(F.explode("enters").alias("group"), *X))
     far = F.coalesce(_distance(), F.lit(0.0))
     judged = grouped.join(limits, "group", "left").withColumn("distance", F.sqrt(far))
     kept = ~F.col("base_failed") & (far <= _chi2_quantile(1 - outlier_share, DIMS))

@@ -46,6 +46,24 @@ def test_outliers_keep_usual_texts_and_reject_strange_ones(spark):
     assert not any(kept[i] for i in range(300, 306))
 
 
+def test_outliers_are_found_in_small_languages_and_sources(spark):
+    import random
+
+    from .conftest import prose
+
+    draw = random.Random(4)
+    # Made-up languages: one large, one of middle size, and two with a few documents each.
+    places = [("en", "web")] * 200 + [("en", "mail")] * 9 + [("de", "web")] * 70 + [("fi", "web")] * 5 + [(None, None)] * 5
+    strange = [("en", "mail"), ("de", "web"), ("fi", "web"), (None, None)]
+    rows = [(i, prose(draw, draw.randint(80, 160)), *p) for i, p in enumerate(places)]
+    rows += [(1000 + i, " ".join(f"{w}#$%&" * 9 for w in prose(draw, 100).split()), *p) for i, p in enumerate(strange)]
+    got = by_id(outliers.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")), "kept", "distance")
+    assert len(got) == len(rows)
+    assert all(distance > 0 for _, distance in got.values())
+    assert not any(got[1000 + i][0] for i in range(len(strange)))
+    assert sum(got[i][0] for i in range(len(places))) >= len(places) - 3
+
+
 def similar_groups(texts, size, percent):
     """Components of texts by brute force over all pairs."""
     sets = []
