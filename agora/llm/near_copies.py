@@ -199,9 +199,10 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss
     Texts are linked if their shingle sets overlap by ``percent`` of their
     union or more.  Letters A-Z count as lower case.  Two linked texts have a
     chance of at most ``missed`` not to meet in any tree.  Returns for every
-    row doc_id, digest (of the text), n_shingles, component_id (the smallest
-    doc_id that links reach, null only if all are null) and kept (whether the
-    row has this doc_id).  Texts without words are linked with nothing.
+    row doc_id, digest (of the text), n_shingles, component (a number that
+    only its rows have), component_id (the smallest doc_id that links reach,
+    null only if all are null) and kept (whether the row has this doc_id).
+    Texts without words are linked with nothing; their component is null.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("digest"), F.col("text").cast("string").alias("text"))
     found = stored(_sketches(rows, shingle_words), "shingle-sketches")
@@ -226,26 +227,36 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss
 
     named = items.select("set_id", "least").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "least", F.coalesce("component", "set_id").alias("component"))
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    of_set = named.join(smallest, "component").select("set_id", "component_id")
+    of_set = named.join(smallest, "component").select("set_id", "component", "component_id")
     out = found.select("doc_id", "digest", "n_shingles", set_id.alias("set_id"), F.col("set_key").isNull().alias("_none")).join(of_set, "set_id", "left")
     component_id = F.when(F.col("_none"), F.col("doc_id")).otherwise(F.col("component_id"))
-    return out.select("doc_id", "digest", "n_shingles", component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept"))
+    component = F.when(~F.col("_none"), F.col("component"))
+    return out.select("doc_id", "digest", "n_shingles", component.alias("component"), component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept"))
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """Components of documents that share 80% of their four-word shingles."""
-    return near_copies(docs, shingle_words=4).drop("digest")
+    return near_copies(docs, shingle_words=4).drop("digest", "component")
 
 
 def distinct_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One row of each component of near-copies, with the columns of ``docs``: the first text of the smallest doc_id.
+    """One row of each component of near-copies, with the columns of ``docs``: a text of the smallest doc_id.
 
-    Documents without words are all kept.
+    Documents without words are all kept.  Ids may repeat or be null.
     """
-    digest = F.xxhash64(F.col("text").cast("string"))
-    groups = near_copies(docs, shingle_words, percent).where("kept")
-    # Rows that repeat a doc_id may be kept together; one text of them stands for the group.
-    first = groups.groupBy("component_id", F.when(F.col("n_shingles") == 0, F.col("digest")).alias("_empty")).agg(F.min("digest").alias("_digest")).select(F.col("component_id").alias("_doc"), "_digest")
-    keyed = docs.withColumn("_key", digest)
-    joined = keyed.join(first, keyed["doc_id"].cast("long").eqNullSafe(first["_doc"]) & (keyed["_key"] == first["_digest"]))
-    return joined.select(*[docs[c] for c in docs.columns])
+    rows = near_copies(docs, shingle_words, percent).where("kept").groupBy("component", "doc_id", "digest").agg(F.count(F.lit(1)).alias("n"))
+    alone = F.col("component").isNull()
+    first = rows.groupBy("component", F.when(alone, F.col("doc_id")).alias("_id"), F.when(alone, F.col("digest")).alias("_text")).agg(F.min(F.struct("digest", "doc_id", "n")).alias("of"))
+    first = cut(first.select(F.col("of.doc_id").alias("_doc"), F.col("of.digest").alias("_digest"), (~alone & (F.col("of.n") > 1)).alias("_repeated")))
+    keyed = docs.withColumn("_key", F.xxhash64(F.col("text").cast("string")))
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        return keyed.join(chosen, keyed["doc_id"].cast("long").eqNullSafe(chosen["_doc"]) & (keyed["_key"] == chosen["_digest"]))
+
+    columns = [docs[c] for c in docs.columns]
+    repeated = first.where("_repeated")
+    if repeated.isEmpty():
+        return rows_of(first).select(*columns)
+    # Only rows that repeat both id and text are shuffled with their texts.
+    one_each = rows_of(repeated).dropDuplicates(["_doc", "_digest"]).select(*columns)
+    return rows_of(first.where("not _repeated")).select(*columns).unionByName(one_each)

@@ -95,6 +95,20 @@ def test_one_document_of_each_group_stays(docs, texts):
     assert sorted(r["doc_id"] for r in stay.collect()) == sorted(set(label))
 
 
+def test_one_text_of_each_group_stays_whatever_its_id(spark, texts):
+    from .conftest import frame
+
+    # Made-up ids: none for a third of the texts, one id for every two of the others, and some rows twice.
+    rows = [(None if i % 3 == 0 else i // 2, t) for i, t in enumerate(texts)]
+    rows += rows[:9]
+    _, label = similar_groups([t for _, t in rows], 5, 80)
+    of_text = {t: k for (_, t), k in zip(rows, label, strict=True)}
+    stay = near_copies.distinct_documents(frame(spark, [t for _, t in rows], [i for i, _ in rows])).collect()
+    worded = [of_text[r["text"]] for r in stay if WORD.search(r["text"] or "")]
+    assert sorted(worded) == sorted({k for (_, t), k in zip(rows, label, strict=True) if WORD.search(t or "")})
+    assert len(stay) - len(worded) == sum(not WORD.search(t or "") for _, t in rows)
+
+
 def test_leaks_are_found_in_spite_of_edits(spark, docs, texts):
     import random
 
