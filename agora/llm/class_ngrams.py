@@ -5,11 +5,12 @@ the word before it, and the word from its class.  Classes are found by
 exchange: each word moves to the class that makes the corpus most likely,
 until few words move.
 
-Frequent words move on their own.  All other words move together with those
-that end alike, so that every word has a class, and the table from which
-classes are found has a fixed greatest size.  All counts come from the whole
-corpus.  A word's own count enters its probability as one logarithm; tasks
-know it for common words, and rare words are looked up by a join.
+The most frequent words are exchanged first, while all others move together
+with those that end alike.  Then every other word of the corpus joins the class
+that suits its own neighbours best; these choices are made by tasks, for any
+number of words.  Only words that training never saw get their class by their
+ending.  All counts come from the whole corpus.  Tasks know the counts and
+classes of common words; rare words are looked up by a join.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def tokens_of(texts: list[bytes]) -> Tokens:
 
 @dataclass
 class Units:
-    """What moves between classes: unit 0 is the end of a text, then frequent words, then groups of words that end alike."""
+    """What is exchanged between classes: unit 0 is the end of a text, then frequent words, then groups of words that end alike."""
 
     own: np.ndarray
 
@@ -70,19 +71,17 @@ class Units:
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """Every distinct token of ``docs`` (text): word, ending and n.  Tasks add up their own counts first."""
+    """Every distinct token of ``docs`` (text): word and n.  Tasks add up their own counts first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def merged() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            words, endings, n = (np.concatenate(x) for x in zip(*held, strict=True))
-            distinct, first, place = np.unique(words, return_index=True, return_inverse=True)
-            return distinct, endings[first], np.bincount(place, n).astype(np.int64)
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            words, n = (np.concatenate(x) for x in zip(*held, strict=True))
+            distinct, place = np.unique(words, return_inverse=True)
+            return distinct, np.bincount(place, n).astype(np.int64)
 
         for batch in slices(batches, "text", 2 << 20):
-            found = tokens_of(utf8(batch.column("text")))
-            distinct, first, n = np.unique(found.words, return_index=True, return_counts=True)
-            held.append((distinct, found.endings[first], n))
+            held.append(np.unique(tokens_of(utf8(batch.column("text"))).words, return_counts=True))
             if sum(len(h[0]) for h in held) > 3_000_000:
                 held = [merged()]
             if len(held[0][0]) > 2_000_000:
@@ -90,12 +89,12 @@ def word_counts(docs: DataFrame) -> DataFrame:
         if held:
             yield _count_rows(*merged())
 
-    counted = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "word long, ending int, n long")
-    return counted.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
+    counted = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "word long, n long")
+    return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _count_rows(words: np.ndarray, endings: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"word": pa.array(words.view(np.int64)), "ending": pa.array(endings.astype(np.int32)), "n": pa.array(n)})
+def _count_rows(words: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"word": pa.array(words.view(np.int64)), "n": pa.array(n)})
 
 
 def unit_pairs(docs: DataFrame, units: Units) -> np.ndarray:
@@ -171,99 +170,196 @@ def exchange(pairs: np.ndarray, n_classes: int = N_CLASSES, most_moves: float =
             return classes
 
 
+def _steps(joint: np.ndarray) -> np.ndarray:
+    """The log10 chance of each class after each class, from how often they follow each other."""
+    n_classes = len(joint)
+    overall = (joint.sum(axis=0) + 1) / (joint.sum() + n_classes)
+    return np.log10((joint + BACKOFF * n_classes * overall) / (joint.sum(axis=1, keepdims=True) + BACKOFF * n_classes))
+
+
+def chosen_classes(docs: DataFrame, units: Units, classes: np.ndarray, joint: np.ndarray) -> DataFrame:
+    """The class that suits each word of ``docs`` (text) best, by the classes of all its neighbours: word, n and class.
+
+    Words that are units of their own are left out.  ``joint`` tells how often
+    the classes of units follow each other.
+    """
+    n_classes, steps = len(joint), _steps(joint)
+    shared = docs.sparkSession.sparkContext.broadcast((units, classes))
+    # What an occurrence adds to the log chance of the corpus, for each class of the word.
+    after, before = steps - np.log10(joint.sum(axis=0) + 1), np.ascontiguousarray(steps.T)
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, of_unit = shared.value
+        for batch in slices(batches, "text", 2 << 20):
+            found = tokens_of(utf8(batch.column("text")))
+            unit = known.of(found.words, found.endings)
+            which = of_unit[unit]
+            at = np.flatnonzero(unit >= len(known.own))
+            # An end follows every text, and counts as the word before the first.
+            around = np.where(at > 0, which[at - 1], of_unit[0]) * n_classes + which[at + 1]
+            words = found.words[at]
+            _, first, n = np.unique(mixed(words + mixed(around.astype(np.uint64) + np.uint64(1))), return_index=True, return_counts=True)
+            yield pa.record_batch({"word": pa.array(words[first].view(np.int64)), "around": pa.array(around[first].astype(np.int32)), "n": pa.array(n.astype(np.int64))})
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, n, gains = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, n_classes))
+        rows = lambda some: pa.record_batch({"word": pa.array(words[some]), "n": pa.array(n[some]), "class": pa.array(np.round(gains[some], 6).argmax(axis=1).astype(np.int32))})
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            # The last word of a batch may go on in the next.
+            every = np.concatenate([words[-1:], batch.column("word").to_numpy()])
+            around, times = batch.column("around").to_numpy(), batch.column("n").to_numpy()
+            gain = np.concatenate([gains[-1:], times[:, None] * (after[around // n_classes] + before[around % n_classes])])
+            starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
+            words, n, gains = every[starts], np.add.reduceat(np.concatenate([n[-1:], times]), starts), np.add.reduceat(gain, starts)
+            yield rows(slice(None, -1))
+        yield rows(slice(-1, None))
+
+    rows = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(neighbours, "word long, around int, n long")
+    return rows.repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word long, n long, class int")
+
+
 @dataclass
-class ClassModel:
-    """Classes of units, the log10 chance of each class after each class, and each class's log10 size for predicting its words."""
+class Vocabulary:
+    """Words with their counts and classes: all in ``table`` (word, n, class), and the common ones in arrays."""
 
+    table: DataFrame
     units: Units
     classes: np.ndarray
-    steps: np.ndarray
-    sizes: np.ndarray
     common: np.ndarray
     common_logs: np.ndarray
+    common_classes: np.ndarray
     n_tokens: int
     n_distinct: int
 
 
-def train(docs: DataFrame, counts: DataFrame, n_classes: int = N_CLASSES) -> ClassModel:
-    """A model of ``docs`` (text), whose tokens ``counts`` lists."""
+def learn_classes(docs: DataFrame, n_classes: int = N_CLASSES) -> Vocabulary:
+    """A class for every word of ``docs`` (text)."""
+    counts = stored(word_counts(docs), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    ahead = counts.where(F.col("word") != int(END)).orderBy(F.desc("n"), "word").limit(OWN_UNITS).toArrow()
-    units = Units(np.sort(np.concatenate([[END], ahead.column("word").to_numpy().view(np.uint64)])))
+    ahead = counts.orderBy((F.col("word") == int(END)).desc(), F.desc("n"), "word").limit(OWN_UNITS + 1).select("word", "n").toArrow()
+    words = ahead.column("word").to_numpy().view(np.uint64)
+    units = Units(np.unique(np.concatenate([[END], words])))
     classes = exchange(pairs := unit_pairs(docs, units), n_classes)
-
-    joint = np.zeros((n_classes, n_classes))
     by_class = np.zeros((n_classes, len(units)))
     np.add.at(by_class, classes, pairs)
     joint = np.stack([np.bincount(classes, row, n_classes) for row in by_class])
-    overall = (joint.sum(axis=0) + 1) / (joint.sum() + n_classes)
-    steps = (joint + BACKOFF * n_classes * overall) / (joint.sum(axis=1, keepdims=True) + BACKOFF * n_classes)
-
-    shared = docs.sparkSession.sparkContext.broadcast((units, classes))
+    own = ahead.append_column("class", pa.array(classes[np.searchsorted(units.own, words)].astype(np.int32)))
+    table = stored(chosen_classes(docs, units, classes, joint).unionByName(docs.sparkSession.createDataFrame(own)), "word-classes")
 
-    def by_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, of_unit = shared.value
-        tokens, words = np.zeros(n_classes), np.zeros(n_classes)
-        for batch in batches:
-            found = of_unit[known.of(batch.column("word").to_numpy().view(np.uint64), batch.column("ending").to_numpy())]
-            tokens += np.bincount(found, batch.column("n").to_numpy(), n_classes)
-            words += np.bincount(found, minlength=n_classes)
-        yield pa.record_batch({"class": pa.array(np.arange(n_classes)), "tokens": pa.array(tokens), "words": pa.array(words)})
-
-    sums = counts.mapInArrow(by_classes, "class long, tokens double, words double").groupBy("class").agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).toArrow().sort_by("class")
-    held = np.zeros(n_classes)
-    held[sums.column("class").to_numpy()] = sums.column("tokens").to_numpy() + ADDED * (sums.column("words").to_numpy() + 1)
-    common = counts.where(F.col("n") >= COMMON_SHARE * total["n"]).select("word", "n").toArrow()
+    common = table.where(F.col("n") >= COMMON_SHARE * total["n"]).toArrow()
     words = common.column("word").to_numpy().view(np.uint64)
     order = np.argsort(words)
     logs = np.log10(common.column("n").to_numpy() + ADDED)[order]
-    return ClassModel(units, classes, np.log10(steps), np.log10(np.maximum(held, ADDED)), words[order], logs, total["n"], total["v"])
+    return Vocabulary(table, units, classes, words[order], logs, common.column("class").to_numpy().astype(np.uint8)[order], total["n"], total["v"])
 
 
-def perplexities(docs: DataFrame, counts: DataFrame, model: ClassModel) -> DataFrame:
-    """Score every row of ``docs`` (doc_id, text): n_tokens, n_known, base_score, score and perplexity.
+def class_sequences(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The classes of all tokens of each row of ``docs`` (doc_id, text), a byte each, with n_tokens, n_known and logs.
 
-    ``base_score`` is the log10 probability without classes, from the tokens'
-    smoothed counts alone.  Null and empty texts hold the end alone.
+    ``logs`` sums up the log10 counts of the tokens.  Rows that repeat an id
+    and a text become one, with the number of copies.  Null and empty texts
+    hold the end alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    v = vocabulary
+    shared = docs.sparkSession.sparkContext.broadcast((v.units, v.classes, v.common, v.common_logs, v.common_classes))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units, of_unit, known, known_logs, known_classes = shared.value
         for batch in slices(batches, "text", 2 << 20):
             found = tokens_of(utf8(batch.column("text")))
             n_docs = batch.num_rows
-            which = m.classes[m.units.of(found.words, found.endings)]
-            last = np.concatenate([[m.classes[0]], which[:-1]])
-            place = np.minimum(np.searchsorted(m.common, found.words), max(0, len(m.common) - 1))
-            common = m.common[place] == found.words if len(m.common) else np.zeros(len(place), dtype=bool)
-            total = lambda x, of: np.bincount(of, x, n_docs)
-            logs = total(m.common_logs[place[common]], found.doc[common]) if len(m.common) else np.zeros(n_docs)
-            per_doc = {"tokens": np.bincount(found.doc, minlength=n_docs), "known": np.bincount(found.doc[common], minlength=n_docs), "logs": logs, "model": total(m.steps[last, which] - m.sizes[which], found.doc)}
+            place = np.minimum(np.searchsorted(known, found.words), max(0, len(known) - 1))
+            common = known[place] == found.words if len(known) else np.zeros(len(place), dtype=bool)
+            which = of_unit[units.of(found.words, found.endings)].astype(np.uint8)
+            which[common] = known_classes[place[common]]
+            logs = np.bincount(found.doc[common], known_logs[place[common]], n_docs).astype(np.float64)
+            sizes = np.bincount(found.doc, minlength=n_docs)
+            starts = np.cumsum(sizes) - sizes
             ids = batch.column("doc_id"), batch.column("digest")
-            yield pa.record_batch({"doc_id": ids[0], "digest": ids[1], "word": pa.nulls(n_docs, pa.int64()), "n": pa.array(np.ones(n_docs, dtype=np.int64)), "tokens": pa.array(per_doc["tokens"]), "known": pa.array(per_doc["known"]), "logs": pa.array(per_doc["logs"]), "model": pa.array(per_doc["model"])})
+            none = pa.nulls(n_docs, pa.int64())
+            yield pa.record_batch({"doc_id": ids[0], "digest": ids[1], "word": none, "n": pa.array(sizes), "known": pa.array(np.bincount(found.doc[common], minlength=n_docs)), "logs": pa.array(logs), "data": pa.array([which[a : a + n].tobytes() for a, n in zip(starts.tolist(), sizes.tolist(), strict=True)], pa.binary())})
             rare = np.flatnonzero(~common)
             order = rare[np.lexsort((found.words[rare], found.doc[rare]))]
             words, of = found.words[order], found.doc[order]
             first = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (of[1:] != of[:-1])])) if len(order) else order
-            n = np.diff(np.append(first, len(order)))
-            at = pa.array(of[first])
-            none = pa.nulls(len(first), pa.int64())
-            yield pa.record_batch({"doc_id": ids[0].take(at), "digest": ids[1].take(at), "word": pa.array(words[first].view(np.int64)), "n": pa.array(n), "tokens": none, "known": none, "logs": none.cast(pa.float64()), "model": none.cast(pa.float64())})
+            ends = np.append(first, len(order))
+            at, none = pa.array(of[first]), pa.nulls(len(first), pa.int64())
+            inside = (order - starts[of]).astype(np.int32)
+            places = [inside[a:b].tobytes() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+            yield pa.record_batch({"doc_id": ids[0].take(at), "digest": ids[1].take(at), "word": pa.array(words[first].view(np.int64)), "n": pa.array(np.diff(ends)), "known": none, "logs": none.cast(pa.float64()), "data": pa.array(places, pa.binary())})
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for data, new, places in zip(*(batch.column(c).to_pylist() for c in ("data", "new", "places")), strict=True):
+                which = np.frombuffer(data, dtype=np.uint8)
+                if new:
+                    which = which.copy()
+                    at = np.frombuffer(b"".join(places), dtype=np.int32)
+                    which[at] = np.repeat(np.array(new, dtype=np.uint8), [len(p) // 4 for p in places])
+                out.append(which.tobytes())
+            yield pa.record_batch({**{c: batch.column(c) for c in ("doc_id", "copies", "n_tokens", "n_known", "logs")}, "classes": pa.array(out, pa.binary())})
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest"), F.col("text").cast("string").alias("text"))
-    scored = stored(rows.mapInArrow(score, "doc_id long, digest long, word long, n long, tokens long, known long, logs double, model double"), "token-scores")
-    looked_up = scored.where("word is not null").select("doc_id", "digest", "word", F.col("n").alias("times")).join(counts.select("word", "n"), "word", "left")
-    rare = looked_up.groupBy("doc_id", "digest").agg(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("rare_logs"), F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"))
-    whole = scored.where("word is null").drop("word")
-    # Rows that repeat an id and a text add to the same sums.
-    sums = whole.groupBy("doc_id", "digest").agg(F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("tokens", "known", "logs", "model")])
-    rare = rare.select(F.col("doc_id").alias("_doc"), F.col("digest").alias("_digest"), "rare_logs", "rare_known")
-    joined = sums.join(rare, sums["doc_id"].eqNullSafe(rare["_doc"]) & (sums["digest"] == rare["_digest"]), "left")
+    found = stored(rows.mapInArrow(look_up, "doc_id long, digest long, word long, n long, known long, logs double, data binary"), "token-classes")
+    # Words that training never saw keep the class of their ending.
+    rare = found.where("word is not null").select("doc_id", "digest", "word", F.col("n").alias("times"), "data").join(v.table, "word", "left")
+    change = F.when(F.col("class").isNotNull(), F.struct("class", "data"))
+    rare = rare.groupBy(F.col("doc_id").alias("_doc"), F.col("digest").alias("_digest")).agg(
+        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("rare_logs"), F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"), F.collect_set(change).alias("changes"))
+    whole = found.where("word is null").groupBy("doc_id", "digest").agg(F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("n", "known", "logs", "data")])
+    joined = whole.join(rare, whole["doc_id"].eqNullSafe(rare["_doc"]) & (whole["digest"] == rare["_digest"]), "left")
     logs = F.col("logs") + F.coalesce(F.col("rare_logs") / F.col("copies"), F.lit(0.0))
     known = F.col("known") + F.coalesce((F.col("rare_known") / F.col("copies")).cast("long"), F.lit(0))
-    base = logs - F.col("tokens") * float(np.log10(model.n_tokens + ADDED * (model.n_distinct + 1)))
-    out = joined.select("doc_id", F.col("tokens").alias("n_tokens"), known.alias("n_known"), base.alias("base_score"), (logs + F.col("model")).alias("score"), F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("_copy")).drop("_copy")
+    joined = joined.select("doc_id", "copies", F.col("n").alias("n_tokens"), known.alias("n_known"), logs.alias("logs"), "data", F.col("changes.class").alias("new"), F.col("changes.data").alias("places"))
+    return joined.mapInArrow(fill, "doc_id long, copies long, n_tokens long, n_known long, logs double, classes binary")
+
+
+def _followed(batch: pa.RecordBatch, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The class of every token in a batch, and of the token before it."""
+    which = np.frombuffer(b"".join(batch.column("classes").to_pylist()), dtype=np.uint8).astype(np.int64)
+    return which, np.concatenate([[end], which[:-1]])
+
+
+def class_pairs(sequences: DataFrame, end: int, n_classes: int = N_CLASSES) -> np.ndarray:
+    """How often each class follows each other one in ``sequences``, as a square matrix (before, after)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n_classes * n_classes)
+        for batch in slices(batches, "classes", 1 << 20):
+            which, last = _followed(batch, end)
+            times = np.repeat(batch.column("copies").to_numpy(), batch.column("n_tokens").to_numpy())
+            total += np.bincount(last * n_classes + which, times, len(total))
+        yield pa.record_batch({"pair": pa.array(np.arange(len(total))), "n": pa.array(total)})
+
+    out = np.zeros(n_classes * n_classes)
+    found = sequences.select("copies", "n_tokens", "classes").mapInArrow(count, "pair long, n double").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    out[found.column("pair").to_numpy()] = found.column("n").to_numpy()
+    return out.reshape(n_classes, n_classes)
+
+
+def perplexities(sequences: DataFrame, vocabulary: Vocabulary, joint: np.ndarray) -> DataFrame:
+    """Score every document of ``sequences``: n_tokens, n_known, base_score, score and perplexity.
+
+    ``base_score`` is the log10 probability without classes, from the tokens'
+    smoothed counts alone.
+    """
+    n_classes, end = len(joint), int(vocabulary.classes[0])
+    sums = vocabulary.table.groupBy("class").agg((F.sum("n") + ADDED * (F.count(F.lit(1)) + 1)).alias("held")).toArrow()
+    held = np.full(n_classes, ADDED)
+    held[sums.column("class").to_numpy()] = sums.column("held").to_numpy()
+    gains = _steps(joint) - np.log10(held)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "classes", 1 << 20):
+            which, last = _followed(batch, end)
+            doc = np.repeat(np.arange(batch.num_rows), batch.column("n_tokens").to_numpy())
+            yield pa.record_batch({**{c: batch.column(c) for c in ("doc_id", "copies", "n_tokens", "n_known", "logs")}, "gain": pa.array(np.bincount(doc, gains[last, which], batch.num_rows))})
+
+    scored = sequences.mapInArrow(score, "doc_id long, copies long, n_tokens long, n_known long, logs double, gain double")
+    base = F.col("logs") - F.col("n_tokens") * float(np.log10(vocabulary.n_tokens + ADDED * (vocabulary.n_distinct + 1)))
+    out = scored.select("doc_id", "n_tokens", "n_known", base.alias("base_score"), (F.col("logs") + F.col("gain")).alias("score"), F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("_copy")).drop("_copy")
     return out.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 
@@ -274,8 +370,8 @@ def held_out(doc_id: Column) -> Column:
 
 def scored_documents(docs: DataFrame) -> DataFrame:
     """Train on all documents but a held-out tenth, and score all of them."""
-    training = docs.where(~held_out(F.col("doc_id"))).select("text")
-    counts = stored(word_counts(training), "word-counts")
-    model = train(training, counts)
-    scores = perplexities(docs.select("doc_id", "text"), counts, model)
-    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity")
+    vocabulary = learn_classes(docs.where(~held_out(F.col("doc_id"))).select("text"))
+    sequences = stored(class_sequences(docs.select("doc_id", "text"), vocabulary), "class-sequences")
+    joint = class_pairs(sequences.where(~held_out(F.col("doc_id"))), int(vocabulary.classes[0]))
+    scores = perplexities(sequences, vocabulary, joint)
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known", F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity")

@@ -152,11 +152,15 @@ def test_base_scores_match_a_plain_count(docs, texts):
         assert r["base_score"] == pytest.approx(expected)
 
 
-def test_classes_predict_held_out_text_better_than_word_counts(spark):
+@pytest.mark.parametrize(("own", "common"), [(4000, 0), (40, 0), (40, 1)])
+def test_classes_predict_held_out_text_better_than_word_counts(spark, monkeypatch, own, common):
     import random
 
     from .conftest import VOCABULARY, frame
 
+    # Few words are exchanged, and none is known to every task.
+    monkeypatch.setattr(class_ngrams, "OWN_UNITS", own)
+    monkeypatch.setattr(class_ngrams, "COMMON_SHARE", common or class_ngrams.COMMON_SHARE)
     draw = random.Random(1)
     # Words of the two halves of the vocabulary take turns.
     half = len(VOCABULARY) // 2
