@@ -7,8 +7,10 @@ notes the word it stands on, and a random bit drawn for this word and step
 says whether it moves on.  After an edit, two walks soon fall into step again,
 so word sequences at a small edit distance agree in most places.  Sampling a
 few places and looking them up is then a search by Hamming distance.  Walks
-are repeated until a leak is missed with a small chance.  Every place found is
-verified by its exact edit distance.
+are repeated until a leak is missed with a small chance.  A walk sees about half
+of a passage, so walks start from both ends: wherever edits crowd, one half holds
+no more than its share of them.  Every place found is verified by its exact edit
+distance.
 
 Windows are embedded only where enough pairs of neighbouring words occur in
 some passage.  Edits destroy two such pairs each, so this loses nothing.
@@ -75,12 +77,11 @@ def walks(words: np.ndarray, starts: np.ndarray, n_steps: int, n_walks: int) ->
 
 @dataclass
 class _Class:
-    """Passages of similar length, and where their walks lead."""
+    """Passages of similar length, and where their walks lead: keys in order and the passage of each, forwards and backwards."""
 
     least: int
     most: int
-    keys: np.ndarray
-    items: np.ndarray
+    ways: list[tuple[np.ndarray, np.ndarray]]
 
 
 class LeakFinder:
@@ -99,9 +100,12 @@ class LeakFinder:
         self.classes = []
         for _, members in sorted(by_length.items()):
             sizes = [len(self.words[i]) for i in members]
-            keys = np.concatenate([walks(self.words[i], np.zeros(1, np.int64), min(sizes), self.n_walks)[:, 0] for i in members])
-            order = np.argsort(keys, kind="stable")
-            self.classes.append(_Class(min(sizes), max(sizes), keys[order], np.repeat(members, self.n_walks)[order]))
+            ways = []
+            for way in (1, -1):
+                keys = np.concatenate([walks(self.words[i][::way], np.zeros(1, np.int64), min(sizes), self.n_walks)[:, 0] for i in members])
+                order = np.argsort(keys, kind="stable")
+                ways.append((keys[order], np.repeat(members, self.n_walks)[order]))
+            self.classes.append(_Class(min(sizes), max(sizes), ways))
 
     def edits(self, n_words: int) -> int:
         return int(self.share * n_words + 1e-9)
@@ -119,17 +123,29 @@ class LeakFinder:
         for c in self.classes:
             reach = c.most + self.edits(c.most)
             need = max(1, min(n - 1 - 2 * self.edits(n) for n in range(c.least, c.most + 1)))
-            ends = np.minimum(np.arange(len(known)) + reach, len(known))
-            starts = np.flatnonzero(before[ends] - before[:-1] >= need)
+            places = np.arange(len(known))
+            forwards = np.flatnonzero(before[np.minimum(places + reach, len(known))] - before[:-1] >= need)
+            # Backwards, a walk starts at the last word of a window.
+            backwards = np.flatnonzero(before[1:] - before[np.maximum(places + 1 - reach, 0)] >= need) + 1
             hits = set()
-            for some in np.array_split(starts, len(starts) // 4096 + 1):
-                keys = walks(words, some, c.least, self.n_walks)
-                low, high = np.searchsorted(c.keys, keys, "left"), np.searchsorted(c.keys, keys, "right")
-                for walk, start in zip(*np.nonzero(high > low), strict=True):
-                    hits.update((int(i), int(some[start])) for i in set(c.items[low[walk, start] : high[walk, start]].tolist()))
+            for item, start in self._met(words, forwards, c.least, *c.ways[0]):
+                hits.add((item, start))
+            for item, start in self._met(words[::-1], len(words) - 1 - backwards, c.least, *c.ways[1]):
+                end = len(words) - start
+                first = int(found.starts[np.searchsorted(found.starts, end - 1, side="right") - 1])
+                hits.add((item, max(first, end - len(self.words[item]))))
             self._verify(sorted(hits), words, found.starts, out)
         return out
 
+    def _met(self, words: np.ndarray, starts: np.ndarray, n_steps: int, known: np.ndarray, items: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Passages and the ``starts`` in ``words`` from where a walk leads to the same key."""
+        for some in np.array_split(starts, len(starts) // 4096 + 1):
+            keys = walks(words, some, n_steps, self.n_walks)
+            low, high = np.searchsorted(known, keys, "left"), np.searchsorted(known, keys, "right")
+            for walk, start in zip(*np.nonzero(high > low), strict=True):
+                for item in set(items[low[walk, start] : high[walk, start]].tolist()):
+                    yield int(item), int(some[start])
+
     def _verify(self, hits: list[tuple[int, int]], words: np.ndarray, texts: np.ndarray, out: list[list[dict]]) -> None:
         """Join hits of an item that lie close together, and keep places within the allowed edits."""
         done = (-1, -1, 0)

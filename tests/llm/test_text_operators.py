@@ -126,6 +126,22 @@ def test_leaks_are_found_in_spite_of_edits(spark, docs, texts):
     assert leaks.without_leaks(docs, benchmark).count() == len(texts)
 
 
+@pytest.mark.parametrize("places", [range(20), range(18, 38), range(36, 56), [*range(10), *range(46, 56)]])
+def test_leaks_are_found_where_edits_crowd(places):
+    import random
+
+    draw = random.Random(6)
+    # Made-up passages of 56 words, in a class that starts at 40; 11 words at the given places are replaced.
+    made_up = lambda n: [f"w{draw.randrange(5000)}" for _ in range(n)]
+    items = [made_up(56) for _ in range(200)] + [made_up(40)]
+    finder = leaks.LeakFinder(list(range(201)), [" ".join(i).encode() for i in items])
+    texts = []
+    for item in items[:200]:
+        changed = set(draw.sample(list(places), 11))
+        texts.append(" ".join([*made_up(60), *("new" if k in changed else w for k, w in enumerate(item)), *made_up(60)]).encode())
+    assert sum(any(leak["item_id"] == i for leak in found) for i, found in enumerate(finder.find(texts))) >= 199
+
+
 def test_edit_distance_matches_the_textbook():
     draw = np.random.default_rng(0)
     for _ in range(50):
