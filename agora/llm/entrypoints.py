@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.llm import class_ngrams, host_trust, leaks, mixing, near_copies, outliers, quality_grades, repeats, token_shards, warc
+from agora.llm import class_ngrams, host_trust, language_filters, leaks, mixing, near_copies, outliers, quality_grades, repeats, token_links, token_shards, warc
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -66,3 +66,13 @@ def mixed_sizes(spark: SparkSession, root: str) -> DataFrame:
 def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without strings that appeared before."""
     return repeats.repeat_digests(_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, from its text."""
+    return language_filters.document_languages(_table(spark, root, "documents"))
+
+
+def token_links_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return token_links.counted_links(_table(spark, root, "documents"), *token_links.tokenizer_files(os.environ["TOKENIZER_DIR"]))
