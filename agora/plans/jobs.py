@@ -20,81 +20,107 @@ from pyspark.sql import functions as F
 
 from agora import schema as S
 from agora.operators.integrity import integrity_report
+from agora.operators.names import links
 from agora.plans.imports import import_questions_by_name, import_replies_by_name
+from agora.plans.layout import StoredTable
 from agora.plans.links import new_link_rows
-from agora.plans.saves import apply_saves, commit_outcome
 from agora.plans.store import SnapshotStore
 from agora.sources import read_table
-from agora.sources.tables import table_path
 
+# The table that each import feed adds to.
+IMPORTS = {"question_imports": "questions", "reply_imports": "replies"}
 
-def _state(store: SnapshotStore, source_root: str, table: str) -> tuple[DataFrame, dict]:
+
+def _marks(store: SnapshotStore, table: str) -> dict:
+    """What the current version of ``table`` has applied."""
     version = store.current(table)
-    if version is None:
-        return read_table(store.spark, source_root, table), {}
-    return store.read(table), version.meta
+    return dict(version.meta) if version else {}
 
 
-def _pending(feed: DataFrame, meta: dict, key: str) -> DataFrame:
+def _pending(feed: DataFrame, meta: dict, key: str) -> tuple[DataFrame, int | None]:
+    """Rows of the batches that are still to apply, and the last of these batches."""
     done = meta.get(key)
-    return feed if done is None else feed.where(F.col("batch_id") > F.lit(int(done)))
+    rows = feed if done is None else feed.where(F.col("batch_id") > F.lit(int(done)))
+    last = rows.agg(F.max("batch_id")).first()[0]
+    return rows, None if last is None else int(last)
 
 
-def _latest_batch(feed: DataFrame) -> int | None:
-    found = feed.agg(F.max("batch_id")).first()[0]
-    return None if found is None else int(found)
+def _set_aside(store: SnapshotStore, feed_name: str, last: int, quarantined: DataFrame, inserted: DataFrame | None) -> str:
+    """Write the rows of rejected batches and the ids of new rows; returns the tag that the commit has to name."""
+    tag = f"through-{last}-{uuid.uuid4().hex[:8]}"
+    store.write_side("quarantine", feed_name, quarantined, tag)
+    if inserted is not None:
+        store.write_side("inserted_ids", feed_name, inserted, tag)
+    return tag
 
 
-def run_saves(
-    spark: SparkSession, source_root: str, store_root: str, feed_name: str, inserts: bool = True, updates: bool = True
-) -> DataFrame:
-    """Apply the save feed ``feed_name`` and return the committed table."""
-    table = S.SAVE_FEEDS[feed_name]
-    store = SnapshotStore(spark, store_root)
-    state, meta = _state(store, source_root, table)
+def saved(
+    current: StoredTable, meta: dict, source_root: str, feed_name: str, inserts: bool = True, updates: bool = True
+) -> tuple[StoredTable, dict] | None:
+    """The table and its marks after the pending batches of a save feed, not committed yet; None if there are none."""
     mode = "" if (inserts and updates) else ("_inserts" if inserts else "_updates")
     key = f"{feed_name}{mode}_through_batch"
     others = ("_inserts", "_updates") if not mode else ("",)
+    store = current.store
     if any(f"{feed_name}{other}_through_batch" in meta for other in others):
-        raise ValueError(f"{store_root} holds {feed_name} applied in another mode; the same saves would count twice")
-    pending = _pending(read_table(spark, source_root, feed_name), meta, key)
-    last = _latest_batch(pending)
+        raise ValueError(f"{store.root} holds {feed_name} applied in another mode; the same saves would count twice")
+    pending, last = _pending(read_table(store.spark, source_root, feed_name), meta, key)
     if last is None:
-        return store.read(table) if store.current(table) else state
-    out = apply_saves(state, pending, table, inserts=inserts, updates=updates)
-    tag = f"through-{last}-{uuid.uuid4().hex[:8]}"
-    store.write_side("quarantine", feed_name, out.quarantined, tag)
-    if inserts:
-        store.write_side("inserted_ids", feed_name, out.inserted, tag)
-    done = {**meta, key: last, "run_tag": tag}
-    if inserts and not updates:
-        store.commit(table, out.added, append=True, meta=done, base=table_path(source_root, table))
-    else:
-        commit_outcome(store, table, out, done)
-    return store.read(table)
+        return None
+    out = current.apply(pending, inserts, updates)
+    tag = _set_aside(store, feed_name, last, out.quarantined, out.inserted if inserts else None)
+    return current.after(out), {**meta, key: last, "run_tag": tag}
 
 
-def run_import(spark: SparkSession, source_root: str, store_root: str, feed_name: str) -> DataFrame:
-    """Load question_imports or reply_imports, appending only the new rows."""
-    table = "questions" if feed_name == "question_imports" else "replies"
-    store = SnapshotStore(spark, store_root)
-    state, meta = _state(store, source_root, table)
+def imported(
+    current: StoredTable, meta: dict, source_root: str, feed_name: str, users: DataFrame, questions: DataFrame
+) -> tuple[StoredTable, dict] | None:
+    """The same for question_imports or reply_imports; names and bodies are looked up in ``users`` and ``questions``."""
     key = f"{feed_name}_through_batch"
-    pending = _pending(read_table(spark, source_root, feed_name), meta, key)
-    last = _latest_batch(pending)
+    pending, last = _pending(read_table(current.store.spark, source_root, feed_name), meta, key)
     if last is None:
-        return store.read(table) if store.current(table) else state
-    users = read_table(spark, source_root, "users")
+        return None
     if feed_name == "question_imports":
-        out = import_questions_by_name(state, users, pending)
+        out = import_questions_by_name(current.read(), users, pending)
     else:
-        out = import_replies_by_name(state, read_table(spark, source_root, "questions"), users, pending)
-    tag = f"through-{last}-{uuid.uuid4().hex[:8]}"
-    store.write_side("quarantine", feed_name, out.quarantined, tag)
-    store.write_side("inserted_ids", feed_name, out.inserted, tag)
-    done = {**meta, key: last, "run_tag": tag}
-    store.commit(table, out.added, append=True, meta=done, base=table_path(source_root, table))
-    return store.read(table)
+        out = import_replies_by_name(current.read(), questions, users, pending)
+    tag = _set_aside(current.store, feed_name, last, out.quarantined, out.inserted)
+    return current.appended(out.added), {**meta, key: last, "run_tag": tag}
+
+
+def run_saves(
+    spark: SparkSession, source_root: str, store_root: str, feed_name: str, inserts: bool = True, updates: bool = True
+) -> DataFrame:
+    """Apply the save feed ``feed_name`` and return the committed table."""
+    table = S.SAVE_FEEDS[feed_name]
+    store = SnapshotStore(spark, store_root)
+    current = StoredTable.current(store, table, source_root)
+    found = saved(current, _marks(store, table), source_root, feed_name, inserts, updates)
+    if found is not None:
+        found[0].commit(found[1])
+    return store.read(table) if store.current(table) else current.read()
+
+
+def run_import(spark: SparkSession, source_root: str, store_root: str, feed_name: str) -> DataFrame:
+    """Load question_imports or reply_imports, appending only the new rows."""
+    table = IMPORTS[feed_name]
+    store = SnapshotStore(spark, store_root)
+    current = StoredTable.current(store, table, source_root)
+    users, questions = (read_table(spark, source_root, t) for t in ("users", "questions"))
+    found = imported(current, _marks(store, table), source_root, feed_name, users, questions)
+    if found is not None:
+        found[0].commit(found[1])
+    return store.read(table) if store.current(table) else current.read()
+
+
+def linked(current: StoredTable, meta: dict, feed: DataFrame, kind: str, tag: str) -> tuple[StoredTable, dict]:
+    """A link table and its marks after the actions of one kind that it does not hold yet; ``tag`` names the seqs of this run."""
+    runs = list(meta.get("runs", []))
+    fresh = feed.where(F.col("link") == kind)
+    if runs:
+        folders = [f"{current.store.root}/_appended_seqs/{r}/seqs" for r in runs]
+        fresh = fresh.join(current.store.spark.read.schema("seq bigint").parquet(*folders), "seq", "left_anti")
+    return current.appended(new_link_rows(fresh).select("question_id", "user_id")), {**meta, "runs": [*runs, tag]}
 
 
 def run_link_append(spark: SparkSession, source_root: str, store_root: str) -> DataFrame:
@@ -109,20 +135,10 @@ def run_link_append(spark: SparkSession, source_root: str, store_root: str) -> D
     feed = read_table(spark, source_root, "link_appends")
     tag = uuid.uuid4().hex[:12]
     store.write_side("appended_seqs", tag, feed.select("seq").distinct(), "seqs")
-    for table, kind in (("question_follows", "follow"), ("question_likes", "like")):
-        version = store.current(table)
-        runs = list(version.meta.get("runs", [])) if version else []
-        fresh = feed.where(F.col("link") == kind)
-        if runs:
-            seen = spark.read.schema("seq bigint").parquet(
-                *[f"{store.root}/_appended_seqs/{r}/seqs" for r in runs]
-            )
-            fresh = fresh.join(seen, "seq", "left_anti")
-        new = new_link_rows(fresh).select("question_id", "user_id")
-        store.commit(table, new, append=True, meta={"runs": [*runs, tag]}, base=table_path(source_root, table))
-    return store.read("question_follows").select(F.lit("follow").alias("link"), "question_id", "user_id").unionByName(
-        store.read("question_likes").select(F.lit("like").alias("link"), "question_id", "user_id")
-    )
+    for table, kind in S.LINK_KINDS.items():
+        found, meta = linked(StoredTable.current(store, table, source_root), _marks(store, table), feed, kind, tag)
+        found.commit(meta)
+    return links(store.read("question_follows"), store.read("question_likes"))
 
 
 class SnapshotRejected(RuntimeError):

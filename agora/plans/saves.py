@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from agora import schema as S
 from agora.functions.feeds import distinct_seq
 from agora.functions.joins import left_join_sparse
+from agora.functions.lineage import cut
 from agora.functions.ranking import positions_within
 from agora.plans.ledger import decide
 
@@ -55,10 +56,14 @@ def largest_id(state: DataFrame) -> int:
     return int(found) if found is not None else 0
 
 
-def apply_saves(state: DataFrame, feed: DataFrame, table: str, inserts: bool = True, updates: bool = True) -> SaveOutcome:
+def apply_saves(
+    state: DataFrame, feed: DataFrame, table: str, inserts: bool = True, updates: bool = True, start_max: int | None = None
+) -> SaveOutcome:
     """Apply a save feed (already read) to ``state``, the table ``table`` as it stands.
 
     ``inserts`` / ``updates`` restrict the feed to rows with NULL / non-NULL id.
+    ``state`` may leave out rows whose ids the feed does not name; then
+    ``start_max`` is the largest id of the whole table.
     """
     required = S.REQUIRED[table]
     data_cols = S.data_columns(table)
@@ -67,15 +72,16 @@ def apply_saves(state: DataFrame, feed: DataFrame, table: str, inserts: bool = T
         rows = rows.where(F.col("id").isNotNull())
     if not updates:
         rows = rows.where(F.col("id").isNull())
-    start_max = largest_id(state)
+    start_max = largest_id(state) if start_max is None else start_max
 
     known = state.select("id", F.lit(True).alias("_known"))
-    rows = left_join_sparse(rows, known, "id", "seq").select(
+    # All outcomes below start from these rows, so the table is read for them once.
+    rows = cut(left_join_sparse(rows, known, "id", "seq").select(
         "seq", "batch_id", "id", *data_cols,
         F.col("id").isNull().alias("_insert"),
         F.col("_known").isNotNull().alias("_known"),
         _any_null(required).alias("_bad"),
-    )
+    ))
     # An id above the starting maximum exists only once an earlier accepted batch inserted it.
     pending_id = (~F.col("_insert")) & (~F.col("_known")) & (F.col("id") > F.lit(start_max))
     hard = F.col("_bad") & (F.col("_insert") | F.col("_known"))
@@ -123,15 +129,3 @@ def apply_saves(state: DataFrame, feed: DataFrame, table: str, inserts: bool = T
         next_state, inserted, rejected, quarantined, ledger, new_rows.select("id", *data_cols), audit,
         latest.select("id"), new_rows.unionByName(writes.select(*new_rows.columns)),
     )
-
-
-def commit_outcome(store, table: str, out: SaveOutcome, meta: dict):
-    """Commit the state after an apply as the next version of ``table`` in ``store``.
-
-    When no existing row changed, the new version is the previous one plus a
-    folder of the inserted rows, so the cost follows the feed, not the table.
-    Otherwise the whole next state is written.
-    """
-    if store.current(table) is not None and out.updated.limit(1).count() == 0:
-        return store.commit(table, out.added, append=True, meta=meta)
-    return store.commit(table, out.state, meta=meta)

@@ -58,6 +58,9 @@ STATE_TABLES = ("users", "questions", "replies", "question_follows", "question_l
 ENTITY_TABLES = ("users", "questions", "replies")
 LINK_TABLES = ("question_follows", "question_likes")
 
+# The kind of action in the link feed that each link table holds.
+LINK_KINDS: dict[str, str] = {"question_follows": "follow", "question_likes": "like"}
+
 # Columns that the forum requires to be set, per state table.
 REQUIRED: dict[str, tuple[str, ...]] = {
     "users": ("fname", "lname"),

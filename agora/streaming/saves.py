@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from agora import schema as S
-from agora.plans.saves import apply_saves, commit_outcome
+from agora.plans.layout import StoredTable
 from agora.plans.store import SnapshotStore
 from agora.sources import read_table
 from agora.streaming.sources import read_stream
@@ -62,20 +62,17 @@ class SaveStreamApplier:
             return
         version = self.store.current(self.table)
         applied = version.meta.get("through_batch") if version else None
-        if version is None:
-            state = read_table(self.spark, self.source_root, self.table)
-        else:
-            state = self.store.read(self.table)
         pending = staged if applied is None else staged.where(F.col("batch_id") > F.lit(int(applied)))
         through = self._complete_through(pending, applied)
         if through is None:
             return
         rows = pending.where(F.col("batch_id") <= F.lit(int(through)))
-        out = apply_saves(state, rows, self.table)
+        current = StoredTable.current(self.store, self.table, self.source_root)
+        out = current.apply(rows)
         tag = f"through-{through}-{uuid.uuid4().hex[:8]}"
         self.store.write_side("quarantine", self.feed, out.quarantined, tag)
         self.store.write_side("inserted_ids", self.feed, out.inserted, tag)
-        commit_outcome(self.store, self.table, out, {"through_batch": int(through)})
+        current.after(out).commit({"through_batch": int(through), "run_tag": tag})
         # Keep only rows of unapplied batches staged, so later epochs read what is still pending.
         epoch = self.store.current(self.staged).meta.get("epoch", -1)
         left = staged.where(F.col("batch_id") > F.lit(int(through)))

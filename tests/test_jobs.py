@@ -9,6 +9,7 @@ import pytest
 
 from agora import entrypoints as E
 from agora.plans import jobs
+from agora.plans.layout import StoredTable
 from agora.plans.store import SnapshotStore
 from tests.replay import replay_saves
 
@@ -27,8 +28,7 @@ def test_job_result_matches_replay(spark, data_dir, name, feed, table, ins, upd)
     got = getattr(E, name)(spark, root)
     rows, _ = replay_saves(pd.read_parquet(f"{root}/{table}.parquet"), pd.read_parquet(f"{root}/{feed}.parquet"),
                            table, ins, upd)
-    assert {r["id"] for r in got.collect()} == set(rows)
-    assert got.count() == len(rows)
+    assert Counter(tuple(r) for r in got.collect()) == Counter((i, *values.values()) for i, values in rows.items())
 
 
 def test_rerun_applies_nothing_twice(spark, data_dir, scratch):
@@ -85,7 +85,8 @@ def test_compaction_keeps_rows_and_meta(spark, data_dir, scratch):
     before = Counter(tuple(r) for r in jobs.run_import(spark, root, store_root, "question_imports").collect())
     store = SnapshotStore(spark, store_root)
     old = store.current("questions")
-    new = store.compact("questions", files=2)
+    StoredTable(store, "questions", tuple(old.folders)).compacted().commit(old.meta)
+    new = store.current("questions")
     assert len(new.folders) == 1 and new.meta["question_imports_through_batch"] == old.meta["question_imports_through_batch"]
     assert Counter(tuple(r) for r in store.read("questions").collect()) == before
 

@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 
 from agora import schema as S
-from agora.plans.saves import apply_saves, commit_outcome
+from agora.plans.layout import StoredTable
+from agora.plans.saves import apply_saves
 from agora.plans.store import SnapshotStore
 from agora.sources import read_table
 from tests.replay import replay_saves
@@ -104,11 +105,13 @@ def test_apply_without_updates_appends_a_folder(spark, scratch):
         [(0, 0, None, "Bo", "Ruiz", datetime(2026, 1, 1)), (1, 0, 99, "Cy", "Lu", datetime(2026, 1, 1))], S.USER_SAVES
     )
     out = apply_saves(store.read("users"), feed, "users")
-    version = commit_outcome(store, "users", out, {})
+    StoredTable.current(store, "users", "").after(out).commit({})
+    version = store.current("users")
     assert len(version.folders) == 2
     assert sorted(tuple(r) for r in store.read("users").collect()) == [(1, "Ada", "Ng"), (2, "Bo", "Ruiz")]
     # A write to an existing id changes a row, so the whole next state is written.
     feed = spark.createDataFrame([(2, 1, 1, "Ada", "Lee", datetime(2026, 1, 2))], S.USER_SAVES)
-    version = commit_outcome(store, "users", apply_saves(store.read("users"), feed, "users"), {})
+    StoredTable.current(store, "users", "").after(apply_saves(store.read("users"), feed, "users")).commit({})
+    version = store.current("users")
     assert len(version.folders) == 1
     assert sorted(tuple(r) for r in store.read("users").collect()) == [(1, "Ada", "Lee"), (2, "Bo", "Ruiz")]
