@@ -24,13 +24,6 @@ def append_links(follows: DataFrame, likes: DataFrame, link_appends: DataFrame)
     return links(follows, likes).unionByName(new_link_rows(link_appends))
 
 
-def split_links(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Follow rows and like rows of a link multiset, as (question_id, user_id) tables."""
-    follows = rows.where(F.col("link") == "follow").select("question_id", "user_id")
-    likes = rows.where(F.col("link") == "like").select("question_id", "user_id")
-    return follows, likes
-
-
 # Expected-result SQL (DuckDB): both link tables after the append, each feed seq once.
 APPEND_LINKS_SQL = """
 SELECT 'follow' AS link, question_id, user_id FROM question_follows

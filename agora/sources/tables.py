@@ -2,18 +2,17 @@
 
 A dataset root holds one Parquet file (or folder) per table, named
 ``<table>.parquet``.  Reads use the declared schema from :mod:`agora.schema`;
-the file's own footer schema is checked first so that a file whose columns do
-not fit fails loudly instead of yielding silent NULL columns.
+the footers of all its files are checked first, so that a file whose columns
+do not fit fails loudly instead of yielding silent NULL columns.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from agora import schema as S
+from agora.sources.footers import stored_schemas
 
 
 class SchemaMismatch(ValueError):
@@ -40,29 +39,12 @@ def check_fits(stored: StructType, declared: StructType, where: str) -> None:
 def read_table(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:
     """Read one table under ``root`` with its declared schema.
 
-    With ``validate`` the stored schema (a footer read, no data scan) must fit
-    the declared one.  Extra stored columns are ignored by projection.
+    With ``validate`` the columns of every file (footers alone, no data) must
+    fit the declared ones.  Extra stored columns are ignored by projection.
     """
     declared = S.SCHEMAS[name]
     path = table_path(root, name)
     if validate:
-        check_fits(spark.read.parquet(path).schema, declared, path)
+        for file, stored in stored_schemas(spark, path, declared):
+            check_fits(stored, declared, file)
     return spark.read.schema(declared).parquet(path)
-
-
-@dataclass(frozen=True)
-class Forum:
-    """The five state tables of one forum snapshot, as lazy DataFrames."""
-
-    users: DataFrame
-    questions: DataFrame
-    replies: DataFrame
-    question_follows: DataFrame
-    question_likes: DataFrame
-
-    @classmethod
-    def load(cls, spark: SparkSession, root: str, validate: bool = True) -> "Forum":
-        return cls(**{t: read_table(spark, root, t, validate) for t in S.STATE_TABLES})
-
-    def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
