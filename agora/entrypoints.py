@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from agora import schema as S
 from agora.functions.lineage import work_folder
 from agora.plans import cleaning, history, jobs
+from agora.plans import refresh as refreshing
 from agora.plans.rejections import rejected_save_batches as _rejected
 from agora.plans.rejections import save_batch_audit as _audit
 from agora.streaming import links as stream_links
@@ -333,6 +334,14 @@ def ingest_forum_snapshot(spark: SparkSession, root: str, store: str | None = No
     return jobs.ingest_snapshot(spark, root, store or work_folder(spark, "ingest_forum_snapshot"))
 
 
+def refresh_forum(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return refreshing.refresh_forum(spark, root, store or work_folder(spark, "refresh_forum"))
+
+
+def refresh_changes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return refreshing.refresh_changes(spark, root, store or work_folder(spark, "refresh_changes"))
+
+
 def merge_reposted_questions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     return cleaning.merge_reposted_questions(spark, root, store or work_folder(spark, "merge_reposted_questions"))
 

@@ -31,7 +31,7 @@ from agora.sources import read_table
 IMPORTS = {"question_imports": "questions", "reply_imports": "replies"}
 
 
-def _marks(store: SnapshotStore, table: str) -> dict:
+def applied_marks(store: SnapshotStore, table: str) -> dict:
     """What the current version of ``table`` has applied."""
     version = store.current(table)
     return dict(version.meta) if version else {}
@@ -95,7 +95,7 @@ def run_saves(
     table = S.SAVE_FEEDS[feed_name]
     store = SnapshotStore(spark, store_root)
     current = StoredTable.current(store, table, source_root)
-    found = saved(current, _marks(store, table), source_root, feed_name, inserts, updates)
+    found = saved(current, applied_marks(store, table), source_root, feed_name, inserts, updates)
     if found is not None:
         found[0].commit(found[1])
     return store.read(table) if store.current(table) else current.read()
@@ -107,20 +107,19 @@ def run_import(spark: SparkSession, source_root: str, store_root: str, feed_name
     store = SnapshotStore(spark, store_root)
     current = StoredTable.current(store, table, source_root)
     users, questions = (read_table(spark, source_root, t) for t in ("users", "questions"))
-    found = imported(current, _marks(store, table), source_root, feed_name, users, questions)
+    found = imported(current, applied_marks(store, table), source_root, feed_name, users, questions)
     if found is not None:
         found[0].commit(found[1])
     return store.read(table) if store.current(table) else current.read()
 
 
-def linked(current: StoredTable, meta: dict, feed: DataFrame, kind: str, tag: str) -> tuple[StoredTable, dict]:
-    """A link table and its marks after the actions of one kind that it does not hold yet; ``tag`` names the seqs of this run."""
-    runs = list(meta.get("runs", []))
+def linked(current: StoredTable, meta: dict, feed: DataFrame, kind: str) -> DataFrame:
+    """The actions of one kind in the link feed that no earlier run has appended to a link table."""
     fresh = feed.where(F.col("link") == kind)
-    if runs:
-        folders = [f"{current.store.root}/_appended_seqs/{r}/seqs" for r in runs]
+    if meta.get("runs"):
+        folders = [f"{current.store.root}/_appended_seqs/{r}/seqs" for r in meta["runs"]]
         fresh = fresh.join(current.store.spark.read.schema("seq bigint").parquet(*folders), "seq", "left_anti")
-    return current.appended(new_link_rows(fresh).select("question_id", "user_id")), {**meta, "runs": [*runs, tag]}
+    return new_link_rows(fresh).select("question_id", "user_id")
 
 
 def run_link_append(spark: SparkSession, source_root: str, store_root: str) -> DataFrame:
@@ -136,8 +135,8 @@ def run_link_append(spark: SparkSession, source_root: str, store_root: str) -> D
     tag = uuid.uuid4().hex[:12]
     store.write_side("appended_seqs", tag, feed.select("seq").distinct(), "seqs")
     for table, kind in S.LINK_KINDS.items():
-        found, meta = linked(StoredTable.current(store, table, source_root), _marks(store, table), feed, kind, tag)
-        found.commit(meta)
+        current, meta = StoredTable.current(store, table, source_root), applied_marks(store, table)
+        current.appended(linked(current, meta, feed, kind)).commit({**meta, "runs": [*meta.get("runs", []), tag]})
     return links(store.read("question_follows"), store.read("question_likes"))
 
 

@@ -121,6 +121,12 @@ class StoredTable:
         """Whether all folders belong to the store."""
         return all(f.startswith(f"{self.store.root}/") for f in self.folders)
 
+    def owned(self) -> StoredTable:
+        """The same rows without folders from outside the store, which are copied."""
+        if self.is_owned:
+            return self
+        return self.compacted() if "id" in S.SCHEMAS[self.table].names else replace(self, folders=(self.store.write_folder(self.table, self.read()),))
+
     def commit(self, meta: dict) -> None:
         """Make this the next version of the table."""
         self.store.commit_folders(self.table, self.folders, meta)
