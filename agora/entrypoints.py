@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from agora import schema as S
 from agora.functions.lineage import work_folder
 from agora.plans import cleaning, history, jobs
+from agora.plans import import_fixes
 from agora.plans import refresh as refreshing
 from agora.plans.rejections import rejected_save_batches as _rejected
 from agora.plans.rejections import save_batch_audit as _audit
@@ -326,6 +327,10 @@ def rejected_save_batches(spark: SparkSession, root: str) -> DataFrame:
     return _rejected(spark, root)
 
 
+def suggest_import_fixes(spark: SparkSession, root: str) -> DataFrame:
+    return import_fixes.suggest_import_fixes(*_t(spark, root, "users", "questions", "question_imports", "reply_imports"))
+
+
 def save_batch_audit(spark: SparkSession, root: str) -> DataFrame:
     return _audit(spark, root)
 
