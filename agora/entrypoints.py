@@ -423,3 +423,7 @@ def stream_question_num_likes(spark: SparkSession, root: str, store: str | None
 
 def stream_most_liked_questions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     return stream_links.stream_most_liked_questions(spark, root, store or work_folder(spark, "stream_most_liked_questions"))
+
+
+def stream_trending_questions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return stream_links.stream_trending_questions(spark, root, store or work_folder(spark, "stream_trending_questions"))

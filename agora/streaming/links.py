@@ -15,7 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
+from agora import schema as S
+from agora.functions.ranking import top_k_per_group
 from agora.operators.metrics import counts_by, with_count
+from agora.operators.names import links
+from agora.plans.layout import StoredTable
 from agora.plans.store import SnapshotStore
 from agora.sources import read_table
 from agora.streaming.sources import read_stream
@@ -49,66 +53,61 @@ def stream_append_links(spark: SparkSession, source_root: str, store_root: str,
     store = SnapshotStore(spark, store_root)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        for table, kind in (("question_follows", "follow"), ("question_likes", "like")):
-            if _epoch_done(store, table, epoch):
-                continue
-            new = batch.where(F.col("link") == kind).select("question_id", "user_id")
-            if store.current(table) is None:
-                store.commit(table, read_table(spark, source_root, table).unionByName(new), meta={"epoch": epoch})
-            else:
-                store.commit(table, new, append=True, meta={"epoch": epoch})
+        for table, kind in S.LINK_KINDS.items():
+            if not _epoch_done(store, table, epoch):
+                new = batch.where(F.col("link") == kind).select("question_id", "user_id")
+                StoredTable.current(store, table, source_root).appended(new).commit({"epoch": epoch})
 
     _run(_actions(spark, source_root, max_files), handle, f"{store_root}/_streams/append_links")
-    tables = {t: (store.read(t) if store.current(t) else read_table(spark, source_root, t))
-              for t in ("question_follows", "question_likes")}
-    return tables["question_follows"].select(F.lit("follow").alias("link"), "question_id", "user_id").unionByName(
-        tables["question_likes"].select(F.lit("like").alias("link"), "question_id", "user_id")
-    )
+    return links(*[StoredTable.current(store, t, source_root).read() for t in S.LINK_TABLES])
 
 
-def _like_counts_stream(spark: SparkSession, root: str, max_files: int | None) -> DataFrame:
-    return (
-        _actions(spark, root, max_files).where(F.col("link") == "like")
-        .groupBy("question_id").agg(F.count(F.lit(1)).alias("streamed"))
-    )
+def like_totals_stream(store: SnapshotStore, source_root: str, max_files: int | None) -> DataFrame:
+    """The likes of every question so far (question_id, total), as a stream of new totals.
+
+    The stored likes are counted once, when the stream first starts.  Their
+    counts are the first rows of the stream, so the totals live in its state,
+    and no micro-batch has to look at the stored likes again.
+    """
+    spark, counted = store.spark, "question_id bigint, n bigint"
+    if store.current("counted_likes") is None:
+        store.commit("counted_likes", counts_by(read_table(spark, source_root, "question_likes"), "question_id", "question_id", "n"))
+    first = spark.readStream.schema(counted).parquet(store.current("counted_likes").folders[0])
+    likes = _actions(spark, source_root, max_files).where("link = 'like'").select("question_id", F.lit(1).cast("bigint").alias("n"))
+    return first.unionByName(likes).groupBy("question_id").agg(F.sum("n").alias("total"))
+
+
+TOTALS = "question_id bigint, total bigint"
 
+# New totals are added to a table in folders; after so many, one row for each question is left.
+FOLDERS = 100
 
-def _merge_counts(store: SnapshotStore, changed: DataFrame, epoch: int) -> None:
-    """Replace the streamed counts of the changed questions (update mode gives new totals)."""
-    table = "streamed_like_counts"
-    if _epoch_done(store, table, epoch):
+
+def latest_totals(store: SnapshotStore) -> DataFrame:
+    """The last total of every liked question.  Totals only grow, so it is the largest."""
+    return store.read("like_totals", TOTALS).groupBy("question_id").agg(F.max("total").alias("total"))
+
+
+def _keep_totals(store: SnapshotStore, changed: DataFrame, epoch: int) -> None:
+    if _epoch_done(store, "like_totals", epoch):
         return
-    changed = changed.select("question_id", "streamed")
-    if store.current(table) is None:
-        store.commit(table, changed, meta={"epoch": epoch})
-    else:
-        kept = store.read(table, "question_id bigint, streamed bigint").join(changed, "question_id", "left_anti")
-        store.commit(table, kept.unionByName(changed), meta={"epoch": epoch})
-
-
-def current_like_counts(spark: SparkSession, source_root: str, store: SnapshotStore) -> DataFrame:
-    """(id, num_likes) for every question: stored likes plus streamed likes."""
-    questions = read_table(spark, source_root, "questions")
-    base = counts_by(read_table(spark, source_root, "question_likes"), "question_id", "id", "n")
-    counts = with_count(questions.select("id"), base, "n")
-    if store.current("streamed_like_counts") is not None:
-        streamed = store.read("streamed_like_counts", "question_id bigint, streamed bigint").select(
-            F.col("question_id").alias("id"), "streamed"
-        )
-        counts = with_count(counts, streamed, "streamed")
-    else:
-        counts = counts.withColumn("streamed", F.lit(0).cast("bigint"))
-    return counts.select("id", (F.col("n") + F.col("streamed")).alias("num_likes"))
+    store.commit("like_totals", changed.select("question_id", "total"), append=True, meta={"epoch": epoch})
+    if len(store.current("like_totals").folders) > FOLDERS:
+        store.commit("like_totals", latest_totals(store), meta={"epoch": epoch})
 
 
 def stream_question_num_likes(
     spark: SparkSession, source_root: str, store_root: str, max_files: int | None = None
 ) -> DataFrame:
-    """Keep per-question streamed like counts current; return every question's total."""
+    """Keep per-question like counts current; return every question's total."""
     store = SnapshotStore(spark, store_root)
-    _run(_like_counts_stream(spark, source_root, max_files), lambda b, e: _merge_counts(store, b, e),
+    _run(like_totals_stream(store, source_root, max_files), lambda b, e: _keep_totals(store, b, e),
          f"{store_root}/_streams/num_likes", mode="update")
-    return current_like_counts(spark, source_root, store)
+    questions = read_table(spark, source_root, "questions").select("id")
+    if store.current("like_totals") is None:
+        return questions.withColumn("num_likes", F.lit(0).cast("bigint"))
+    counts = latest_totals(store).select(F.col("question_id").alias("id"), F.col("total").alias("num_likes"))
+    return with_count(questions, counts, "num_likes")
 
 
 def _ranked(candidates: DataFrame) -> DataFrame:
@@ -124,31 +123,62 @@ def stream_most_liked_questions(
     """Keep the ten most liked questions current as likes stream in.
 
     Counts only grow, so after a micro-batch the new top ten lies among the
-    previous top ten and the questions whose counts changed: each update
-    ranks at most ten plus the changed questions, not the whole table.
+    previous top ten and the questions whose totals changed.  Of these, only
+    those that reach the last place are looked up.
     """
     store = SnapshotStore(spark, store_root)
     questions = read_table(spark, source_root, "questions").select("id", "title", "author_id")
-    base = with_count(questions, counts_by(read_table(spark, source_root, "question_likes"), "question_id", "id", "n"), "n")
     if store.current("top_liked") is None:
-        first = _ranked(base.withColumnRenamed("n", "num_likes"))
-        store.commit("top_liked", first, meta={"epoch": -1})
+        store.commit("top_liked", _ranked(questions.withColumn("num_likes", F.lit(0).cast("bigint"))), meta={"epoch": -1})
     top_schema = "id bigint, title string, author_id bigint, num_likes bigint, rank bigint"
 
     def handle(changed: DataFrame, epoch: int) -> None:
         if _epoch_done(store, "top_liked", epoch):
             return
-        _merge_counts(store, changed, epoch)
-        moved = changed.select(F.col("question_id").alias("id"), "streamed").join(base, "id", "inner").select(
-            "id", "title", "author_id", (F.col("n") + F.col("streamed")).alias("num_likes")
-        )
-        previous = store.read("top_liked", top_schema).drop("rank").join(moved.select("id"), "id", "left_anti")
-        store.commit("top_liked", _ranked(previous.unionByName(moved)), meta={"epoch": epoch})
-
-    _run(_like_counts_stream(spark, source_root, max_files), handle, f"{store_root}/_streams/top_liked", mode="update")
+        previous = store.read("top_liked", top_schema).drop("rank")
+        last = [r["num_likes"] for r in previous.collect()]
+        least = min(last) if len(last) == TOP else 0
+        moved = changed.where(F.col("total") >= least).select(F.col("question_id").alias("id"), F.col("total").alias("num_likes"))
+        moved = questions.join(moved, "id").select("id", "title", "author_id", "num_likes")
+        store.commit("top_liked", _ranked(previous.join(moved.select("id"), "id", "left_anti").unionByName(moved)), meta={"epoch": epoch})
+
+    _run(like_totals_stream(store, source_root, max_files), handle, f"{store_root}/_streams/top_liked", mode="update")
     return store.read("top_liked", top_schema).select("rank", "id", "title", "author_id", "num_likes")
 
 
+TRENDING = "day date, rank bigint, question_id bigint, title string, num_likes bigint"
+
+
+def stream_trending_questions(
+    spark: SparkSession, source_root: str, store_root: str, max_files: int | None = None
+) -> DataFrame:
+    """Keep the ten most liked questions of every UTC day current, however late a like of that day arrives.
+
+    A day's counts only grow too, so its new top ten lies among the previous
+    one and the questions with new likes of that day.
+    """
+    store = SnapshotStore(spark, store_root)
+    questions = read_table(spark, source_root, "questions").select(F.col("id").alias("question_id"), "title")
+    day = F.expr("date_from_unix_date(cast(unix_micros(saved_at) div 86400000000 - if(unix_micros(saved_at) % 86400000000 < 0, 1, 0) as int))")
+    likes = _actions(spark, source_root, max_files).where("link = 'like'")
+    counts = likes.groupBy(day.alias("day"), "question_id").agg(F.count("*").alias("num_likes"))
+    if store.current("trending") is None:
+        store.commit("trending", spark.createDataFrame([], TRENDING), meta={"epoch": -1})
+
+    def handle(changed: DataFrame, epoch: int) -> None:
+        if _epoch_done(store, "trending", epoch):
+            return
+        # Ten rows for each day at most.
+        previous = store.read("trending", TRENDING).drop("rank")
+        moved = changed.join(questions, "question_id").select(*previous.columns)
+        kept = previous.join(moved.select("day", "question_id"), ["day", "question_id"], "left_anti")
+        ranked = top_k_per_group(kept.unionByName(moved), "day", "num_likes", "question_id", TOP)
+        store.commit("trending", ranked.select("day", "rank", "question_id", "title", "num_likes"), meta={"epoch": epoch})
+
+    _run(counts, handle, f"{store_root}/_streams/trending", mode="update")
+    return store.read("trending", TRENDING)
+
+
 # Expected-result SQL (DuckDB) for the state after the whole stream.
 STREAMED_LIKE_COUNTS_SQL = """
 WITH l AS (SELECT question_id FROM question_likes
@@ -161,3 +191,9 @@ WITH t AS ({STREAMED_LIKE_COUNTS_SQL})
 SELECT ROW_NUMBER() OVER (ORDER BY t.num_likes DESC, t.id) AS rank, t.id, q.title, q.author_id, t.num_likes
 FROM t JOIN questions q ON q.id = t.id ORDER BY t.num_likes DESC, t.id LIMIT 10
 """
+STREAMED_TRENDING_SQL = """
+WITH n AS (SELECT CAST(saved_at AT TIME ZONE 'UTC' AS DATE) AS day, question_id, COUNT(*) AS num_likes
+           FROM (SELECT DISTINCT ON (seq) * FROM link_appends) WHERE link = 'like' GROUP BY ALL)
+SELECT day, ROW_NUMBER() OVER (PARTITION BY day ORDER BY num_likes DESC, question_id) AS rank, question_id, title, num_likes
+FROM n JOIN questions q ON q.id = n.question_id QUALIFY rank <= 10
+"""

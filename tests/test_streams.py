@@ -102,6 +102,52 @@ def test_stream_links_count_each_seq_once(spark, data_dir, scratch):
     assert [r["rank"] for r in top] == list(range(1, 11))
 
 
+def test_like_counts_go_on_without_the_stored_likes(spark, data_dir, scratch):
+    src, root = f"{data_dir}/sf0.01", f"{scratch}/data"
+    _split_copy(src, root, ["questions", "question_likes"], "link_appends", parts=4)
+    late = [f"{root}/link_appends.parquet/part-{i:03d}.parquet" for i in (2, 3)]
+    for f in late:
+        os.rename(f, f"{scratch}/{os.path.basename(f)}")
+    runs = {"counts": stream_links.stream_question_num_likes, "top": stream_links.stream_most_liked_questions}
+    first = {name: _rows(run(spark, root, f"{scratch}/{name}")) for name, run in runs.items()}
+    # The stored likes are not read again: a later run works without them.
+    os.unlink(f"{root}/question_likes.parquet")
+    for f in late:
+        os.rename(f"{scratch}/{os.path.basename(f)}", f)
+    want = {"counts": E.stream_question_num_likes(spark, src), "top": E.stream_most_liked_questions(spark, src)}
+    for name, run in runs.items():
+        assert _rows(run(spark, root, f"{scratch}/{name}", max_files=1)) == _rows(want[name]) != first[name]
+
+
+def test_totals_are_merged_after_many_runs(spark, data_dir, scratch, monkeypatch):
+    from agora.plans.store import SnapshotStore
+
+    src, root = f"{data_dir}/sf0.01", f"{scratch}/data"
+    _split_copy(src, root, ["questions", "question_likes"], "link_appends", parts=5)
+    monkeypatch.setattr(stream_links, "FOLDERS", 2)
+    got = stream_links.stream_question_num_likes(spark, root, f"{scratch}/store", max_files=1)
+    assert _rows(got) == _rows(E.stream_question_num_likes(spark, src))
+    assert len(SnapshotStore(spark, f"{scratch}/store").current("like_totals").folders) <= 2
+
+
+def test_trending_questions_with_late_likes_and_a_restart(spark, data_dir, scratch):
+    from tests.helpers import assert_same_rows, duck
+
+    src, root, store = f"{data_dir}/odd", f"{scratch}/data", f"{scratch}/store"
+    _split_copy(src, root, ["questions"], "link_appends")
+    last = f"{root}/link_appends.parquet/part-004.parquet"
+    os.rename(last, f"{scratch}/late.parquet")
+    stream_links.stream_trending_questions(spark, root, store, max_files=1)
+    os.rename(f"{scratch}/late.parquet", last)
+    want = duck(src).execute(stream_links.STREAMED_TRENDING_SQL).fetchall()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert_same_rows(stream_links.stream_trending_questions(spark, root, store), want)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_stream_applies_complete_batches_before_the_end(spark, data_dir, scratch):
     from agora.plans.store import SnapshotStore
 
