@@ -2,9 +2,8 @@
 
 A plain ``row_number()`` over a window without a partition, or over a
 partition holding a hot key, moves all of those rows into one task.  These
-helpers split the ordering into fixed-width buckets of a unique column, rank
-inside each bucket in parallel, and add the running total of the (small) table
-of bucket sizes.
+helpers split the ordering into ranges, rank inside each range in parallel, and
+add the running total of the (small) table of range sizes.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.functions.lineage import cut
+
 # Rows per bucket at most, for a column whose values are unique within a group.
 BUCKET_WIDTH = 1 << 20
 
@@ -48,19 +49,20 @@ def positions_within(
 def rank_by_key(df: DataFrame, key_col: str, id_col: str, out: str = "rank") -> DataFrame:
     """Rank all rows by ``key_col`` descending, then unique ``id_col`` ascending.
 
-    rank = (rows with a greater key) + (position of the id among rows with an
-    equal key).  The first term comes from the table of distinct key values,
-    which is small for counts (at most about sqrt(2 x rows) distinct values).
+    A sort deals the rows to tasks by ranges.  A row's rank is its place in its
+    range plus the sizes of the ranges before, so only one number for each
+    range is brought together, whatever the keys are.
     """
-    keys = df.groupBy(key_col).agg(F.count(F.lit(1)).alias("_n"))
-    ahead_w = Window.orderBy(F.col(key_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ahead = keys.select(key_col, F.coalesce(F.sum("_n").over(ahead_w), F.lit(0)).alias("_ahead"))
-    pos = positions_within(df, [key_col], id_col, out="_pos")
-    return (
-        pos.join(ahead, key_col, "inner")
-        .withColumn(out, (F.col("_ahead") + F.col("_pos")).cast("bigint"))
-        .drop("_ahead", "_pos")
-    )
+    ordered = df.orderBy(F.col(key_col).desc(), F.col(id_col).asc())
+    # This function numbers the rows of each range from zero, below bit 33, and the ranges above it.
+    # The ranges come from a sample, so they are written down before they are counted.
+    placed = cut(ordered.withColumn("_place", F.monotonically_increasing_id()))
+    placed = placed.withColumns({"_range": F.shiftright("_place", 33), "_inside": F.col("_place").bitwiseAND((1 << 33) - 1)})
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_range").agg(F.count("*").alias("_n"))
+    starts = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    ranked = placed.join(F.broadcast(starts), "_range").withColumn(out, (F.col("_start") + F.col("_inside") + 1).cast("bigint"))
+    return ranked.drop("_place", "_range", "_inside", "_start")
 
 
 def top_n(df: DataFrame, n: int | None, key_col: str, id_col: str, out: str = "rank") -> DataFrame:
@@ -68,7 +70,7 @@ def top_n(df: DataFrame, n: int | None, key_col: str, id_col: str, out: str = "r
 
     ``n = 0`` gives no rows and a negative ``n`` ranks every row.  Small ``n``
     uses a top-k sort (each task keeps n rows); large or negative ``n`` uses
-    the bucketed global rank.
+    the rank over all rows.
     """
     if n is None:
         n = 10

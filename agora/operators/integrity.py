@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from agora import schema as S
 from agora.functions.feeds import distinct_seq
+from agora.functions.joins import join_hot
 
 
 def null_counts(df: DataFrame, table: str, columns: tuple[str, ...]) -> DataFrame:
@@ -60,9 +61,11 @@ def orphans(tables: dict[str, DataFrame], table: str, column: str, parent: str)
     """Rows of ``table`` whose non-NULL ``column`` names no id of ``parent``."""
     df = tables[table]
     row_id = F.col("id") if "id" in df.columns else F.lit(None).cast("bigint")
-    refs = df.where(F.col(column).isNotNull()).select(row_id.alias("row_id"), F.col(column).alias("value"))
+    # What tells the rows of one value apart: their id, or the other end of a link.
+    other = next(c for c in ("id", "user_id", "question_id") if c in df.columns and c != column)
+    refs = df.where(F.col(column).isNotNull()).select(row_id.alias("row_id"), F.col(column).alias("value"), F.col(other).alias("_other"))
     known = tables[parent].select(F.col("id").alias("value"))
-    return refs.join(known, "value", "left_anti").select(
+    return join_hot(refs, known, "value", "_other", "left_anti").select(
         F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "row_id", "value"
     )
 

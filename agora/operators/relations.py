@@ -4,7 +4,8 @@ To-many relationships (a user's questions, a question's likers) are inner
 joins; to-one relationships (a question's author, a reply's parent) are left
 joins, so a missing target shows as NULL columns.  Columns of the target are
 renamed with a prefix before joining, so shared names such as ``body`` or
-``user_id`` never collide.
+``user_id`` never collide.  Links are joined so that a question or user with
+very many of them is dealt to several tasks.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.functions.joins import left_join_sparse
+from agora.functions.joins import join_hot, left_join_sparse
 
 
 def prefixed(df: DataFrame, prefix: str, key_alias: str, columns: list[str]) -> DataFrame:
@@ -37,9 +38,9 @@ def user_authored_replies(users: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def _user_questions(users: DataFrame, links: DataFrame, questions: DataFrame) -> DataFrame:
-    known = links.join(ids(users, "user_id"), "user_id", "left_semi")
+    known = join_hot(links, ids(users, "user_id"), "user_id", "question_id", "left_semi")
     target = prefixed(questions, "question", "question_id", ["title", "body", "author_id"])
-    return known.join(target, "question_id", "inner").select(
+    return join_hot(known, target, "question_id", "user_id").select(
         "user_id", "question_id", "question_title", "question_body", "question_author_id"
     )
 
@@ -70,9 +71,9 @@ def question_replies(questions: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def _question_users(questions: DataFrame, links: DataFrame, users: DataFrame) -> DataFrame:
-    known = links.join(ids(questions, "question_id"), "question_id", "left_semi")
+    known = join_hot(links, ids(questions, "question_id"), "question_id", "user_id", "left_semi")
     people = prefixed(users, "user", "user_id", ["fname", "lname"])
-    return known.join(people, "user_id", "inner").select("question_id", "user_id", "user_fname", "user_lname")
+    return join_hot(known, people, "user_id", "question_id").select("question_id", "user_id", "user_fname", "user_lname")
 
 
 def question_followers(questions: DataFrame, follows: DataFrame, users: DataFrame) -> DataFrame:

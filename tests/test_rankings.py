@@ -1,9 +1,10 @@
-"""Rankings: n = 0, negative n, the bucketed global rank, and ties broken by id."""
+"""Rankings: n = 0, negative n, the rank over all rows, and ties broken by id."""
 
 from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from agora.functions import ranking
 from agora.operators import metrics
@@ -28,16 +29,34 @@ def test_most_liked_any_n(spark, data_dir, n):
     assert rows == _expected(root, n)
 
 
-def test_global_rank_with_tiny_buckets_matches_top_k(spark, data_dir, monkeypatch):
-    # Force the bucketed path for a positive n and many buckets per tie group.
+def test_rank_over_all_rows_matches_top_k(spark, data_dir, monkeypatch):
     root = f"{data_dir}/sf0.01"
     monkeypatch.setattr(ranking, "TOP_K_LIMIT", 5)
-    monkeypatch.setattr(ranking, "BUCKET_WIDTH", 7)
     got = metrics.most_liked_questions(read_table(spark, root, "questions"), read_table(spark, root, "question_likes"), 60)
     rows = sorted((r["rank"], r["id"], r["num_likes"]) for r in got.collect())
     assert rows == _expected(root, 60)
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_all_users_by_karma(spark, data_dir, adaptive):
+    from fractions import Fraction
+
+    root = f"{data_dir}/odd"
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        got = metrics.top_karma_users(*[read_table(spark, root, t) for t in ("users", "questions", "question_likes")], -1).collect()
+        one = spark.range(0).withColumn("v", F.lit(1))
+        assert ranking.rank_by_key(one, "v", "id").count() == 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    questions = pd.read_parquet(f"{root}/questions.parquet")
+    likes = questions["id"].map(pd.read_parquet(f"{root}/question_likes.parquet").groupby("question_id").size()).fillna(0)
+    known = set(pd.read_parquet(f"{root}/users.parquet")["id"])
+    karma = [(-Fraction(int(g.sum()), len(g)), int(a)) for a, g in likes.groupby(questions["author_id"]) if a in known]
+    assert sorted((r["rank"], r["user_id"]) for r in got) == [(i, a) for i, (_, a) in enumerate(sorted(karma), 1)]
+
+
 def test_positions_within_groups(spark):
     df = spark.createDataFrame([(g, s) for g in range(3) for s in range(0, 300, 3)], "g bigint, s bigint")
     out = ranking.positions_within(df, ["g"], "s", out="pos", width=8)
