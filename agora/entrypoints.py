@@ -268,6 +268,15 @@ def thread_reading_order(spark: SparkSession, root: str) -> DataFrame:
     return reading.thread_reading_order(*_t(spark, root, "replies"))
 
 
+def replies_below(spark: SparkSession, root: str, k: int = 6, store: str | None = None) -> DataFrame:
+    """Everything that hangs below one reply.  ``store`` keeps the labels that later calls look up."""
+    return reading.replies_below(jobs.stored_discussions(spark, root, store or work_folder(spark, "discussions")), k)
+
+
+def question_pages(spark: SparkSession, root: str) -> DataFrame:
+    return reading.question_pages(*_t(spark, root, "questions", "users", "replies", "question_follows", "question_likes"))
+
+
 # Write jobs --------------------------------------------------------------
 # Each run commits to the folder ``store`` and returns the committed table.  A
 # later run with the same folder applies only what is new.  Without one, a

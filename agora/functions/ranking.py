@@ -46,23 +46,27 @@ def positions_within(
     )
 
 
-def rank_by_key(df: DataFrame, key_col: str, id_col: str, out: str = "rank") -> DataFrame:
-    """Rank all rows by ``key_col`` descending, then unique ``id_col`` ascending.
+def numbered(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+    """Add ``out``: the place of every row in ``order``, from 1.
 
-    A sort deals the rows to tasks by ranges.  A row's rank is its place in its
-    range plus the sizes of the ranges before, so only one number for each
-    range is brought together, whatever the keys are.
+    A sort deals the rows to tasks by ranges.  A row's place is its place in
+    its range plus the sizes of the ranges before, so only one number for each
+    range is brought together.
     """
-    ordered = df.orderBy(F.col(key_col).desc(), F.col(id_col).asc())
     # This function numbers the rows of each range from zero, below bit 33, and the ranges above it.
     # The ranges come from a sample, so they are written down before they are counted.
-    placed = cut(ordered.withColumn("_place", F.monotonically_increasing_id()))
+    placed = cut(df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
     placed = placed.withColumns({"_range": F.shiftright("_place", 33), "_inside": F.col("_place").bitwiseAND((1 << 33) - 1)})
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     sizes = placed.groupBy("_range").agg(F.count("*").alias("_n"))
     starts = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    ranked = placed.join(F.broadcast(starts), "_range").withColumn(out, (F.col("_start") + F.col("_inside") + 1).cast("bigint"))
-    return ranked.drop("_place", "_range", "_inside", "_start")
+    found = placed.join(F.broadcast(starts), "_range").withColumn(out, (F.col("_start") + F.col("_inside") + 1).cast("bigint"))
+    return found.drop("_place", "_range", "_inside", "_start")
+
+
+def rank_by_key(df: DataFrame, key_col: str, id_col: str, out: str = "rank") -> DataFrame:
+    """Rank all rows by ``key_col`` descending, then unique ``id_col`` ascending."""
+    return numbered(df, [F.col(key_col).desc(), F.col(id_col).asc()], out)
 
 
 def top_n(df: DataFrame, n: int | None, key_col: str, id_col: str, out: str = "rank") -> DataFrame:

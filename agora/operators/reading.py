@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agora.functions.joins import left_join_sparse
+from agora.functions.joins import join_hot, left_join_sparse
 from agora.functions.lineage import cut
 from agora.functions.ranking import BUCKET_WIDTH
+from agora.operators.metrics import counts_by, with_count
+from agora.operators.relations import prefixed
 from agora.operators.threads import _cycle_labels, _cycle_members, _forest_descendants, _jump_to_roots
 
+REPLIES_OF_PAGE = "array<struct<id: bigint, depth: bigint, user_id: bigint, fname: string, lname: string, body: string>>"
+
 
 def _hung(replies: DataFrame) -> DataFrame:
     """id, question_id and up: the reply of the same question that each hangs under, NULL at the top.
@@ -25,8 +29,11 @@ def _hung(replies: DataFrame) -> DataFrame:
     return links.join(tops, "id", "left").select("id", "question_id", F.when(F.col("_top").isNull(), F.col("parent_id")).alias("up"))
 
 
-def thread_reading_order(replies: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame:
-    """For every reply, its position in its question's discussion, from 1, and its depth, from 0.
+def reply_intervals(replies: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame:
+    """For every reply, its position in its question's discussion, from 1, its depth, from 0, and last_position.
+
+    All that hangs below a reply, at any depth, and nothing else stands after
+    it up to last_position.
 
     A reply comes after the one it hangs under and after all that hangs under
     its earlier siblings.  These distances are summed up along the way to the
@@ -44,15 +51,68 @@ def thread_reading_order(replies: DataFrame, width: int = BUCKET_WIDTH) -> DataF
     inside = F.coalesce(F.sum("size").over(earlier.partitionBy(*siblings, "block").orderBy("id")), F.lit(0))
     same = F.col("question_id").eqNullSafe(F.col("_q")) & F.col("up").eqNullSafe(F.col("_u")) & (F.col("block") == F.col("_b"))
     state = sized.withColumn("_inside", inside).join(blocks, same).select(
-        "id", "question_id", "up", (F.col("_before") + F.col("_inside") + 1).alias("position"),
+        "id", "question_id", "up", "size", (F.col("_before") + F.col("_inside") + 1).alias("position"),
         F.col("up").isNotNull().cast("long").alias("depth"),
     )
     state = cut(state)
     while not state.where("up IS NOT NULL").isEmpty():
         above = state.select(F.col("id").alias("up"), F.col("up").alias("_up"), F.col("position").alias("_position"), F.col("depth").alias("_depth"))
         stepped = state.where("up IS NOT NULL").join(above, "up").select(
-            "id", "question_id", F.col("_up").alias("up"), (F.col("position") + F.col("_position")).alias("position"),
+            "id", "question_id", F.col("_up").alias("up"), "size", (F.col("position") + F.col("_position")).alias("position"),
             (F.col("depth") + F.col("_depth")).alias("depth"),
         )
         state = cut(state.where("up IS NULL").unionByName(stepped))
-    return state.select("id", "question_id", "position", "depth")
+    return state.select("id", "question_id", "position", "depth", (F.col("position") + F.col("size") - 1).alias("last_position"))
+
+
+def thread_reading_order(replies: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame:
+    """For every reply, its position in its question's discussion and its depth."""
+    return reply_intervals(replies, width).drop("last_position")
+
+
+def placed_replies(replies: DataFrame) -> DataFrame:
+    """The replies with their intervals, in reading order: what lies below a reply lies behind it."""
+    placed = replies.join(reply_intervals(replies).drop("question_id"), "id")
+    return placed.repartitionByRange("question_id", "position").sortWithinPartitions("question_id", "position")
+
+
+def replies_below(placed: DataFrame, k: int) -> DataFrame:
+    """Everything that hangs below reply ``k`` of ``placed_replies``, at any depth; depth counts from ``k``.
+
+    The reply's own interval is looked up first.  One range of positions then
+    holds the answer, so a stored table is read only where it has that range.
+    """
+    top = placed.where(F.col("id") == k).select("question_id", "position", "last_position", "depth").first()
+    columns = ["id", "question_id", "parent_id", "user_id", "body"]
+    if top is None:
+        return placed.where(F.lit(False)).select(*columns, "depth")
+    below = placed.where((F.col("question_id") == top["question_id"]) & F.col("position").between(top["position"] + 1, top["last_position"]))
+    return below.select(*columns, (F.col("depth") - top["depth"]).alias("depth"))
+
+
+def question_pages(
+    questions: DataFrame, users: DataFrame, replies: DataFrame, follows: DataFrame, likes: DataFrame
+) -> DataFrame:
+    """Every question as one document: its author, its counts and its whole discussion in reading order."""
+    people = users.select(F.col("id").alias("user_id"), "fname", "lname")
+    order = thread_reading_order(replies).drop("question_id")
+    entry = F.struct("position", F.struct("id", "depth", "user_id", "fname", "lname", "body").alias("reply"))
+    known = join_hot(replies, questions.select(F.col("id").alias("question_id")), "question_id", "id", "left_semi")
+    listed = known.join(order, "id").join(people, "user_id", "left").groupBy(F.col("question_id").alias("id")).agg(F.array_sort(F.collect_list(entry)).alias("_placed"))
+
+    authors = prefixed(users, "author", "author_id", ["fname", "lname"])
+    out = questions.join(authors, "author_id", "left").join(listed, "id", "left")
+    out = with_count(out, counts_by(likes, "question_id", "id", "num_likes"), "num_likes")
+    out = with_count(out, counts_by(follows, "question_id", "id", "num_follows"), "num_follows")
+    page = F.coalesce(F.col("_placed.reply"), F.array().cast(REPLIES_OF_PAGE))
+    return out.select("id", "title", "body", "author_id", "author_fname", "author_lname", "num_likes", "num_follows", page.alias("replies"))
+
+
+# Expected-result SQL (DuckDB): the replies below reply 6, by following parents within its question.
+REPLIES_BELOW_SQL = """
+WITH RECURSIVE below AS (
+    SELECT r.*, 1 AS depth FROM replies r JOIN replies t ON t.id = 6 AND r.parent_id = 6 AND r.question_id = t.question_id AND r.id <> 6
+    UNION ALL SELECT r.*, b.depth + 1 FROM replies r JOIN below b ON r.parent_id = b.id AND r.question_id = b.question_id AND r.id <> 6
+)
+SELECT b.id, b.question_id, b.parent_id, b.user_id, b.body, b.depth FROM below b
+"""

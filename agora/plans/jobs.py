@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from agora import schema as S
 from agora.operators.integrity import integrity_report
 from agora.operators.names import links
+from agora.operators.reading import placed_replies
 from agora.plans.imports import import_questions_by_name, import_replies_by_name
 from agora.plans.layout import StoredTable
 from agora.plans.links import new_link_rows
@@ -140,6 +141,19 @@ def run_link_append(spark: SparkSession, source_root: str, store_root: str) -> D
     return links(store.read("question_follows"), store.read("question_likes"))
 
 
+PLACED_REPLIES = "id bigint, body string, question_id bigint, parent_id bigint, user_id bigint, position bigint, depth bigint, last_position bigint"
+
+
+def stored_discussions(spark: SparkSession, source_root: str, store_root: str) -> DataFrame:
+    """The replies in reading order with their intervals, built when they are first asked for or the replies have changed."""
+    store = SnapshotStore(spark, store_root)
+    replies = StoredTable.current(store, "replies", source_root)
+    version = store.current("placed_replies")
+    if version is None or version.meta["built_from"] != list(replies.folders):
+        store.commit("placed_replies", placed_replies(replies.read()), meta={"built_from": list(replies.folders)})
+    return store.read("placed_replies", PLACED_REPLIES)
+
+
 class SnapshotRejected(RuntimeError):
     """The tables break a required value or a primary key; the snapshot was not published."""
 

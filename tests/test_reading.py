@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from agora.operators.reading import thread_reading_order
+from agora import entrypoints as E
+from agora.operators.reading import REPLIES_BELOW_SQL, thread_reading_order
 from agora.sources import read_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, duck
 
 
 def _walked(replies: dict[int, tuple]) -> list[tuple]:
@@ -46,3 +47,40 @@ def test_circles_and_foreign_parents(spark):
     rows = {1: (1, None), 2: (1, 2), 3: (1, 5), 4: (1, 3), 5: (1, 4), 6: (1, 1), 7: (2, 1), 8: (2, 99), 9: (1, 5), 10: (1, 1)}
     replies = spark.createDataFrame([(i, q, p) for i, (q, p) in rows.items()], "id long, question_id long, parent_id long")
     assert_same_rows(thread_reading_order(replies), _walked(rows))
+
+
+def test_everything_below_a_reply_is_one_range(spark, data_dir, scratch):
+    root, store = f"{data_dir}/odd", f"{scratch}/store"
+    assert_same_rows(E.replies_below(spark, root, 6, store), duck(root).execute(REPLIES_BELOW_SQL).fetchall())
+    replies = {r["id"]: r for r in read_table(spark, root, "replies").collect()}
+    for top in (4, 26, 27, 999_999):
+        depth = {top: 0}
+        for i in sorted(replies):
+            chain, at = [], i
+            while at in replies and at not in depth and at not in chain and replies[at]["question_id"] == replies.get(top, replies[i])["question_id"]:
+                chain.append(at)
+                at = replies[at]["parent_id"]
+            for n, below in enumerate(reversed(chain), 1):
+                if at in depth:
+                    depth[below] = depth[at] + n
+        del depth[top]
+        found = E.replies_below(spark, root, top, store)
+        assert {r["id"]: r["depth"] for r in found.collect()} == depth
+    plan = E.replies_below(spark, root, 6, store)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(position" in plan and "Join" not in plan
+
+
+def test_pages_hold_whole_discussions_in_order(spark, data_dir):
+    root = f"{data_dir}/odd"
+    replies = {r["id"]: r for r in read_table(spark, root, "replies").collect()}
+    users = {r["id"]: (r["fname"], r["lname"]) for r in read_table(spark, root, "users").collect()}
+    pages = {}
+    for i, question, position, depth in _walked({i: (r["question_id"], r["parent_id"]) for i, r in replies.items()}):
+        pages.setdefault(question, []).append((position, (i, depth, replies[i]["user_id"], *users.get(replies[i]["user_id"], (None, None)), replies[i]["body"])))
+    likes, follows = (Counter(r["question_id"] for r in read_table(spark, root, t).collect()) for t in ("question_likes", "question_follows"))
+    want = {
+        q["id"]: (q["title"], q["body"], q["author_id"], *users.get(q["author_id"], (None, None)), likes[q["id"]], follows[q["id"]], [r for _, r in sorted(pages.get(q["id"], []))])
+        for q in read_table(spark, root, "questions").collect()
+    }
+    got = E.question_pages(spark, root).collect()
+    assert {r["id"]: (*r[1:8], [tuple(x) for x in r["replies"]]) for r in got} == want and len(got) == len(want)
