@@ -39,3 +39,18 @@ def cut(df: DataFrame) -> DataFrame:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder for one run of a job."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_by(df: DataFrame, column: str) -> DataFrame:
+    """Materialise ``df`` dealt by ``column``, so that later joins and groups on it need not move these rows.
+
+    Spark only remembers how a checkpoint is dealt if it was planned without
+    adaptive execution.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return cut(df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), column).sortWithinPartitions(column))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)

@@ -1,7 +1,7 @@
 """Influence rank of users: PageRank over the graph where a like points from the liker to the author.
 
 Edges are like rows aggregated to (liker, author, weight), excluding self
-edges and ids that are not users.  Each iteration is one join of the rank
+edges and ids that are not users, and laid out by liker.  Each iteration is one join of the rank
 table with the edge table and one aggregate by target; the mass of users
 without out-edges is spread evenly.  The rank table is checkpointed every
 iteration, so the plan does not grow with the number of iterations, and
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.functions.lineage import cut
+from agora.functions.lineage import cut, cut_by
 
 DAMPING = 0.85
 # Stop when no rank moves by more than this, relative; the error left is about
@@ -46,7 +46,8 @@ def user_influence_rank(
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank_score", F.lit(None).cast("double"))
-    edges = cut(like_edges(users, questions, likes))
+    # Dealt by liker once; the iterations only move ranks.
+    edges = cut_by(cut(like_edges(users, questions, likes)), "src")
     has_out = edges.select(F.col("src").alias("user_id")).distinct().withColumn("_out", F.lit(True))
     ranks = cut(nodes.join(has_out, "user_id", "left").select(
         "user_id", F.col("_out").isNotNull().alias("_out"), F.lit(1.0 / n).alias("r")

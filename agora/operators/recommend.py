@@ -7,15 +7,20 @@ leave out questions the user already follows or wrote.  Asking the model for
 k + m candidates and dropping seen ones may leave fewer than k; those users
 are asked again with four times as many candidates, until each has k
 suggestions or has been offered every question, so no user is cut short.
+Users without any engagement get the most popular questions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.functions.joins import join_hot
 from agora.functions.lineage import cut
+from agora.functions.ranking import numbered
 
 FOLLOW_WEIGHT = 2.0
 LIKE_WEIGHT = 1.0
@@ -38,40 +43,76 @@ def engagement(follows: DataFrame, likes: DataFrame, users: DataFrame, questions
     )
 
 
+def with_small_ids(signals: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """``signals`` with whole numbers from 1 in place of the ids in ``column``, and the table of both.
+
+    The factorisation takes 32-bit ids only.
+    """
+    small = cut(numbered(signals.select(column).distinct(), [F.col(column)], "_small").withColumn("_small", F.col("_small").cast("int")))
+    return signals.join(small, column).drop(column).withColumnRenamed("_small", f"{column}_small"), small.withColumnRenamed("_small", f"{column}_small")
+
+
+def popular_unseen(users: DataFrame, seen: DataFrame, signals: DataFrame, questions: DataFrame, k: int) -> DataFrame:
+    """The k questions with the most engagement for each of ``users``, without those that the user has seen.
+
+    Ties, and questions without any engagement, go by id.  A user is offered
+    only as many questions as it takes: k, and as many as the user has seen.
+    """
+    liked = signals.groupBy("question_id").agg(F.sum("strength").alias("score"))
+    ranked = questions.select(F.col("id").alias("question_id")).join(liked, "question_id", "left").na.fill(0.0, ["score"])
+    ranked = cut(numbered(ranked, [F.desc("score"), F.col("question_id")], "place"))
+    own = users.join(seen.groupBy("user_id").agg(F.count("*").alias("n_seen")), "user_id", "left")
+    places = F.sequence(F.lit(1).cast("long"), F.lit(k) + F.coalesce("n_seen", F.lit(0)))
+    # All users are offered the first places.
+    offered = join_hot(own.select("user_id", F.explode(places).alias("place")), ranked, "place", "user_id")
+    fresh = offered.join(seen, ["user_id", "question_id"], "left_anti")
+    order = Window.partitionBy("user_id").orderBy("place")
+    return fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("user_id", "rank", "question_id", "score")
+
+
 def recommend_questions_to_follow(
     users: DataFrame, questions: DataFrame, follows: DataFrame, likes: DataFrame, k: int = 10
 ) -> DataFrame:
-    """Up to k suggested questions per engaged user: user_id, rank, question_id, score."""
+    """Up to k suggested questions for every user: user_id, rank, question_id, score.
+
+    The score of users who have followed or liked nothing yet is how much
+    others engage with the question.
+    """
     signals = cut(engagement(follows, likes, users, questions))
+    seen = follows.select("user_id", "question_id").unionByName(
+        questions.select(F.col("author_id").alias("user_id"), F.col("id").alias("question_id"))
+    ).distinct()
+    new = users.select(F.col("id").alias("user_id")).join(signals.select("user_id").distinct(), "user_id", "left_anti")
+    done = [popular_unseen(new, seen, signals, questions, k)]
+    if signals.isEmpty():
+        return done[0].select("user_id", F.col("rank").cast("bigint"), "question_id", F.col("score").cast("double"))
+
+    coded, user_ids = with_small_ids(signals, "user_id")
+    coded, question_ids = with_small_ids(coded, "question_id")
     model = ALS(
         rank=FACTORS, maxIter=ITERATIONS, regParam=REGULARISATION, alpha=ALPHA, implicitPrefs=True,
-        userCol="user_id", itemCol="question_id", ratingCol="strength", coldStartStrategy="drop", seed=SEED,
+        userCol="user_id_small", itemCol="question_id_small", ratingCol="strength", coldStartStrategy="drop", seed=SEED,
         nonnegative=True,
-    ).fit(signals)
+    ).fit(coded)
     n_items = model.itemFactors.count()
-    seen = follows.select("user_id", "question_id").unionByName(
-        questions.select(F.col("author_id").alias("user_id"), F.col("id").alias("question_id"))
-    ).distinct()
-    pending = model.userFactors.select(F.col("id").alias("user_id"))
+    pending = user_ids
     extra = k
-    done: list[DataFrame] = []
     while True:
         asked = min(k + extra, n_items)
-        recs = model.recommendForUserSubset(pending, asked).select(
-            "user_id", F.explode("recommendations").alias("rec")
-        ).select("user_id", F.col("rec.question_id").alias("question_id"), F.col("rec.rating").alias("score"))
+        recs = model.recommendForUserSubset(pending.select("user_id_small"), asked).select(
+            "user_id_small", F.explode("recommendations").alias("rec")
+        ).select("user_id_small", "rec.question_id_small", F.col("rec.rating").alias("score"))
+        recs = recs.join(user_ids, "user_id_small").join(question_ids, "question_id_small").select("user_id", "question_id", "score")
         fresh = recs.join(seen, ["user_id", "question_id"], "left_anti")
         ranked = fresh.withColumn(
             "rank", F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "question_id"))
         ).where(F.col("rank") <= k)
         ranked = cut(ranked.join(ranked.groupBy("user_id").agg(F.count(F.lit(1)).alias("_got")), "user_id"))
         finished = ranked.where((F.col("_got") >= k) | F.lit(asked >= n_items))
-        done.append(finished.drop("_got"))
+        done.append(finished.select("user_id", "rank", "question_id", "score"))
         pending = cut(pending.join(finished.select("user_id").distinct(), "user_id", "left_anti"))
         if asked >= n_items or pending.limit(1).count() == 0:
             break
         extra *= 4
-    out = done[0]
-    for part in done[1:]:
-        out = out.unionByName(part)
+    out = reduce(DataFrame.unionByName, done)
     return out.select("user_id", F.col("rank").cast("bigint"), "question_id", F.col("score").cast("double"))

@@ -1,6 +1,6 @@
 """Approximate answers in bounded memory: distinct counts, heavy hitters, quantiles.
 
-* Distinct counts use Spark's HyperLogLog++ aggregate, merged map-side, so a
+* Distinct counts use Spark's HyperLogLog aggregates, merged map-side, so a
   question holding a third of all likes costs one small sketch per task.
 * Heavy hitters use mergeable Misra-Gries summaries: each partition keeps at
   most ``k`` counters while it streams its rows (Arrow batches, counted with
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from agora.functions.lineage import cut
 from agora.operators.metrics import counts_by, with_count
 
-# Relative standard deviation of the HyperLogLog++ sketches.
+# Relative standard deviation of the estimate over all users.
 DISTINCT_RSD = 0.01
+# Logarithm of the buckets of a question's sketch; the standard deviation is 0.8%.
+SKETCH_BITS = 14
 # Counters kept per partition by the heavy-hitter summary.
 HEAVY_COUNTERS = 2000
 # Heavy-hitter support: report ids with at least this share of all rows.
@@ -32,9 +34,12 @@ QUANTILES = (0.5, 0.9, 0.99, 0.999)
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_likers_per_question(likes: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct likers of each question id present in the likes table."""
-    return likes.groupBy("question_id").agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_likers"))
+def approx_distinct_likers_per_question(likes: DataFrame) -> DataFrame:
+    """Estimated distinct likers of each question id present in the likes table.
+
+    These sketches start as short lists, so questions with few likes take little memory.
+    """
+    return likes.groupBy("question_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)).cast("bigint").alias("approx_likers"))
 
 
 def approx_distinct_active_users(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora import schema as S
 from agora.functions.feeds import distinct_seq
+from agora.functions.lineage import cut
+from agora.functions.ranking import numbered, positions_within
 from agora.plans.saves import apply_saves
 
 
@@ -14,18 +16,23 @@ def question_history(questions: DataFrame, question_saves: DataFrame) -> DataFra
     """Every version that each question had, with the save that made it and the one that replaced it.
 
     A save that takes effect makes a version, even if no value changes.  Rows
-    of ``questions`` are first versions without a save.
+    of ``questions`` are first versions without a save.  Versions are numbered
+    on narrow rows and in parts, so a question with very many saves is no
+    problem; titles and bodies join at the end.
     """
     columns = S.data_columns("questions")
     made = apply_saves(questions, question_saves, "questions").writes
-    times = distinct_seq(question_saves).select("seq", "saved_at")
-    first = questions.select("id", *columns, *[F.lit(None).cast(t).alias(c) for c, t in (("batch_id", "long"), ("seq", "long"), ("saved_at", "timestamp"))])
-    versions = first.unionByName(made.join(times, "seq").select(*first.columns))
-    order = Window.partitionBy("id").orderBy(F.col("batch_id").asc_nulls_first(), "seq")
-    return versions.select(
-        "id", F.row_number().over(order).cast("long").alias("version"), "title", "body", "author_id", "seq", "saved_at",
-        F.lead("seq").over(order).alias("next_seq"),
-    )
+    # Saves by batch and seq; 0 stands for the rows of questions.
+    placed = numbered(made.select("id", "batch_id", "seq"), [F.col("batch_id"), F.col("seq")], "place")
+    first = questions.select("id", F.lit(None).cast("long").alias("seq"), F.lit(0).cast("long").alias("place"))
+    versions = cut(positions_within(first.unionByName(placed.select(*first.columns)), ["id"], "place", out="version").drop("place"))
+    replaced = versions.select("id", (F.col("version") - 1).alias("version"), F.col("seq").alias("next_seq"))
+    versions = versions.join(replaced, ["id", "version"], "left")
+
+    saved = made.select("seq", *columns).join(distinct_seq(question_saves).select("seq", "saved_at"), "seq")
+    out = ["id", "version", *columns, "seq", "saved_at", "next_seq"]
+    original = versions.where("seq IS NULL").join(questions, "id").withColumn("saved_at", F.lit(None).cast("timestamp"))
+    return original.select(*out).unionByName(versions.join(saved, "seq").select(*out))
 
 
 def follower_digest(

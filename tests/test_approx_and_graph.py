@@ -108,3 +108,20 @@ def test_suggestions_beat_popularity_on_held_out_follows(spark, data_dir):
                .limit(10).collect()]
     base = sum((u, q) in hidden for u in per_user["user_id"].unique() for q in popular)
     assert hits >= base
+
+
+def test_new_users_get_popular_questions_and_ids_may_be_large(spark):
+    # Made-up forum with ids beyond 32 bits: users 3 and 4 have done nothing but write.
+    big = 1 << 40
+    users = spark.createDataFrame([(big + i, "f", "l") for i in range(5)], S.USERS)
+    questions = spark.createDataFrame([(big + q, "t", "b", big + 3 if q in (1, 2) else big) for q in range(6)], S.QUESTIONS)
+    likes = spark.createDataFrame([(big + q, big + u) for u in range(3) for q in range(u, 4)], S.QUESTION_LIKES)
+    follows = spark.createDataFrame([(big + 3, big + 1)], S.QUESTION_FOLLOWS)
+    got = {}
+    for r in recommend.recommend_questions_to_follow(users, questions, follows, likes, k=3).orderBy("user_id", "rank").collect():
+        got.setdefault(r["user_id"] - big, []).append(r["question_id"] - big)
+    # Most engagement: question 3, then 2, 1, 0, and 4 and 5 with none.
+    assert got[4] == [3, 2, 1] and got[3] == [3, 0, 4]
+    assert set(got) == set(range(5)) and 3 not in got[1]
+    nothing = recommend.recommend_questions_to_follow(users, questions, follows.limit(0), likes.limit(0), k=2)
+    assert nothing.count() == 10
