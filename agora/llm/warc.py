@@ -17,12 +17,14 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.functions.joins import join_hot
 from agora.functions.lineage import work_folder
 from agora.llm.files import NewFile, locate
 from agora.llm.text import slices
@@ -70,18 +72,26 @@ def dechunked(body: bytes) -> bytes:
 def write_archives(captures: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Write one record per row of ``captures`` (record_key, target_uri, payload, refers_to); returns the archives' URIs.
 
-    A row with ``refers_to`` becomes a ``revisit`` without a body, any other a
-    ``response``.  A null payload is written as an empty one.
+    A row that refers to another becomes a ``revisit`` without a body, any other
+    a ``response``.  A row that refers to itself is one that others refer to;
+    its record id follows from its key and payload, so that they can name it.
+    A null payload is written as an empty one.  All records bear the time at
+    which this function was called.
     """
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def records(row: dict) -> Iterator[bytes]:
         payload = row["payload"] or b""
-        record_id = f"<urn:key:{row['record_key']}:{uuid.uuid4()}>"
+        sha1 = hashlib.sha1(payload)
+        shared_id = f"<urn:key:{row['refers_to']}:{sha1.hexdigest()}>"
+        is_shared = row["refers_to"] is not None and row["refers_to"] == row["record_key"]
+        record_id = shared_id if is_shared else f"<urn:key:{row['record_key']}:{uuid.uuid4()}>"
         uri = re.sub(r"\s", lambda m: f"%{ord(m[0]):02X}", row["target_uri"] or "") or None
-        digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        common = {"WARC-Record-ID": record_id, "WARC-Target-URI": uri, "WARC-Payload-Digest": digest, "Content-Type": "application/http; msgtype=response"}
-        if row["refers_to"] is not None:
+        digest = "sha1:" + base64.b32encode(sha1.digest()).decode()
+        common = {"WARC-Record-ID": record_id, "WARC-Date": date, "WARC-Target-URI": uri, "WARC-Payload-Digest": digest, "Content-Type": "application/http; msgtype=response"}
+        if row["refers_to"] is not None and not is_shared:
             head = f"HTTP/1.1 200 OK\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-            yield _record({"WARC-Type": "revisit", "WARC-Refers-To": f"<urn:key:{row['refers_to']}>", "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", **common}, head)
+            yield _record({"WARC-Type": "revisit", "WARC-Refers-To": shared_id, "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", **common}, head)
             return
         block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked(payload)
         if len(block) <= segment_bytes:
@@ -90,7 +100,7 @@ def write_archives(captures: DataFrame, folder: str, segment_bytes: int = SEGMEN
         yield _record({"WARC-Type": "response", "WARC-Segment-Number": 1, **common}, block[:segment_bytes])
         starts = range(segment_bytes, len(block), segment_bytes)
         for number, start in enumerate(starts, 2):
-            fields = {"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>", "WARC-Segment-Origin-ID": record_id, "WARC-Segment-Number": number}
+            fields = {"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>", "WARC-Date": date, "WARC-Segment-Origin-ID": record_id, "WARC-Segment-Number": number}
             if start == starts[-1]:
                 fields["WARC-Segment-Total-Length"] = len(block)
             yield _record(fields, block[start : start + segment_bytes])
@@ -210,15 +220,18 @@ def with_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     """Captures of ``pages`` (page_id, url, html) in which equal payloads are stored once.
 
     Among equal payloads of ``least_bytes`` or more, the row with the largest
-    page_id keeps its payload and the others refer to it.  Rows that repeat
-    this largest page_id all keep theirs.
+    page_id keeps its payload and the others refer to it.  If several rows have
+    this page_id, it does not tell which one is meant, so all rows keep theirs.
+    Rows with a null page_id never refer to another.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"))
     digest = F.sha1("payload")
-    groups = rows.where(F.octet_length("payload") >= least_bytes).select("page_id", digest.alias("digest")).groupBy("digest").agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    joined = rows.withColumn("digest", digest).join(groups, "digest", "left")
-    refers = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
+    groups = rows.where(F.octet_length("payload") >= least_bytes).where("page_id is not null").groupBy(digest.alias("digest"), "page_id").agg(F.count(F.lit(1)).alias("n"))
+    groups = groups.groupBy("digest").agg(F.max(F.struct("page_id", "n")).alias("first"), F.sum("n").alias("n")).where("n > 1 and first.n = 1").select("digest", "first.page_id")
+    # Many pages may have the same payload, such as an error page.
+    joined = join_hot(rows.withColumn("digest", digest), groups.withColumnRenamed("page_id", "first"), "digest", "page_id", "left")
+    refers = F.when(F.col("page_id").isNotNull(), F.col("first"))
     return joined.select(F.col("page_id").alias("record_key"), F.col("url").alias("target_uri"), "payload", refers.alias("refers_to"))
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 
+import numpy as np
 import pytest
 
 from agora.llm import host_trust, warc
@@ -45,6 +47,28 @@ def test_segments_are_joined_across_archives_and_gaps_are_reported(spark, pages,
     assert next(r["payload"] for r in got if ":key:2:" in r["record_id"]) == bytearray(("<p>é" * 30_000).encode())
 
 
+def test_every_record_has_a_date_and_every_revisit_names_a_record(pages, scratch):
+    archives = [r["uri"] for r in warc.write_archives(warc.with_revisits(pages), f"{scratch}/dated", segment_bytes=5000).collect()]
+    records = [r.split(b"\r\n\r\n")[0].decode() for uri in archives for r in gzip.decompress(read_file(uri)).split(b"WARC/1.1\r\n")[1:]]
+    fields = [dict(line.split(": ", 1) for line in r.split("\r\n")) for r in records]
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", f["WARC-Date"]) for f in fields)
+    responses = {f["WARC-Record-ID"]: f["WARC-Payload-Digest"] for f in fields if f["WARC-Type"] == "response"}
+    revisits = [f for f in fields if f["WARC-Type"] == "revisit"]
+    assert len(revisits) == 2 and all(responses[f["WARC-Refers-To"]] == f["WARC-Payload-Digest"] for f in revisits)
+    assert len({f["WARC-Record-ID"] for f in fields}) == len(fields)
+
+
+def test_archives_of_odd_pages(spark):
+    # Made-up pages: repeated rows and ids, null ids, and a column whose name the operator uses itself.
+    a, b = "a" * 70_000, "b" * 2000
+    rows = [(1, a), (2, a), (2, a), (3, b), (4, b), (None, b), (None, b), (5, None), (5, None)]
+    pages = spark.createDataFrame([(i, "http://x.org/", t, "clash") for i, t in rows], "page_id long, url string, html string, digest string")
+    got = sorted(((r["page_id"] or 0, r["payload_bytes"], r["record_type"], r["refers_to"], r["state"]) for r in warc.archived_pages(pages).collect()), key=str)
+    want = [(0, 2000, "response", None, "complete")] * 2 + [(1, 70_000, "response", None, "complete")] + [(2, 70_000, "response", None, "complete")] * 2
+    want += [(3, 2000, "revisit", 4, "complete"), (4, 2000, "response", None, "complete")] + [(5, 0, "response", None, "complete")] * 2
+    assert got == want
+
+
 def test_chunked_framing():
     for data in (b"", b"a", b"\r\n0\r\n\r\n" * 3000):
         assert warc.dechunked(warc.chunked(data, 7)) == data
@@ -74,6 +98,42 @@ def test_trust_follows_links_and_distrust_returns(spark):
     assert got == {1: "allow", 2: "block", 3: "allow", 4: "block", 5: "block", 6: "allow", None: "allow"}
 
 
+def test_scores_equal_a_dense_walk(spark):
+    draw = np.random.default_rng(5)
+    n, damping = 14, 0.85
+    weights = draw.integers(1, 4, (n, n)) * (draw.random((n, n)) < 0.15)
+    np.fill_diagonal(weights, 0)
+    start = np.zeros((n, 2))
+    start[:3, 0], start[3:5, 1] = 0.2, 0.2
+    edges = spark.createDataFrame([(str(i), str(j), int(weights[i, j])) for i, j in zip(*np.nonzero(weights), strict=True)], "src string, dst string, weight long")
+    seeds = spark.createDataFrame([(str(i), *map(float, start[i])) for i in range(5)], "host string, trust double, distrust double")
+    want = start.copy()
+    for _ in range(300):
+        moved = np.zeros_like(want)
+        for side, w in enumerate((weights, weights.T)):
+            out = w.sum(axis=1)
+            moved[:, side] = np.divide(want[:, side], out, out=np.zeros(n), where=out > 0) @ w
+            moved[:, side] += want[out == 0, side].sum() * start[:, side] / start[:, side].sum()
+        want = damping * moved + (1 - damping) * start
+    got = {int(r["host"]): (r["trust"], r["distrust"]) for r in host_trust.spread(edges, seeds, damping).collect()}
+    assert np.allclose([got.get(i, (0, 0)) for i in range(n)], want, atol=1e-5)
+
+
+def test_many_trusted_links_outweigh_a_bad_one(spark):
+    # Made-up sites: a hub that 20 of 60 trusted sites link to, with one bad link among 50, and a site with mostly bad ones.
+    link = lambda *hosts: " ".join(f'<a href="http://{h}/">x</a>' for h in hosts)
+    rows = [(i, f"http://site{i}.com/", link("hub.org") if i < 20 else "") for i in range(60)]
+    bad = [f"bad{i}.net" for i in range(5)]
+    rows += [(100 + i, f"http://{h}/es/", "") for i, h in enumerate(bad)]
+    rows += [(200, "http://hub.org/", link(bad[0], *[f"other{i}.org" for i in range(49)])), (201, "http://shady.org/", link(*bad, "other1.org"))]
+    rows += [(200, "http://hub.org/", link(bad[0]))]
+    pages = spark.createDataFrame([(*r, "clash", 1.0) for r in rows], "page_id long, url string, html string, host string, trust double")
+    got = host_trust.judge_pages(pages).collect()
+    assert len(got) == len(rows)
+    assert {r["verdict"] for r in got if r["host"] == "hub.org"} == {"allow"}
+    assert {r["verdict"] for r in got if r["host"] == "shady.org"} == {"block"}
+
+
 def test_no_pages(spark):
     empty = spark.createDataFrame([], "page_id long, url string, html string")
     assert host_trust.judge_pages(empty).count() == 0
