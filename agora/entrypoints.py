@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from agora import schema as S
 from agora.functions.lineage import work_folder
-from agora.plans import cleaning, history, jobs
-from agora.plans import import_fixes
+from agora.plans import cleaning, history, import_fixes, jobs, rechecks
 from agora.plans import refresh as refreshing
 from agora.plans.rejections import rejected_save_batches as _rejected
 from agora.plans.rejections import save_batch_audit as _audit
@@ -356,6 +355,11 @@ def refresh_changes(spark: SparkSession, root: str, store: str | None = None) ->
     return refreshing.refresh_changes(spark, root, store or work_folder(spark, "refresh_changes"))
 
 
+def refreshed_forum_report(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Refresh the forum and report its integrity, checking only what changed since the last report in ``store``."""
+    return rechecks.refresh_report(spark, root, store or work_folder(spark, "refreshed_forum_report"))
+
+
 def merge_reposted_questions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     return cleaning.merge_reposted_questions(spark, root, store or work_folder(spark, "merge_reposted_questions"))
 

@@ -59,12 +59,16 @@ def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 def orphans(tables: dict[str, DataFrame], table: str, column: str, parent: str) -> DataFrame:
     """Rows of ``table`` whose non-NULL ``column`` names no id of ``parent``."""
-    df = tables[table]
+    return orphan_rows(tables[table], table, column, tables[parent])
+
+
+def orphan_rows(df: DataFrame, table: str, column: str, parents: DataFrame) -> DataFrame:
+    """The same for some rows of ``table``: table_name, column_name, row_id and value."""
     row_id = F.col("id") if "id" in df.columns else F.lit(None).cast("bigint")
     # What tells the rows of one value apart: their id, or the other end of a link.
     other = next(c for c in ("id", "user_id", "question_id") if c in df.columns and c != column)
     refs = df.where(F.col(column).isNotNull()).select(row_id.alias("row_id"), F.col(column).alias("value"), F.col(other).alias("_other"))
-    known = tables[parent].select(F.col("id").alias("value"))
+    known = parents.select(F.col("id").alias("value"))
     return join_hot(refs, known, "value", "_other", "left_anti").select(
         F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "row_id", "value"
     )
