@@ -17,7 +17,7 @@ from agora.plans.rejections import rejected_save_batches as _rejected
 from agora.plans.rejections import save_batch_audit as _audit
 from agora.streaming import links as stream_links
 from agora.streaming import saves as stream_saves
-from agora.operators import graph, integrity, links, lookups, metrics, names, reading, recommend, relations, sketches, threads
+from agora.operators import graph, integrity, links, lookups, metrics, names, reading, recommend, relations, retention, sketches, threads
 from agora.sources import read_table
 
 
@@ -378,6 +378,10 @@ def follower_digest(spark: SparkSession, root: str) -> DataFrame:
     return history.follower_digest(*_t(spark, root, "users", "questions", "replies", "question_follows", "reply_saves"))
 
 
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    return retention.user_retention(*_t(spark, root, "question_saves", "reply_saves", "link_appends"))
+
+
 # Approximate answers, graph rank and suggestions --------------------------
 
 def approx_distinct_likers_per_question(spark: SparkSession, root: str) -> DataFrame:

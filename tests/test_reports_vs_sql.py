@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from agora import entrypoints as E
-from agora.operators import integrity, links, lookups, metrics, names, relations, threads
+from agora.operators import integrity, links, lookups, metrics, names, relations, retention, threads
 from agora.plans import cleaning
 from tests.helpers import assert_same_rows, duck
 
@@ -59,6 +59,7 @@ CASES = [
     (E.first_responders, threads.FIRST_RESPONDERS_SQL, True),
     (E.reply_thread_roots, threads.REPLY_THREAD_ROOTS_SQL, False),
     (E.reply_subtree_sizes, threads.REPLY_SUBTREE_SIZES_SQL, False),
+    (E.user_retention, retention.USER_RETENTION_SQL, False),
     (E.merge_reposted_questions, cleaning.MERGE_REPOSTED_QUESTIONS_SQL, False),
     (E.enforce_foreign_keys, cleaning.ENFORCE_FOREIGN_KEYS_SQL, False),
 ]
