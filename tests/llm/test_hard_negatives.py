@@ -18,7 +18,7 @@ def full_search(rows, every, n_positives=5, n_negatives=3):
     for i, a, label in rows:
         if i % every:
             continue
-        scored = sorted((-sum(x * y for x, y in zip(a, v)), j, other) for j, v, other in rows)  # noqa: B905
+        scored = sorted((-sum(x * y for x, y in zip(a, v)), j, other) for j, v, other in rows)
         for p, j, _ in [s for s in scored if s[2] == label and s[1] != i][:n_positives]:
             hard = [s for s in scored if s[2] != label and 50 * -p <= 100 * -s[0] <= 95 * -p][:n_negatives]
             out += [(i, j, k, n, -p, -s) for k, (s, n, _) in enumerate(hard, 1)]
