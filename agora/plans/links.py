@@ -8,7 +8,6 @@ or repeated under a new seq, is a real repeat and is appended again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from agora.functions.feeds import distinct_seq
 from agora.operators.names import links

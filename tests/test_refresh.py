@@ -79,7 +79,7 @@ def test_changes_lead_from_the_old_tables_to_the_new_ones(spark, forum):
     want = Counter()
     for table in S.STATE_TABLES:
         references = sorted(((c, target) for of, c, target in S.FOREIGN_KEYS if of == table), key=lambda r: S.SCHEMAS[table].names.index(r[0]))
-        broken = lambda row: tuple(c for c, target in references if _none(row[c]) is not None and row[c] not in ids[target])  # noqa: B023
+        broken = lambda row: tuple(c for c, target in references if _none(row[c]) is not None and row[c] not in ids[target])
         if table in S.LINK_TABLES:
             for (question, user), n in (rows_of(new[table]) - rows_of(old[table])).items():
                 want[table, "inserted", None, question, user, None, broken({"question_id": question, "user_id": user})] += n

@@ -11,7 +11,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from agora import entrypoints as E
-from agora import schema as S
 from agora.plans.saves import apply_saves
 from agora.sources import read_table
 from agora.streaming import links as stream_links
