@@ -17,7 +17,9 @@ from agora.plans.rejections import rejected_save_batches as _rejected
 from agora.plans.rejections import save_batch_audit as _audit
 from agora.streaming import links as stream_links
 from agora.streaming import saves as stream_saves
-from agora.operators import graph, integrity, links, lookups, metrics, names, reading, recommend, relations, retention, sketches, threads
+from agora.operators import (
+    community, graph, integrity, links, lookups, metrics, names, reading, recommend, relations, retention, search, sketches, threads,
+)
 from agora.sources import read_table
 
 
@@ -382,6 +384,14 @@ def user_retention(spark: SparkSession, root: str) -> DataFrame:
     return retention.user_retention(*_t(spark, root, "question_saves", "reply_saves", "link_appends"))
 
 
+def community_core(spark: SparkSession, root: str) -> DataFrame:
+    return community.community_core(*_t(spark, root, "users", "questions", "replies"))
+
+
+def forum_search_index(spark: SparkSession, root: str) -> DataFrame:
+    return search.forum_search_index(*_t(spark, root, "questions", "replies"))
+
+
 # Approximate answers, graph rank and suggestions --------------------------
 
 def approx_distinct_likers_per_question(spark: SparkSession, root: str) -> DataFrame:
