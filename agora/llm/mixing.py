@@ -1,19 +1,23 @@
 """Mixing sources to target weights, in fixed-length blocks of words.
 
 The documents of a source are laid end to end in a pseudorandom order and cut
-into blocks.  Each source gets as many slots in the mix as its target asks
-for.  Slots are dealt to the output shards at random: the source counts of a
-shard are a multinomial draw, given that all shards together meet the
-targets.  A pseudorandom permutation of each source's block numbers says which
-block fills a slot; once all are used, it starts over.
+into blocks.  The mix consists of shards with a fixed number of slots.  How many
+slots of a shard each source gets is a multinomial draw, given that all shards
+together meet the targets.  A pseudorandom permutation of each source's block
+numbers says which block fills a slot; once all are used, it starts over.
 
-Everything is a join or a sum over narrow rows.  A source that holds a third
+Tasks draw the counts of different shards without knowing each other's: the
+slots of all shards are halved again and again, with a random draw that depends
+only on the half, until one shard is left.
+
+Everything else is a join or a sum over narrow rows.  A source that holds a third
 of all rows is laid out in many buckets, and its slots are made in many tasks.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,9 +31,9 @@ BLOCK_WORDS = 256
 SHARD_SLOTS = 4096
 MOST_REPEATS = 3
 
-# Documents in a bucket of the layout, and slots made by one row, on average.
+# Documents in a bucket of the layout, on average, and shards that one row makes.
 BUCKET_DOCS = 5000
-SLOT_RUN = 50_000
+SHARD_RUN = 16
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats: int = MOST_REPEATS) -> DataFrame:
@@ -90,49 +94,119 @@ def permuted(index: np.ndarray, length: np.ndarray, seed: np.ndarray) -> np.ndar
     return out.astype(np.int64)
 
 
-def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, seed: int = 0) -> DataFrame:
-    """The slots of the mix: shard, place in the shard's order, source_no and block."""
-    t = targets.where("source_size > 0").withColumn("n_blocks", F.ceil(F.col("source_size") / block_words))
-    t = t.withColumn("n_slots", F.round(F.col("target") * F.col("n_blocks") / F.col("source_size")).cast("long"))
-    everything = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    t = t.withColumn("n_shards", F.ceil(F.sum("n_slots").over(everything) / shard_slots)).where("n_slots > 0")
-    runs = t.select("source_no", "n_blocks", "n_slots", "n_shards", F.explode(F.expr(f"sequence(0, (n_slots - 1) div {SLOT_RUN})")).alias("run")).repartition("source_no", "run")
-    slots = runs.select("source_no", "n_blocks", "n_shards", F.explode(F.expr(f"sequence(run * {SLOT_RUN}, least((run + 1) * {SLOT_RUN}, n_slots) - 1)")).alias("slot"))
+def drawn(counts: np.ndarray, n: int, draw: np.random.Generator) -> np.ndarray:
+    """How many of ``n`` slots taken at random are of each source, where ``counts`` slots are."""
+    out, rest = np.zeros_like(counts), int(counts.sum())
+    for i, held in enumerate(counts.tolist()):
+        rest -= held
+        if held + rest < 1_000_000_000:
+            out[i] = draw.hypergeometric(held, rest, n)
+        else:
+            # Beyond numpy's range, a normal draw of the same mean and spread.
+            share, left = held / (held + rest), (held + rest - n) / (held + rest - 1)
+            near = round(draw.normal(n * share, (n * share * (1 - share) * left) ** 0.5))
+            out[i] = min(max(near, n - rest, 0), held, n)
+        n -= int(out[i])
+    return out
 
-    @F.pandas_udf("long")
-    def block(slot: pd.Series, n_blocks: pd.Series, source_no: pd.Series) -> pd.Series:
-        n = n_blocks.to_numpy()
-        return pd.Series(permuted(slot.to_numpy() % n, n, source_no.to_numpy() + 1000 * seed))
 
-    deal = F.xxhash64("source_no", "slot", F.lit(seed))
-    return slots.select(F.pmod(deal, "n_shards").alias("shard"), deal.alias("place"), "source_no", block("slot", "n_blocks", "source_no").alias("block"))
+def shard_counts(counts: np.ndarray, n_shards: int, first: int, last: int, shard_slots: int = SHARD_SLOTS, seed: int = 0) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For the shards from ``first`` to ``last``: the shard, the slots that each source has in earlier shards, and those in this one.
 
+    ``counts`` are the slots of the sources in all ``n_shards`` shards.  All
+    shards but the last are full.
+    """
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats: int = MOST_REPEATS, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
-    """What a mix takes of each document of ``docs`` (doc_id, text, source).
+    def halves(low: int, high: int, before: np.ndarray, held: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        if low > last or high < first:
+            return
+        if low == high:
+            yield low, before, held
+            return
+        middle = (low + high) // 2
+        lower = drawn(held, (middle - low + 1) * shard_slots, np.random.default_rng([seed, low, high]))
+        yield from halves(low, middle, before, lower)
+        yield from halves(middle + 1, high, before + lower, held - lower)
 
-    Returns doc_id, digest (of the text), size, source_size, target, taken and
-    ``parts``: the runs of the document's words that lie in one block each,
-    with the first word, the number of words, and how often they are taken.
-    Documents without words have size 0 and no parts.  Reruns agree.
+    yield from halves(0, n_shards - 1, np.zeros_like(counts), counts)
+
+
+def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, seed: int = 0) -> DataFrame:
+    """The slots of the mix: shard, place in the shard's order, source_no and block.
+
+    The list of sources goes to every task that makes shards.
     """
+    t = targets.where("source_size > 0").withColumn("n_blocks", F.ceil(F.col("source_size") / block_words))
+    t = t.withColumn("n_slots", F.round(F.col("target") * F.col("n_blocks") / F.col("source_size")).cast("long")).where("n_slots > 0")
+    sources = t.agg(F.array_sort(F.collect_list(F.struct("source_no", "n_slots", "n_blocks"))).alias("sources"), F.ceil(F.sum("n_slots") / shard_slots).alias("n_shards"))
+    runs = sources.where("n_shards > 0").withColumn("run", F.explode(F.expr(f"sequence(0, (n_shards - 1) div {SHARD_RUN})"))).repartition("run")
+
+    def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                source_no, n_slots, n_blocks = (np.array([s[c] for s in row.sources], dtype=np.int64) for c in ("source_no", "n_slots", "n_blocks"))
+                for shard, before, held in shard_counts(n_slots, row.n_shards, row.run * SHARD_RUN, (row.run + 1) * SHARD_RUN - 1, shard_slots, seed):
+                    of = np.repeat(np.arange(len(held)), held)
+                    slot = np.arange(len(of)) - np.repeat(np.cumsum(held) - held, held) + before[of]
+                    block = permuted(slot % n_blocks[of], n_blocks[of], source_no[of] + 1000 * seed)
+                    place = np.random.default_rng([seed, shard]).permutation(len(of))
+                    yield pd.DataFrame({"shard": shard, "place": place, "source_no": source_no[of], "block": block})
+
+    return runs.mapInPandas(shards, "shard long, place long, source_no long, block long")
+
+
+def _blocks_and_slots(docs: DataFrame, weights: tuple[int, ...], most_repeats: int, block_words: int, shard_slots: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The runs of each document's words by the block they lie in, and the slots of the mix."""
     sizes = cut(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), n_words(F.col("text")).alias("size"), F.xxhash64("text").alias("digest")))
     targets = cut(source_targets(sizes, weights, most_repeats))
-    placed = lay_out(sizes, targets)
     b = block_words
-    pieces = placed.withColumn("block", F.explode_outer(F.expr(f"case when size > 0 then sequence(start div {b}, (start + size - 1) div {b}) end")))
+    runs = lay_out(sizes, targets).withColumn("block", F.explode_outer(F.expr(f"case when size > 0 then sequence(start div {b}, (start + size - 1) div {b}) end")))
     first = F.greatest(F.col("block") * b - F.col("start"), F.lit(0))
     words = F.least((F.col("block") + 1) * b - F.col("start"), F.col("size")) - first
-    takes = draw_slots(targets, b, seed=seed).groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
-    part = F.struct(first.alias("first"), words.alias("words"), F.coalesce("times", F.lit(0)).alias("times"))
+    return runs.withColumns({"first": first, "words": words}), draw_slots(targets, b, shard_slots, seed)
+
+
+def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats: int = MOST_REPEATS, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, seed: int = 0) -> DataFrame:
+    """What the shards of a mix take of each document of ``docs`` (doc_id, text, source).
+
+    Returns doc_id, digest (of the text), size, source_size, target, taken and
+    ``parts``: the runs of the document's words that lie in one block each,
+    with the first word, the number of words, and how often they are taken.
+    Documents without words have size 0 and no parts.  Reruns agree.
+    """
+    runs, slots = _blocks_and_slots(docs, weights, most_repeats, block_words, shard_slots, seed)
+    document = ["source_no", "bucket", "row", "doc_id", "digest", "size", "source_size", "target"]
+    filled = runs.join(slots, ["source_no", "block"], "left").groupBy(*document, "block", "first", "words").agg(F.count("shard").alias("times"))
     return (
-        pieces.join(takes, ["source_no", "block"], "left")
-        .groupBy("source_no", "bucket", "row", "doc_id", "digest", "size", "source_size", "target")
-        .agg(F.coalesce(F.sum(words * F.col("times")), F.lit(0)).alias("taken"), F.array_sort(F.collect_list(F.when(F.col("size") > 0, part))).alias("parts"))
+        filled.groupBy(*document)
+        .agg(F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).alias("taken"), F.array_sort(F.collect_list(F.when(F.col("size") > 0, F.struct("first", "words", "times")))).alias("parts"))
         .select("doc_id", "digest", "size", "source_size", "target", "taken", "parts")
     )
 
 
+def mixed_shards(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats: int = MOST_REPEATS, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, seed: int = 0) -> DataFrame:
+    """The shards of the mix, ready to train on: shard, place, source and text of every block.
+
+    A block's documents follow each other, divided by line ends.  Only a
+    source's last block has fewer than ``block_words`` words.
+    """
+    runs, slots = _blocks_and_slots(docs, weights, most_repeats, block_words, shard_slots, seed)
+    run = F.struct("source_no", "source", "block", (F.col("start") + F.col("first")).alias("at"), "first", "words")
+    # Rows that repeat doc_id and text lie in different blocks; one copy of the text serves them all.
+    wanted = runs.where("size > 0").groupBy("doc_id", "digest").agg(F.collect_list(run).alias("runs"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("_doc"), F.xxhash64("text").alias("_of"), "text").groupBy("_doc", "_of").agg(F.first("text").alias("text"))
+
+    @F.pandas_udf("array<string>")
+    def cut_out(texts: pd.Series, runs: pd.Series) -> pd.Series:
+        return pd.Series([runs_in(t, [(r["first"], r["words"]) for r in rs]) for t, rs in zip(texts, runs, strict=True)], dtype=object)
+
+    pieces = texts.join(wanted, F.col("_doc").eqNullSafe(F.col("doc_id")) & (F.col("_of") == F.col("digest")))
+    pieces = pieces.select(F.explode(F.arrays_zip("runs", cut_out("text", "runs").alias("texts"))).alias("p")).select("p.runs.*", F.col("p.texts").alias("text"))
+    inside = F.array_sort(F.collect_list(F.struct("at", "text")))
+    blocks = pieces.groupBy("source_no", "block").agg(F.first("source").alias("source"), F.array_join(inside["text"], "\n").alias("text"))
+    return slots.join(blocks, ["source_no", "block"]).select("shard", "place", "source", "text")
+
+
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix as documents with the columns of ``docs``.
 
@@ -157,16 +231,20 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 
-def words_of(text: str, runs: list[tuple[int, int]]) -> str:
-    """The given runs of words (first, number) of a text, with the white space between their words."""
+def runs_in(text: str, runs: list[tuple[int, int]]) -> list[str]:
+    """The text of each run of words (first, number), with the white space between its words."""
     spans = [m.span() for m in re.finditer(WORD_PATTERN, text)]
-    joined: list[list[int]] = []
+    return [text[spans[first][0] : spans[first + n - 1][1]] for first, n in runs]
+
+
+def words_of(text: str, runs: list[tuple[int, int]]) -> str:
+    """The given runs of words of a text as one text; runs that follow each other keep the white space between them."""
+    joined: list[tuple[int, int]] = []
     for first, n in runs:
-        if joined and joined[-1][1] == first:
-            joined[-1][1] = first + n
-        else:
-            joined.append([first, first + n])
-    return "\n".join(text[spans[a][0] : spans[b - 1][1]] for a, b in joined)
+        if joined and sum(joined[-1]) == first:
+            first, n = joined[-1][0], joined.pop()[1] + n
+        joined.append((first, n))
+    return "\n".join(runs_in(text, joined))
 
 
 def mixed_sizes(docs: DataFrame) -> DataFrame:

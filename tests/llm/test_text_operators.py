@@ -280,6 +280,35 @@ def test_mixed_documents_hold_the_words_taken(docs):
     assert sum(len(WORD.findall(r["text"])) for r in mixed.collect()) == taken
 
 
+def test_shard_counts_are_draws_that_meet_the_totals():
+    counts = np.array([700, 0, 200, 60])
+    shards = list(mixing.shard_counts(counts, 10, 0, 9, 100))
+    drawn = np.array([held for _, _, held in shards])
+    assert (drawn.sum(axis=0) == counts).all() and drawn.sum(axis=1).tolist() == [100] * 9 + [60]
+    assert all((before == drawn[:i].sum(axis=0)).all() for i, before, _ in shards)
+    assert len(set(drawn[:9, 0].tolist())) > 3
+    # Tasks that make other shards agree.
+    some = list(mixing.shard_counts(counts, 10, 4, 6, 100))
+    assert [(i, held.tolist()) for i, _, held in some] == [(i, drawn[i].tolist()) for i in (4, 5, 6)]
+    # As even as independent draws: the spread of a hypergeometric count.
+    many = np.array([h for _, _, h in mixing.shard_counts(np.array([30_000, 70_000]), 1000, 0, 999, 100)])[:, 0]
+    assert many.mean() == 30 and 4.1 < many.std() < 5.1
+    huge = mixing.drawn(np.array([3, 6, 1]) * 10**12, 5 * 10**12, np.random.default_rng(0))
+    assert huge.sum() == 5 * 10**12 and abs(huge / 10**12 - [1.5, 3, 0.5]).max() < 1e-4
+
+
+def test_shards_hold_the_words_taken(odd):
+    rows = mixing.mixed_shards(odd, block_words=16, shard_slots=50).collect()
+    sizes = Counter(r["shard"] for r in rows)
+    assert all(sizes[i] == 50 for i in range(len(sizes) - 1)) and sizes[len(sizes) - 1] <= 50
+    assert {(r["shard"], r["place"]) for r in rows} == {(i, k) for i, n in sizes.items() for k in range(n)}
+    assert max(len(WORD.findall(r["text"])) for r in rows) == 16
+    taken = Counter(w for r in rows for w in WORD.findall(r["text"]))
+    texts = {(r["doc_id"], r["text"]): WORD.findall(r["text"] or "") for r in odd.collect()}
+    assert taken.total() == sum(r["taken"] for r in mixing.mix(odd, block_words=16, shard_slots=50).collect())
+    assert set(taken) <= {w for words in texts.values() for w in words}
+
+
 def operators(tokenizer, benchmark, labels):
     return {
         "outliers": outliers.judge_documents, "perplexity": class_ngrams.scored_documents, "near copies": near_copies.near_copy_groups,
