@@ -139,7 +139,9 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
     t = targets.where("source_size > 0").withColumn("n_blocks", F.ceil(F.col("source_size") / block_words))
     t = t.withColumn("n_slots", F.round(F.col("target") * F.col("n_blocks") / F.col("source_size")).cast("long")).where("n_slots > 0")
     sources = t.agg(F.array_sort(F.collect_list(F.struct("source_no", "n_slots", "n_blocks"))).alias("sources"), F.ceil(F.sum("n_slots") / shard_slots).alias("n_shards"))
-    runs = sources.where("n_shards > 0").withColumn("run", F.explode(F.expr(f"sequence(0, (n_shards - 1) div {SHARD_RUN})"))).repartition("run")
+    runs = sources.where("n_shards > 0").withColumn("run", F.explode(F.expr(f"sequence(0, (n_shards - 1) div {SHARD_RUN})")))
+    # The rows are few and small, but stand for many slots: with a number given, Spark does not merge them into one task.
+    runs = runs.repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "run")
 
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
