@@ -37,6 +37,11 @@ KEPT = 150_000
 JOINED = 100
 
 
+def blank_at(texts: pa.Array, place: int) -> np.ndarray:
+    """Whether each text has white space at a place, counted from its end if negative."""
+    return pc.utf8_is_space(pc.utf8_slice_codeunits(texts, place, place + 1 or None)).to_numpy(zero_copy_only=False)
+
+
 class _Known(dict):
     """Numbers pieces in the order of their first lookup and lists the new ones."""
 
@@ -100,7 +105,8 @@ class PieceEncoder:
         The tokenizer is slow on many short texts, so pieces that it splits from
         each other anyway are joined; bytes then tell whose ids are whose.
         """
-        plain = np.array([p[:1] == " " and not p[1:2].isspace() and not p[-1].isspace() for p in pieces], dtype=bool)
+        listed = pa.array(pieces, pa.string())
+        plain = pc.starts_with(listed, " ").to_numpy(zero_copy_only=False) & ~blank_at(listed, 1) & ~blank_at(listed, -1)
         begins = np.arange(len(pieces)) % JOINED == 0
         begins[1:] |= ~(plain[1:] & plain[:-1])
         bounds = [*np.flatnonzero(begins).tolist(), len(pieces)]
@@ -108,7 +114,7 @@ class PieceEncoder:
         got = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = np.concatenate([np.array(e.ids, dtype=np.uint32) for e in got])
         token_ends = np.cumsum(self.token_bytes[ids])
-        piece_ends = np.cumsum(pc.binary_length(pa.array(pieces, pa.string())).to_numpy(), dtype=np.int64)
+        piece_ends = np.cumsum(pc.binary_length(listed).to_numpy(), dtype=np.int64)
         ends = np.searchsorted(token_ends, piece_ends, side="right")
         return ids, np.diff(ends, prepend=0)
 
@@ -119,8 +125,8 @@ class PieceEncoder:
         words, word = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         starts = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
         # A word stays with the one before it if either has white space, or nothing, at the blank between them.
-        opens = np.array([not w or w[0].isspace() for w in words], dtype=bool)
-        closes = np.array([not w or w[-1].isspace() for w in words], dtype=bool)
+        empty = pc.equal(coded.dictionary, "").to_numpy(zero_copy_only=False)
+        opens, closes = empty | blank_at(coded.dictionary, 0), empty | blank_at(coded.dictionary, -1)
         cut = np.ones(len(word) + 1, dtype=bool)
         cut[1:-1] = ~(closes[word[:-1]] | opens[word[1:]])
         cut[starts] = True
