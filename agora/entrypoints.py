@@ -18,7 +18,8 @@ from agora.plans.rejections import save_batch_audit as _audit
 from agora.streaming import links as stream_links
 from agora.streaming import saves as stream_saves
 from agora.operators import (
-    community, graph, integrity, links, lookups, metrics, names, reading, recommend, relations, retention, search, sketches, threads,
+    answerers, community, graph, integrity, links, lookups, metrics, names, reading, recommend, relations, retention, search,
+    sketches, threads,
 )
 from agora.sources import read_table
 
@@ -422,6 +423,10 @@ def recommend_questions_to_follow(spark: SparkSession, root: str, k: int = 10) -
     )
 
 
+def suggest_answerers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return answerers.suggest_answerers(*_t(spark, root, "users", "questions", "replies", "question_likes"), k)
+
+
 # Streams -----------------------------------------------------------------
 # Each runs over all input available now and returns the state it committed to
 # ``store``, where a later run goes on.
