@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from agora.llm.text import n_words
 from agora.llm.words import hash_words, mixed, runs_of
 
 LEAST_WORDS = 5
@@ -93,6 +94,14 @@ class LeakFinder:
         words = hash_words(texts)
         self.words = [words.hashes[a:b] for a, b in zip(words.starts[:-1], words.starts[1:], strict=True)]
         by_length = defaultdict(list)
+        # Passages too short for an edit: the hash of each, in order, and the passage.
+        self.short = []
+        for n in range(1, LEAST_WORDS):
+            members = np.array([i for i, w in enumerate(self.words) if len(w) == n], dtype=np.int64)
+            if len(members):
+                keys = np.array([runs_of(self.words[i], n)[0] for i in members], dtype=np.uint64)
+                order = np.argsort(keys, kind="stable")
+                self.short.append((n, keys[order], members[order]))
         for i, w in enumerate(self.words):
             if len(w) >= LEAST_WORDS:
                 by_length[int(2 * math.log2(len(w) / LEAST_WORDS) + 1e-9)].append(i)
@@ -115,6 +124,8 @@ class LeakFinder:
         out: list[list[dict]] = [[] for _ in texts]
         found = hash_words(texts)
         words = found.hashes
+        for n, keys, members in self.short:
+            self._find_short(n, keys, members, words, found.starts, out)
         if not len(self.pairs) or not len(words):
             return out
         pairs = runs_of(words, 2)
@@ -137,6 +148,15 @@ class LeakFinder:
             self._verify(sorted(hits), words, found.starts, out)
         return out
 
+    def _find_short(self, n: int, keys: np.ndarray, members: np.ndarray, words: np.ndarray, texts: np.ndarray, out: list[list[dict]]) -> None:
+        """Add every place where a passage of ``n`` words stands unchanged."""
+        runs = runs_of(words, n)
+        low, high = np.searchsorted(keys, runs, "left"), np.searchsorted(keys, runs, "right")
+        for start in np.flatnonzero(high > low).tolist():
+            doc = int(np.searchsorted(texts, start, side="right")) - 1
+            if start + n <= texts[doc + 1]:
+                out[doc] += [{"item_id": self.ids[i], "distance": 0, "first_word": start - int(texts[doc]), "n_words": n} for i in members[low[start] : high[start]].tolist()]
+
     def _met(self, words: np.ndarray, starts: np.ndarray, n_steps: int, known: np.ndarray, items: np.ndarray) -> Iterator[tuple[int, int]]:
         """Passages and the ``starts`` in ``words`` from where a walk leads to the same key."""
         for some in np.array_split(starts, len(starts) // 4096 + 1):
@@ -187,9 +207,12 @@ def leaks_in(text: Column, finder: LeakFinder, docs: DataFrame) -> Column:
     return search(text.cast("string"))
 
 
-def finders(benchmark: DataFrame, similarity: float = 0.8, missed: float = MISSED) -> Iterator[LeakFinder]:
-    """Finders for ``benchmark`` (item_id, text), each of about 20,000 items, so that any number of items can be searched in turn."""
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("text is not null")
+def finders(benchmark: DataFrame, similarity: float = 0.8, missed: float = MISSED, least_words: int = 1) -> Iterator[LeakFinder]:
+    """Finders for ``benchmark`` (item_id, text), each of about 20,000 items, so that any number of items can be searched in turn.
+
+    Items of fewer than ``least_words`` words are left out.
+    """
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where(n_words(F.col("text")) >= least_words)
     n_blocks = items.count() // BLOCK_ITEMS + 1
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).orderBy("item_id", "text").toArrow()
@@ -199,9 +222,10 @@ def finders(benchmark: DataFrame, similarity: float = 0.8, missed: float = MISSE
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, missed: float = MISSED) -> DataFrame:
     """One row per benchmark passage found in a document: doc_id, item_id, distance, first_word and n_words.
 
-    At most a fifth of a passage's words may be edited.  Passages of fewer
-    than five words, null and empty texts match nothing.  Repeated rows are
-    reported each.
+    At most a fifth of a passage's words may be edited, so passages of fewer
+    than five words must stand unchanged.  Null and empty texts match nothing.
+    Repeated rows are reported each.  Places of a longer passage that lie close
+    together are reported once, by the best of them.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     out = None
@@ -211,8 +235,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, m
     return out
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, missed: float = MISSED) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage, with all their columns."""
-    for finder in finders(benchmark, similarity, missed):
+def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, missed: float = MISSED, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark passage, with all their columns.
+
+    A few words in a row are found in many texts by chance, so passages of
+    fewer than ``least_words`` words remove nothing.
+    """
+    for finder in finders(benchmark, similarity, missed, least_words):
         docs = docs.where(F.size(leaks_in(F.col("text"), finder, docs)) == 0)
     return docs

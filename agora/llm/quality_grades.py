@@ -36,7 +36,7 @@ class _Features(dict):
     """Feature numbers of words: one for the word in lower case without marks around it, one for its first letters, one for its shape."""
 
     def __missing__(self, word: bytes) -> tuple[int, int, int]:
-        shape = word[:64]
+        shape = word
         for pattern, letter in _SHAPES:
             shape = pattern.sub(letter, shape)
         mask = (1 << FEATURE_BITS) - 1

@@ -122,7 +122,8 @@ def test_leaks_are_found_in_spite_of_edits(spark, docs, texts):
     found = leaks.find_leaks(frame(spark, holders), benchmark).where("item_id is not null").collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i // 2) for i in range(8)}
     assert all(r["distance"] == 0 and r["n_words"] == len(items[r["item_id"]].split()) for r in found if r["doc_id"] % 2 == 0)
-    assert leaks.find_leaks(docs, benchmark).count() == 0
+    # Only the passage of two words stands in these documents.
+    assert [(texts[r["doc_id"]], r["item_id"]) for r in leaks.find_leaks(docs, benchmark).collect()] == [("One two three", 10)]
     assert leaks.without_leaks(docs, benchmark).count() == len(texts)
 
 
@@ -280,6 +281,15 @@ def test_mixed_documents_hold_the_words_taken(docs):
     assert sum(len(WORD.findall(r["text"])) for r in mixed.collect()) == taken
 
 
+def test_short_passages_are_found_unchanged(spark):
+    docs = spark.createDataFrame([(1, "Red fish, blue fish swim"), (1, "blue"), (None, "red fish,"), (4, "fish swim red"), (5, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "red FISH,"), (8, "Blue"), (9, "fish swim"), (9, "swim blue"), (10, " "), (11, None)], "item_id long, text string")
+    got = Counter((r["doc_id"], r["item_id"], r["first_word"], r["n_words"]) for r in leaks.find_leaks(docs, benchmark).collect())
+    assert got == Counter([(1, 7, 0, 2), (1, 8, 2, 1), (1, 9, 3, 2), (1, 8, 0, 1), (None, 7, 0, 2), (4, 9, 0, 2)])
+    assert leaks.without_leaks(docs, benchmark).count() == 5
+    assert {r["doc_id"] for r in leaks.without_leaks(docs, benchmark, least_words=2).collect()} == {1, 5}
+
+
 def test_shard_counts_are_draws_that_meet_the_totals():
     counts = np.array([700, 0, 200, 60])
     shards = list(mixing.shard_counts(counts, 10, 0, 9, 100))
