@@ -3,23 +3,21 @@
 Every (user, question) engagement is a signal: a follow weighs ``FOLLOW_WEIGHT``
 and each like ``LIKE_WEIGHT``.  Spark ML's alternating least squares factors
 the sparse engagement matrix in a distributed, blocked way.  Suggestions
-leave out questions the user already follows or wrote.  Asking the model for
-k + m candidates and dropping seen ones may leave fewer than k; those users
-are asked again with four times as many candidates, until each has k
-suggestions or has been offered every question, so no user is cut short.
-Users without any engagement get the most popular questions.
+leave out questions the user already follows or wrote, and are the best of all
+others by the model.  Users are compared only with questions that users of
+similar taste may choose, which gives the same suggestions as all questions.
+Users whom the model knows nothing about get the most popular questions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.functions.joins import join_hot
 from agora.functions.lineage import cut
+from agora.functions.products import best_products
 from agora.functions.ranking import numbered
 
 FOLLOW_WEIGHT = 2.0
@@ -83,9 +81,8 @@ def recommend_questions_to_follow(
         questions.select(F.col("author_id").alias("user_id"), F.col("id").alias("question_id"))
     ).distinct()
     new = users.select(F.col("id").alias("user_id")).join(signals.select("user_id").distinct(), "user_id", "left_anti")
-    done = [popular_unseen(new, seen, signals, questions, k)]
     if signals.isEmpty():
-        return done[0].select("user_id", F.col("rank").cast("bigint"), "question_id", F.col("score").cast("double"))
+        return popular_unseen(new, seen, signals, questions, k).select("user_id", F.col("rank").cast("bigint"), "question_id", F.col("score").cast("double"))
 
     coded, user_ids = with_small_ids(signals, "user_id")
     coded, question_ids = with_small_ids(coded, "question_id")
@@ -94,25 +91,14 @@ def recommend_questions_to_follow(
         userCol="user_id_small", itemCol="question_id_small", ratingCol="strength", coldStartStrategy="drop", seed=SEED,
         nonnegative=True,
     ).fit(coded)
-    n_items = model.itemFactors.count()
-    pending = user_ids
-    extra = k
-    while True:
-        asked = min(k + extra, n_items)
-        recs = model.recommendForUserSubset(pending.select("user_id_small"), asked).select(
-            "user_id_small", F.explode("recommendations").alias("rec")
-        ).select("user_id_small", "rec.question_id_small", F.col("rec.rating").alias("score"))
-        recs = recs.join(user_ids, "user_id_small").join(question_ids, "question_id_small").select("user_id", "question_id", "score")
-        fresh = recs.join(seen, ["user_id", "question_id"], "left_anti")
-        ranked = fresh.withColumn(
-            "rank", F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "question_id"))
-        ).where(F.col("rank") <= k)
-        ranked = cut(ranked.join(ranked.groupBy("user_id").agg(F.count(F.lit(1)).alias("_got")), "user_id"))
-        finished = ranked.where((F.col("_got") >= k) | F.lit(asked >= n_items))
-        done.append(finished.select("user_id", "rank", "question_id", "score"))
-        pending = cut(pending.join(finished.select("user_id").distinct(), "user_id", "left_anti"))
-        if asked >= n_items or pending.limit(1).count() == 0:
-            break
-        extra *= 4
-    out = reduce(DataFrame.unionByName, done)
+    vectors = model.userFactors.withColumnRenamed("id", "user_id_small").join(user_ids, "user_id_small").select("user_id", F.col("features").alias("vector"))
+    left_out = seen.groupBy("user_id").agg(F.collect_list("question_id").alias("seen"))
+    asked = cut(vectors.join(left_out, "user_id", "left").select(F.col("user_id").alias("user"), "vector", F.coalesce("seen", F.array().cast("array<long>")).alias("seen")))
+    known = F.exists("vector", lambda x: x > 0)
+    items = model.itemFactors.withColumnRenamed("id", "question_id_small").join(question_ids, "question_id_small").select(F.col("question_id").alias("item"), F.col("features").alias("vector"))
+    learned = best_products(asked.where(known), items, k)
+    new = new.unionByName(asked.where(~known).select(F.col("user").alias("user_id")))
+    out = popular_unseen(new, seen, signals, questions, k).unionByName(
+        learned.select(F.col("user").alias("user_id"), "rank", F.col("item").alias("question_id"), "score")
+    )
     return out.select("user_id", F.col("rank").cast("bigint"), "question_id", F.col("score").cast("double"))
