@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.joins import left_join_sparse
-from agora.functions.lineage import cut
+from agora.functions.lineage import cut, tasks_for
 from agora.functions.ranking import TOP_K_LIMIT, top_k_per_group, top_n
 
 
@@ -105,7 +105,8 @@ def reply_thread_roots(replies: DataFrame) -> DataFrame:
 
     NULLs for replies whose chain returns to a reply already visited.
     """
-    state = _jump_to_roots(replies)
+    with tasks_for(replies.sparkSession, replies.count()):
+        state = _jump_to_roots(replies)
     done = F.col("done")
     return state.select(
         "id",
@@ -210,24 +211,25 @@ def reply_subtree_sizes(replies: DataFrame) -> DataFrame:
     cycle member's count is the basin size minus one, and the rest of the basin
     is a forest rooted at the cycle members.
     """
-    state = _jump_to_roots(replies)
-    basin = state.where(~F.col("done")).select("id", "anc")
-    members, landed = _cycle_members(basin)
-    labels = _cycle_labels(members, replies)
-    basin_label = landed.join(labels.select(F.col("id").alias("anc"), "label"), "anc", "inner")
-    basin_sizes = basin_label.groupBy("label").agg((F.count(F.lit(1)) - 1).cast("bigint").alias("_cycle_desc"))
-    member_desc = labels.join(basin_sizes, "label", "inner").select("id", "_cycle_desc")
-
-    known = replies.select(F.col("id").alias("parent_id"), F.lit(True).alias("_has"))
-    edges = (
-        left_join_sparse(replies.select("id", "parent_id"), known, "parent_id", "id")
-        .join(members.select("id", F.lit(True).alias("_member")), "id", "left")
-        .select("id", F.when(F.col("_has").isNotNull() & F.col("_member").isNull(), F.col("parent_id")).alias("up"))
-    )
-    forest = _forest_descendants(edges)
-    return forest.join(member_desc, "id", "left").select(
-        "id", F.coalesce("_cycle_desc", "descendants").cast("bigint").alias("descendants")
-    )
+    with tasks_for(replies.sparkSession, replies.count()):
+        state = _jump_to_roots(replies)
+        basin = state.where(~F.col("done")).select("id", "anc")
+        members, landed = _cycle_members(basin)
+        labels = _cycle_labels(members, replies)
+        basin_label = landed.join(labels.select(F.col("id").alias("anc"), "label"), "anc", "inner")
+        basin_sizes = basin_label.groupBy("label").agg((F.count(F.lit(1)) - 1).cast("bigint").alias("_cycle_desc"))
+        member_desc = labels.join(basin_sizes, "label", "inner").select("id", "_cycle_desc")
+
+        known = replies.select(F.col("id").alias("parent_id"), F.lit(True).alias("_has"))
+        edges = (
+            left_join_sparse(replies.select("id", "parent_id"), known, "parent_id", "id")
+            .join(members.select("id", F.lit(True).alias("_member")), "id", "left")
+            .select("id", F.when(F.col("_has").isNotNull() & F.col("_member").isNull(), F.col("parent_id")).alias("up"))
+        )
+        forest = _forest_descendants(edges)
+        return cut(forest.join(member_desc, "id", "left").select(
+            "id", F.coalesce("_cycle_desc", "descendants").cast("bigint").alias("descendants")
+        ))
 
 
 # Expected-result SQL (DuckDB).  Thread roots and subtree sizes use recursive CTEs,
