@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.functions.joins import join_hot, left_join_sparse
-from agora.functions.lineage import cut
+from agora.functions.lineage import cut, tasks_for
 from agora.functions.ranking import BUCKET_WIDTH
 from agora.operators.metrics import counts_by, with_count
 from agora.operators.relations import prefixed
@@ -24,6 +24,8 @@ def _hung(replies: DataFrame) -> DataFrame:
     linked = left_join_sparse(replies.select("id", "question_id", "parent_id"), above, "parent_id", "id")
     links = cut(linked.select("id", "question_id", F.when(F.col("_asked") == F.col("question_id"), F.col("parent_id")).alias("parent_id")))
     circling = _jump_to_roots(links).where("NOT done").select("id", "anc")
+    if circling.isEmpty():
+        return links.withColumnRenamed("parent_id", "up")
     members, _ = _cycle_members(circling)
     tops = _cycle_labels(members, links).where("id = label").select("id", F.lit(True).alias("_top"))
     return links.join(tops, "id", "left").select("id", "question_id", F.when(F.col("_top").isNull(), F.col("parent_id")).alias("up"))
@@ -40,6 +42,11 @@ def reply_intervals(replies: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame:
     top, over pointers that double in length each round.  Siblings are summed
     in blocks of ``width`` ids, so no task holds all replies of a question.
     """
+    with tasks_for(replies.sparkSession, replies.count()):
+        return _intervals(replies, width)
+
+
+def _intervals(replies: DataFrame, width: int) -> DataFrame:
     hung = cut(_hung(replies))
     sized = hung.join(_forest_descendants(hung.select("id", "up")), "id").withColumn("size", F.col("descendants") + 1)
     sized = cut(sized.withColumn("block", F.expr(f"id div {int(width)}")))
