@@ -6,8 +6,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from agora.functions import ranking
-from agora.operators import metrics
+from agora.functions import lineage, ranking
+from agora.operators import metrics, reading, threads
 from agora.sources import read_table
 
 
@@ -72,3 +72,21 @@ def test_top_k_per_group_with_one_hot_group(spark):
     assert sorted((r["g"], r["rank"], r["m"]) for r in got.collect()) == [
         (0, 1, 6), (0, 2, 13), (0, 3, 20), (1, 1, 0), (1, 2, 1), (1, 3, 2)
     ]
+
+
+def test_tasks_hold_a_limited_number_of_rows(spark, monkeypatch):
+    """Small rows are dealt by their number, for reply trees too; the session's settings stay as they were."""
+    monkeypatch.setattr(lineage, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(lineage, "LEAST_ROWS", 500)
+    before, broadcast = (spark.conf.get(f"spark.sql.{name}") for name in ("shuffle.partitions", "autoBroadcastJoinThreshold"))
+    # Tables as small as these would otherwise be sent to all tasks.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    replies = spark.range(10_000).select("id", F.lit(1).cast("long").alias("question_id"), F.when(F.col("id") % 10 > 0, F.col("id") - 1).alias("parent_id"))
+    try:
+        results = [threads.reply_subtree_sizes(replies), reading.thread_reading_order(replies)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    for found in results:
+        sizes = found.groupBy(F.spark_partition_id()).count().select("count").collect()
+        assert sum(r["count"] for r in sizes) == 10_000 and max(r["count"] for r in sizes) < 1500
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
