@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.functions.joins import join_hot
-from agora.functions.lineage import cut
+from agora.functions.lineage import cut, cut_by
 
 # Pairs of one user that a task gets at most; those of busier users are dealt to several.
 PART_PAIRS = 100_000
@@ -57,7 +57,8 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
     # At most one row for every PART_PAIRS pairs.
     busy = F.broadcast(state.where(parts > 1).select(F.col("user_id").alias("partner_id"), parts.alias("parts")))
     dealt = pairs.join(busy, "partner_id", "left").select("user_id", "partner_id", F.pmod(F.xxhash64("user_id"), F.coalesce("parts", F.lit(1))).alias("part"))
-    pairs = cut(dealt)
+    # Every round needs all pairs again, so they stay where the values of partners are brought to.
+    pairs = cut_by(dealt, "partner_id", "part")
     downwards = Window.partitionBy("user_id").orderBy(F.desc("value"))
     while True:
         values = state.select(F.col("user_id").alias("partner_id"), F.col("core").alias("value"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
