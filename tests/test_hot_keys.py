@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from agora import entrypoints as E
-from agora.functions.joins import join_hot
+from agora.functions.joins import join_hot, left_join_sparse
 from agora.operators.integrity import orphans
 from agora.sources import read_table
 
@@ -67,3 +67,12 @@ def test_any_join_type(spark, plain_joins, how):
     assert counted(join_hot(left, right, "k", "v", how)) == counted(left.join(right, "k", how))
     if how == "inner":
         assert largest_share(join_hot(left, right, "k", "v", how), "k") < 0.4
+
+
+def test_no_task_holds_all_rows_without_a_key(spark, plain_joins):
+    # Made-up rows: two of three have no key.
+    left = spark.createDataFrame([(None if i % 3 else i, i) for i in range(900)], "k long, v long")
+    right = spark.createDataFrame([(i, f"r{i}") for i in range(0, 400, 2)] + [(None, "none")], "k long, w string")
+    found = left_join_sparse(left, right, "k", "v")
+    assert counted(found) == counted(left.join(right, "k", "left"))
+    assert largest_share(found, "k") < 0.4
