@@ -34,6 +34,16 @@ def refresh(spark: SparkSession, source_root: str, store_root: str) -> tuple[Tab
     Imports come before saves, so saves can overwrite imported rows, and
     imported replies can name imported questions.
     """
+    before, _, published = _refreshed(spark, source_root, store_root)
+    return before, published
+
+
+def _refreshed(spark: SparkSession, source_root: str, store_root: str) -> tuple[Tables, Tables, Tables]:
+    """The tables before, after all feeds, and as published.
+
+    The last two hold the same rows.  Published tables have copies of the
+    folders outside the store, which the other two still share.
+    """
     store = SnapshotStore(spark, store_root)
     before = {t: StoredTable.current(store, t, source_root) for t in S.STATE_TABLES}
     tables, marks = dict(before), {t: applied_marks(store, t) for t in S.STATE_TABLES}
@@ -58,10 +68,10 @@ def refresh(spark: SparkSession, source_root: str, store_root: str) -> tuple[Tab
         pending = True
 
     if not pending and all(t.is_owned for t in before.values()):
-        return before, before
-    tables = {name: table.owned() for name, table in tables.items()}
-    store.publish_folders({name: table.folders for name, table in tables.items()}, marks)
-    return before, tables
+        return before, before, before
+    published = {name: table.owned() for name, table in tables.items()}
+    store.publish_folders({name: table.folders for name, table in published.items()}, marks)
+    return before, tables, published
 
 
 def refresh_forum(spark: SparkSession, source_root: str, store_root: str) -> DataFrame:
@@ -116,10 +126,10 @@ def refresh_changes(spark: SparkSession, source_root: str, store_root: str) -> D
     The rows with their new values are written beside the snapshot, under
     ``_changes/<table>``, for copies of the forum to load.
     """
-    before, after = refresh(spark, source_root, store_root)
+    before, applied, after = _refreshed(spark, source_root, store_root)
     tag, reports = uuid.uuid4().hex, []
     for table in S.STATE_TABLES:
-        rows = cut(with_broken_columns(changed_rows(before[table], after[table]), table, after))
+        rows = cut(with_broken_columns(changed_rows(before[table], applied[table]), table, after))
         after[table].store.write_side("changes", table, rows.select("change", *S.SCHEMAS[table].names), tag)
         is_link = table in S.LINK_TABLES
         keys = [(F.col(c) if (c == "id") != is_link else F.lit(None)).cast("long").alias(c) for c in ("id", "question_id", "user_id")]

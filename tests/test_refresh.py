@@ -9,7 +9,7 @@ import pytest
 
 from agora import schema as S
 from agora.plans import jobs
-from agora.plans.refresh import refresh, refresh_changes, refresh_forum
+from agora.plans.refresh import changed_rows, refresh, refresh_changes, refresh_forum
 from agora.plans.store import SnapshotStore
 from tests.replay import _none, lowest_by, replay_imports, replay_saves
 
@@ -130,3 +130,15 @@ def test_a_refresh_goes_on_from_single_jobs(spark, data_dir, scratch):
     users = SnapshotStore(spark, store).current("users")
     jobs.run_saves(spark, root, store, "user_saves")
     assert SnapshotStore(spark, store).current("users") == users
+
+
+def test_links_that_were_there_before_are_not_compared(spark, data_dir, scratch, monkeypatch):
+    compared = {}
+
+    def noted(before, after):
+        compared[before.table] = set(before.folders) - set(after.folders)
+        return changed_rows(before, after)
+
+    monkeypatch.setattr("agora.plans.refresh.changed_rows", noted)
+    refresh_changes(spark, f"{data_dir}/sf0.001", f"{scratch}/store")
+    assert compared["question_follows"] == compared["question_likes"] == set()
