@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.functions import lineage
 from agora.functions.joins import join_hot, left_join_sparse
 from agora.functions.lineage import cut, tasks_for
 from agora.functions.ranking import BUCKET_WIDTH
@@ -14,6 +20,11 @@ from agora.operators.threads import _cycle_labels, _cycle_members, _forest_desce
 
 REPLIES_OF_PAGE = "array<struct<id: bigint, depth: bigint, user_id: bigint, fname: string, lname: string, body: string>>"
 
+INTERVALS = "id long, question_id long, position long, depth long, last_position long"
+
+# A question with more than this share of a task's rows, 1 / LARGE, has its replies placed by many tasks.
+LARGE = 10
+
 
 def _hung(replies: DataFrame) -> DataFrame:
     """id, question_id and up: the reply of the same question that each hangs under, NULL at the top.
@@ -37,16 +48,85 @@ def reply_intervals(replies: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame:
     All that hangs below a reply, at any depth, and nothing else stands after
     it up to last_position.
 
-    A reply comes after the one it hangs under and after all that hangs under
-    its earlier siblings.  These distances are summed up along the way to the
-    top, over pointers that double in length each round.  Siblings are summed
-    in blocks of ``width`` ids, so no task holds all replies of a question.
+    A task walks through all discussions of its questions.  Those of the few
+    questions with very many replies are shared by all tasks instead.
     """
+    links = replies.select("id", "question_id", "parent_id")
     with tasks_for(replies.sparkSession, replies.count()):
-        return _intervals(replies, width)
+        sizes = links.groupBy(F.col("question_id").alias("_large")).agg(F.count("*").alias("_n"))
+        # At most LARGE questions for each task.
+        large = cut(sizes.where(F.col("_n") > lineage.ROWS_PER_TASK // LARGE).select("_large"))
+        if large.isEmpty():
+            return cut(_walked(links))
+        is_large = F.col("question_id").eqNullSafe(F.col("_large"))
+        walked = _walked(links.join(F.broadcast(large), is_large, "left_anti"))
+        return cut(walked.unionByName(_intervals(links.join(F.broadcast(large), is_large, "left_semi"), width)))
+
+
+def _cut_circles(up: list[int]) -> None:
+    """Put the first row of every circle at the top; ``up`` holds the row above each row, or -1."""
+    seen = [-1] * len(up)
+    for start in range(len(up)):
+        at = start
+        while at >= 0 and seen[at] < 0:
+            seen[at] = start
+            at = up[at]
+        if at >= 0 and seen[at] == start:
+            first, step = at, up[at]
+            while step != at:
+                first, step = min(first, step), up[step]
+            up[first] = -1
+
+
+def _walk(up: list[int]) -> tuple[list[int], list[int], list[int]]:
+    """For every row of a forest: its place in reading order, its depth and the number of rows from it down."""
+    below, tops = {}, []
+    for i in range(len(up) - 1, -1, -1):
+        (below.setdefault(up[i], []) if up[i] >= 0 else tops).append(i)
+    order, place, depth, size = [], [0] * len(up), [0] * len(up), [1] * len(up)
+    while tops:
+        i = tops.pop()
+        place[i] = len(order)
+        order.append(i)
+        if up[i] >= 0:
+            depth[i] = depth[up[i]] + 1
+        tops += below.get(i, ())
+    for i in reversed(order):
+        if up[i] >= 0:
+            size[up[i]] += size[i]
+    return place, depth, size
+
+
+def _walked(links: DataFrame) -> DataFrame:
+    """The intervals of replies, each question in one task."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        if not rows:
+            return
+        ids, questions, parents = (c.combine_chunks() for c in pa.Table.from_batches(rows).columns)
+        found = pc.index_in(parents, value_set=ids, skip_nulls=True)
+        same = pc.fill_null(pc.equal(questions.take(found), questions), False)
+        up = pc.if_else(same, found, -1).to_pylist()
+        _cut_circles(up)
+        place, depth, size = (np.array(x, dtype=np.int64) for x in _walk(up))
+        # Questions follow each other in reading order as they do here.
+        ends = pc.run_end_encode(questions).run_ends.to_numpy()
+        lengths = np.diff(ends, prepend=0)
+        position = place - np.repeat(ends - lengths, lengths) + 1
+        yield pa.record_batch([ids, questions, position, depth, position + size - 1], names=["id", "question_id", "position", "depth", "last_position"])
+
+    return links.repartition("question_id").sortWithinPartitions("question_id", "id").mapInArrow(walk, INTERVALS)
 
 
 def _intervals(replies: DataFrame, width: int) -> DataFrame:
+    """The intervals of replies, each question in many tasks.
+
+    A reply comes after the one it hangs under and after all that hangs under
+    its earlier siblings.  These distances are summed up along the way to the
+    top, over pointers that double in length each round.  Siblings are summed
+    in blocks of ``width`` ids, so no task holds all replies of a question.
+    """
     hung = cut(_hung(replies))
     sized = hung.join(_forest_descendants(hung.select("id", "up")), "id").withColumn("size", F.col("descendants") + 1)
     sized = cut(sized.withColumn("block", F.expr(f"id div {int(width)}")))
@@ -102,10 +182,10 @@ def question_pages(
 ) -> DataFrame:
     """Every question as one document: its author, its counts and its whole discussion in reading order."""
     people = users.select(F.col("id").alias("user_id"), "fname", "lname")
-    order = thread_reading_order(replies).drop("question_id")
+    # Replies to unknown questions are left out before any text is moved.
+    order = join_hot(thread_reading_order(replies), questions.select(F.col("id").alias("question_id")), "question_id", "id", "left_semi")
     entry = F.struct("position", F.struct("id", "depth", "user_id", "fname", "lname", "body").alias("reply"))
-    known = join_hot(replies, questions.select(F.col("id").alias("question_id")), "question_id", "id", "left_semi")
-    listed = known.join(order, "id").join(people, "user_id", "left").groupBy(F.col("question_id").alias("id")).agg(F.array_sort(F.collect_list(entry)).alias("_placed"))
+    listed = replies.drop("question_id").join(order, "id").join(people, "user_id", "left").groupBy(F.col("question_id").alias("id")).agg(F.array_sort(F.collect_list(entry)).alias("_placed"))
 
     authors = prefixed(users, "author", "author_id", ["fname", "lname"])
     out = questions.join(authors, "author_id", "left").join(listed, "id", "left")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from agora import entrypoints as E
+from agora.operators import reading
 from agora.operators.reading import REPLIES_BELOW_SQL, thread_reading_order
 from agora.sources import read_table
 from tests.helpers import assert_same_rows, duck
@@ -49,6 +51,30 @@ def test_circles_and_foreign_parents(spark):
     assert_same_rows(thread_reading_order(replies), _walked(rows))
 
 
+def test_large_discussions_are_shared_by_tasks(spark, data_dir, monkeypatch):
+    # Questions with more than 25 replies count as large here.
+    monkeypatch.setattr(reading, "LARGE", 20_000)
+    replies = read_table(spark, f"{data_dir}/odd", "replies")
+    rows = {r["id"]: (r["question_id"], r["parent_id"]) for r in replies.collect()}
+    assert_same_rows(thread_reading_order(replies, width=50), _walked(rows))
+
+
+def test_deep_threads_take_no_more_jobs_than_flat_ones(spark):
+    jobs = []
+    for depth in (1, 500):
+        # Made-up threads: each reply answers the one before it, up to this depth.
+        above = F.when(F.col("id") % depth > 0, F.col("id") - 1)
+        replies = spark.range(2000).select("id", F.expr("id div 500").alias("question_id"), above.alias("parent_id"))
+        spark.sparkContext.setJobGroup(f"threads-{depth}", "reading order")
+        try:
+            deepest = thread_reading_order(replies).agg(F.max("depth")).first()[0]
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert deepest == depth - 1
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"threads-{depth}")))
+    assert jobs[0] == jobs[1] > 0
+
+
 def test_everything_below_a_reply_is_one_range(spark, data_dir, scratch):
     root, store = f"{data_dir}/odd", f"{scratch}/store"
     assert_same_rows(E.replies_below(spark, root, 6, store), duck(root).execute(REPLIES_BELOW_SQL).fetchall())
