@@ -9,8 +9,10 @@ table of shards is small: one row for a few million tokens.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from itertools import islice, pairwise
 
 import numpy as np
@@ -31,17 +33,24 @@ DOCS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 # Distinct pieces of text that a Python worker remembers the ids of, and those that it keeps for good: the first it sees, which are mostly frequent.
 REMEMBERED = 800_000
-KEPT = 150_000
+KEPT = 220_000
 
 # New pieces that the tokenizer gets as one text.
 JOINED = 100
 
+MARKS = pa.array(list(string.punctuation))
+
 
 def blank_at(texts: pa.Array, place: int) -> np.ndarray:
     """Whether each text has white space at a place, counted from its end if negative."""
     return pc.utf8_is_space(pc.utf8_slice_codeunits(texts, place, place + 1 or None)).to_numpy(zero_copy_only=False)
 
 
+def strings(texts: pa.Array) -> list[str]:
+    """What ``to_pylist`` gives, in a fraction of its time."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 class _Known(dict):
     """Numbers pieces in the order of their first lookup and lists the new ones."""
 
@@ -58,8 +67,9 @@ class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, asking it once for each distinct piece.
 
     Such a tokenizer splits text before it merges, and always splits at a
-    blank that stands between two characters that are not white space.  The
-    ids of a text are those of its pieces, cut at these blanks, in a row.
+    blank that stands between two characters that are not white space, and
+    between a letter or digit and a punctuation mark.  The ids of a text are
+    those of its pieces, cut at these blanks and before a mark that ends a word.
     """
 
     def __init__(self, path: str):
@@ -122,7 +132,7 @@ class PieceEncoder:
         """The numbers of all pieces of the texts in a row, and where each text starts and ends among them."""
         split = pc.split_pattern(pc.fill_null(texts, ""), " ")
         coded = split.flatten().dictionary_encode()
-        words, word = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        words, word = strings(coded.dictionary), coded.indices.to_numpy()
         starts = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
         # A word stays with the one before it if either has white space, or nothing, at the blank between them.
         empty = pc.equal(coded.dictionary, "").to_numpy(zero_copy_only=False)
@@ -134,16 +144,33 @@ class PieceEncoder:
         first = np.zeros(len(word) + 1, dtype=bool)
         first[starts] = True
 
-        numbers = np.fromiter((self.known[" " + w] for w in words), dtype=np.int32, count=len(words))
+        # Each word is two pieces: the second is the mark after its last letter or digit, or empty.
+        last = pc.utf8_slice_codeunits(coded.dictionary, -1)
+        marked = pc.and_(pc.is_in(last, value_set=MARKS), pc.ascii_is_alnum(pc.utf8_slice_codeunits(coded.dictionary, -2, -1)))
+        stems = pc.if_else(marked, pc.utf8_slice_codeunits(coded.dictionary, 0, -1), coded.dictionary)
+        marks = pc.if_else(marked, last, "")
+        numbers = np.stack([self._numbers(pc.binary_join_element_wise(pa.scalar("", stems.type), stems, pa.scalar(" ", stems.type))), self._numbers(marks)], axis=1)
         which = numbers[word[bounds[:-1]]]
         for i in np.flatnonzero(first[bounds[:-1]] | (np.diff(bounds) > 1)).tolist():
             start, end = bounds[i], bounds[i + 1]
             piece = " ".join([words[w] for w in word[start:end].tolist()])
-            which[i] = self.known[piece if first[start] else " " + piece]
-        return which, np.searchsorted(bounds, starts)
+            which[i] = self.known[piece if first[start] else " " + piece], self.known[""]
+        return which.ravel(), 2 * np.searchsorted(bounds, starts)
 
+    def _numbers(self, pieces: pa.Array) -> np.ndarray:
+        coded = pieces.dictionary_encode()
+        distinct = strings(coded.dictionary)
+        return np.fromiter(map(self.known.__getitem__, distinct), dtype=np.int32, count=len(distinct))[coded.indices.to_numpy()]
 
-_encoders: dict[str, PieceEncoder] = {}
+
+@cache
+def encoder_of(path: str) -> PieceEncoder:
+    """The encoder that all tasks of a Python worker share.
+
+    Spark sends a task's own functions with copies of the variables that they
+    name, but finds this one in its module, where it outlives the task.
+    """
+    return PieceEncoder(path)
 
 
 def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
@@ -154,8 +181,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
     other than these two are left out.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.setdefault(tokenizer, None) or PieceEncoder(tokenizer)
-        _encoders[tokenizer] = encoder
+        encoder = encoder_of(tokenizer)
         part, number, held = TaskContext.get().partitionId(), 0, []
 
         def flush() -> pa.RecordBatch:
@@ -171,7 +197,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
             held.clear()
             return pa.RecordBatch.from_pylist([{"uri": file.uri, "part": part, "number": number, "n_docs": table.num_rows, "n_tokens": len(tokens)}], schema=pa.schema([("uri", pa.string()), ("part", pa.int32()), ("number", pa.int32()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())]))
 
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text"):
             ids, sizes = encoder.encode(batch.column("text"))
             ends = np.cumsum(sizes)
             held.append((batch.column("doc_id").cast(pa.int64()), sizes + 1, np.insert(ids, ends, end_id).astype(np.uint32)))

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from agora.llm import class_ngrams, leaks, mixing, near_copies, outliers, quality_grades, repeats, token_shards
 from agora.llm.wavelet import WaveletMatrix, build
@@ -234,6 +235,30 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer):
     assert ids.tolist() == [i for w in whole for i in w]
 
 
+def test_a_word_is_encoded_once_with_and_without_a_mark(tokenizer):
+    import pyarrow as pa
+
+    encoder = token_shards.PieceEncoder(tokenizer)
+    texts = ["Old trees, trees! Trees. (trees) trees", "two trees. It's the trees' shade_ <|endoftext|> trees,, \u00e9t\u00e9, 7%"]
+    ids, _ = encoder.encode(pa.array(texts))
+    assert ids.tolist() == [i for t in texts for i in encoder.tokenizer.encode(t, add_special_tokens=False).ids]
+    assert " trees" in encoder.known and not {" trees,", " trees!", " trees.", " trees'"} & set(encoder.known)
+
+
+def test_tasks_share_the_encoder_of_their_worker(spark, tokenizer, scratch):
+    docs = spark.range(40, numPartitions=4).select(F.col("id").alias("doc_id"), F.lit("old trees").alias("text"))
+    token_shards.write_shards(docs, f"{scratch}/shards", tokenizer)
+
+    def loaded(batches):
+        import pyarrow as pa
+
+        for _ in batches:
+            yield pa.RecordBatch.from_pylist([{"n": token_shards.encoder_of.cache_info().currsize}])
+
+    found = spark.range(40, numPartitions=8).mapInArrow(loaded, "n long").collect()
+    assert 1 in {r["n"] for r in found}
+
+
 def test_token_shards_read_back_what_the_tokenizer_gives(docs, texts, tokenizer):
     from tokenizers import Tokenizer
 
